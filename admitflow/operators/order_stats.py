@@ -77,15 +77,59 @@ def _lerp(a: float, b: float, t: float) -> float:
     return b - diff * (1 - t) if t >= 0.5 else a + diff * t
 
 
-def exact_quantiles(df: DataFrame, columns: list[str], probabilities: list[float]) -> dict[str, list[float | None]]:
+# Spark's exact ``percentile`` keeps one (value, count) entry per distinct value and merges them in
+# one task. Below this many distinct values per column that merge is small and fast, so it is used;
+# above it the range-partitioned path keeps every task bounded.
+SINGLE_TASK_DISTINCT_LIMIT = 1_000_000
+
+
+def distinct_estimates(df: DataFrame, columns: list[str]) -> dict[str, int]:
+    """Approximate distinct non-missing values per column, from fixed-size HyperLogLog sketches."""
+    if not columns:
+        return {}
+    row = df.agg(
+        *[F.approx_count_distinct(F.when(~F.isnan(F.col(c).cast("double")), F.col(c)), 0.05).alias(c) for c in columns]
+    ).first()
+    return {c: int(row[c]) for c in columns}
+
+
+def _percentile_in_one_task(df: DataFrame, columns: list[str], probabilities: list[float]) -> dict[str, list]:
+    aggs = [
+        F.percentile(F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double")), list(probabilities)).alias(c)
+        for c in columns
+    ]
+    row = df.agg(*aggs).first()
+    return {c: (list(row[c]) if row[c] is not None else [None] * len(probabilities)) for c in columns}
+
+
+def exact_quantiles(
+    df: DataFrame,
+    columns: list[str],
+    probabilities: list[float],
+    distinct_counts: dict[str, int] | None = None,
+    single_task_limit: int = SINGLE_TASK_DISTINCT_LIMIT,
+) -> dict[str, list[float | None]]:
     """Exact, linearly interpolated quantiles of each column at sorted position p * (n - 1).
 
-    Null and NaN are left out; a column without values gives None. Values are first counted per
-    distinct value (combined map-side, so a value repeated a billion times is one row), then located by
-    global position. Only the few rows that hold a wanted position reach the driver.
+    Null and NaN are left out; a column without values gives None. Columns whose distinct-value count
+    (estimated, or passed in ``distinct_counts``) is within ``single_task_limit`` use Spark's exact
+    percentile, whose one-task merge is then bounded by that limit. Larger columns are counted per
+    distinct value (combined map-side), range-partitioned and located by global position; only the
+    few rows holding a wanted position reach the driver.
     """
     if not columns:
         return {}
+    counts = distinct_counts if distinct_counts is not None else distinct_estimates(df, columns)
+    small = [c for c in columns if counts.get(c, single_task_limit + 1) * 1.2 <= single_task_limit]
+    large = [c for c in columns if c not in small]
+    result = _percentile_in_one_task(df, small, probabilities) if small else {}
+    if large:
+        result.update(_distributed_quantiles(df, large, probabilities))
+    return {c: result[c] for c in columns}
+
+
+def _distributed_quantiles(df: DataFrame, columns: list[str], probabilities: list[float]) -> dict[str, list[float | None]]:
+    """Exact quantiles with every task bounded: histogram, range partitioning, global positions."""
     hist = _long_values(df, columns).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("weight"))
     ranked = with_running_weight(hist, ["column_name", "value"], "weight", "cum_end")
     # Per column: its value count and where its positions start in the combined order.
@@ -156,8 +200,19 @@ def approx_quantiles(
     return {c: (list(row[c]) if row[c] is not None else [None] * len(probabilities)) for c in columns}
 
 
-def lowest_n(df: DataFrame, order_cols: list[str], n: int) -> DataFrame:
-    """The n rows that come first in ``order_cols`` order, chosen without a single-task sort."""
+# Up to this many rows, a top-n is taken with Spark's TakeOrderedAndProject: each task keeps its n
+# best rows and one task merges them, so that task holds at most n rows per input partition.
+SINGLE_TASK_TOP_LIMIT = 100_000
+
+
+def lowest_n(df: DataFrame, order_cols: list[str], n: int, single_task_limit: int = SINGLE_TASK_TOP_LIMIT) -> DataFrame:
+    """The n rows that come first in ``order_cols`` order.
+
+    Small n uses an ordinary ordered limit; large n (a fixed share of a huge table) is chosen by global
+    position over range partitions, so no task ever sorts or holds the n rows alone.
+    """
     if n <= 0:
         return df.limit(0)
+    if n <= single_task_limit:
+        return df.orderBy(*[F.col(c).asc_nulls_first() for c in order_cols]).limit(n)
     return with_running_weight(df, order_cols, None, "_position").where(F.col("_position") <= n).drop("_position")

@@ -22,7 +22,12 @@ STATS_SCHEMA = T.StructType(
 
 
 def iqr_fences(
-    df: DataFrame, columns: list[str], approximate: bool = False, accuracy: int = 10000, k: float = 1.5
+    df: DataFrame,
+    columns: list[str],
+    approximate: bool = False,
+    accuracy: int = 10000,
+    k: float = 1.5,
+    distinct_counts: dict[str, int] | None = None,
 ) -> dict[str, tuple]:
     """(q1, q3, lower_fence, upper_fence) per numeric column; all None for a column without values.
 
@@ -33,7 +38,7 @@ def iqr_fences(
     if approximate:
         quartiles = approx_quantiles(df, cols, [0.25, 0.75], accuracy)
     else:
-        quartiles = exact_quantiles(df, cols, [0.25, 0.75])
+        quartiles = exact_quantiles(df, cols, [0.25, 0.75], distinct_counts)
     fences = {}
     for c in cols:
         q1, q3 = quartiles[c]

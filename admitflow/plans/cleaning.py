@@ -51,21 +51,32 @@ class Cleaned:
             df.unpersist()
 
 
-def _dedup_and_profile(raw: DataFrame) -> tuple[DataFrame, int, int, dict[str, int]]:
-    """Normalise missing cells, drop exact copies, and count rows and missing cells before and after."""
+def _dedup_and_profile(raw: DataFrame) -> tuple[DataFrame, int, int, dict[str, int], dict[str, int]]:
+    """Normalise missing cells, drop exact copies, and profile the result in one aggregate.
+
+    Returns the persisted deduplicated table, rows before and after, missing cells per column and an
+    estimate of distinct values per numeric column (which decides how quantiles are computed).
+    """
     original = raw.count()
     deduped = dedup_exact(normalize_missing(raw)).persist(StorageLevel.MEMORY_AND_DISK)
+    numeric = [f.name for f in deduped.schema.fields if isinstance(f.dataType, T.NumericType)]
     row = deduped.agg(
-        F.count(F.lit(1)).alias("_rows"), *[F.count_if(is_missing(deduped, c)).alias(c) for c in deduped.columns]
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.count_if(is_missing(deduped, c)).alias(c) for c in deduped.columns],
+        *[F.approx_count_distinct(c, 0.05).alias(f"_d_{c}") for c in numeric],
     ).first()
-    return deduped, original, int(row["_rows"]), {c: int(row[c]) for c in deduped.columns}
+    missing = {c: int(row[c]) for c in deduped.columns}
+    distinct = {c: int(row[f"_d_{c}"]) for c in numeric}
+    return deduped, original, int(row["_rows"]), missing, distinct
 
 
-def _fill(deduped: DataFrame, missing: dict[str, int]) -> tuple[DataFrame, list[tuple[str, str | None, int]]]:
+def _fill(
+    deduped: DataFrame, missing: dict[str, int], distinct: dict[str, int]
+) -> tuple[DataFrame, list[tuple[str, str | None, int]]]:
     """Median for numeric columns, 'Unknown' for text; counters list only columns with a missing cell."""
     numeric = [f.name for f in deduped.schema.fields if isinstance(f.dataType, T.NumericType) and missing[f.name] > 0]
     text = [f.name for f in deduped.schema.fields if isinstance(f.dataType, T.StringType) and missing[f.name] > 0]
-    medians = {c: v[0] for c, v in exact_quantiles(deduped, numeric, [0.5]).items()} if numeric else {}
+    medians = {c: v[0] for c, v in exact_quantiles(deduped, numeric, [0.5], distinct).items()} if numeric else {}
     filled = fill_values(deduped, {**medians, **{c: UNKNOWN for c in text}})
     counters = [("numeric_filled_median", c, missing[c]) for c in numeric]
     counters += [("categorical_filled", c, missing[c]) for c in text]
@@ -74,8 +85,8 @@ def _fill(deduped: DataFrame, missing: dict[str, int]) -> tuple[DataFrame, list[
 
 def clean_patients(raw: DataFrame, date_columns=DATE_COLUMNS, pivot: int = DEFAULT_CENTURY_PIVOT) -> Cleaned:
     """Drop copies, fill gaps (median age, 'Unknown' text), parse mixed dates, drop rows with no date."""
-    deduped, original, kept, missing = _dedup_and_profile(raw)
-    filled, fill_counters = _fill(deduped, missing)
+    deduped, original, kept, missing, distinct = _dedup_and_profile(raw)
+    filled, fill_counters = _fill(deduped, missing, distinct)
     present = [c for c in date_columns if c in filled.columns]
     cleaned = drop_dateless_rows(standardize_dates(filled, present, pivot), present)
     counters = [("original_rows", None, original), ("duplicates_removed", None, original - kept)]
@@ -85,9 +96,9 @@ def clean_patients(raw: DataFrame, date_columns=DATE_COLUMNS, pivot: int = DEFAU
 
 def clean_billing(raw: DataFrame, amount_columns=AMOUNT_COLUMNS) -> Cleaned:
     """Drop copies, fill gaps (median amounts, 'Unknown' text), clamp each amount to its IQR fences."""
-    deduped, original, kept, missing = _dedup_and_profile(raw)
-    filled, fill_counters = _fill(deduped, missing)
-    fences = iqr_fences(filled, list(amount_columns))
+    deduped, original, kept, missing, distinct = _dedup_and_profile(raw)
+    filled, fill_counters = _fill(deduped, missing, distinct)
+    fences = iqr_fences(filled, list(amount_columns), distinct_counts=distinct)
     capped_counts = outlier_counts(filled, fences)
     cleaned = cap_to_fences(filled, fences)
     counters = [("original_rows", None, original), ("duplicates_removed", None, original - kept)]

@@ -52,7 +52,9 @@ class TableStore:
         return self.spark.table(self.qualified(name))
 
     def truncate(self, name: str) -> None:
-        self.spark.sql(f"TRUNCATE TABLE {self.qualified(name)}")
+        """Empty a table, keeping its definition (an overwrite with no rows; works for external tables)."""
+        empty = self.spark.createDataFrame([], self.read(name).schema)
+        empty.write.insertInto(self.qualified(name), overwrite=True)
 
     def load(self, df: DataFrame, name: str, mode: str = "replace") -> None:
         """Load rows by column name, in table order.
