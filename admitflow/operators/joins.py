@@ -6,9 +6,11 @@ bills would make one task do a third of the work. Keys of the probe side that ca
 matching build rows are copied once per sub-key. Each build key must be unique for the copies to add
 no duplicate matches, which holds for the patient and key tables these joins use.
 
-The set of hot keys has at most (probe rows / hot_rows) members, so broadcasting it is bounded by
-construction; everything else is an ordinary shuffled join that adaptive execution may still turn into
-a broadcast at run time when the build side proves small.
+Hot keys are found on a seeded sample of the probe side, so finding them shuffles about 1% of the
+keys. A key holding a large share of the rows cannot hide from a 1% sample; a key that is missed
+only loses the speed-up, never rows. The set of hot keys has at most (probe rows / hot_rows) members,
+so broadcasting it is bounded by construction; everything else is an ordinary shuffled join that
+adaptive execution may still turn into a broadcast, or split further, at run time.
 """
 
 from __future__ import annotations
@@ -18,18 +20,22 @@ from pyspark.sql import functions as F
 
 DEFAULT_HOT_ROWS = 2_000_000
 DEFAULT_SALT_BUCKETS = 64
+DEFAULT_SAMPLE_FRACTION = 0.01
 
 _SALT = "_salt"
 _HOT = "_hot_key"
 
 
-def hot_keys(probe: DataFrame, key: str, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
-    """Keys of ``probe`` with more than ``hot_rows`` rows (counted with map-side combining)."""
+def hot_keys(
+    probe: DataFrame, key: str, hot_rows: int = DEFAULT_HOT_ROWS, sample_fraction: float = DEFAULT_SAMPLE_FRACTION
+) -> DataFrame:
+    """Keys of ``probe`` estimated to carry more than ``hot_rows`` rows, from a seeded sample."""
+    source = probe if sample_fraction >= 1.0 else probe.sample(False, sample_fraction, seed=17)
     return (
-        probe.where(F.col(key).isNotNull())
+        source.where(F.col(key).isNotNull())
         .groupBy(key)
         .agg(F.count(F.lit(1)).alias("_rows"))
-        .where(F.col("_rows") > hot_rows)
+        .where(F.col("_rows") > F.lit(hot_rows * min(sample_fraction, 1.0)))
         .select(key, F.lit(True).alias(_HOT))
     )
 
@@ -41,6 +47,7 @@ def salted_join(
     how: str = "inner",
     hot_rows: int = DEFAULT_HOT_ROWS,
     salt_buckets: int = DEFAULT_SALT_BUCKETS,
+    sample_fraction: float = DEFAULT_SAMPLE_FRACTION,
 ) -> DataFrame:
     """``probe.join(build, key, how)`` for how in inner, left, left_semi, left_anti, with hot keys salted.
 
@@ -48,7 +55,7 @@ def salted_join(
     """
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type for salting: {how}")
-    hot = F.broadcast(hot_keys(probe, key, hot_rows))
+    hot = F.broadcast(hot_keys(probe, key, hot_rows, sample_fraction))
     row_hash = F.xxhash64(*[F.col(c) for c in probe.columns])
     salted_probe = probe.join(hot, key, "left").withColumn(
         _SALT, F.when(F.col(_HOT), F.pmod(row_hash, F.lit(salt_buckets))).otherwise(F.lit(0)).cast("int")

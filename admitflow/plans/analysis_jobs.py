@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from admitflow.operators import analytics
+from admitflow.operators import analytics, stats
 from admitflow.sources.tables import bill_records, patient_records
 
 
@@ -42,3 +42,27 @@ def patients_without_billing_job(spark: SparkSession, tables_dir: str) -> DataFr
 
 def verify_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.verify_load(patient_records(spark, tables_dir), bill_records(spark, tables_dir))
+
+
+def stay_cost_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stats.stay_cost_features(patient_records(spark, tables_dir), bill_records(spark, tables_dir))
+
+
+def correlation_matrix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stats.correlation_matrix(stay_cost_features_job(spark, tables_dir))
+
+
+def admissions_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stats.admissions_trend(patient_records(spark, tables_dir))
+
+
+def dominant_share_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stats.dominant_share(bill_records(spark, tables_dir))
+
+
+def bill_total_mismatch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stats.bill_total_mismatch(bill_records(spark, tables_dir))
+
+
+def negative_stay_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stats.negative_stay_audit(patient_records(spark, tables_dir))
