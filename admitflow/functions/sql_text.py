@@ -21,8 +21,13 @@ def text_or_null(col: str) -> str:
     return f"CASE WHEN {col} IN ({MISSING_LIST}) THEN NULL ELSE {col} END"
 
 
+def is_nan(col: str) -> str:
+    """NaN test written on the text form, which Parquet min/max statistics cannot fold away."""
+    return f"(CAST({col} AS VARCHAR) IN ('nan', '-nan', 'NaN'))"
+
+
 def number_or_null(col: str) -> str:
-    return f"CASE WHEN isnan({col}) THEN NULL ELSE {col} END"
+    return f"CASE WHEN {is_nan(col)} THEN NULL ELSE {col} END"
 
 
 def is_missing_text(col: str) -> str:

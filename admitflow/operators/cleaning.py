@@ -145,15 +145,15 @@ DEDUP_EXACT_SQL = f"SELECT DISTINCT * FROM ({_PATIENTS_NORMALIZED})"
 
 IMPUTE_MEDIAN_SQL = """
 WITH m AS (
-    SELECT quantile_cont(CASE WHEN isnan(treatment_cost) THEN NULL ELSE treatment_cost END, 0.5) AS t,
-           quantile_cont(CASE WHEN isnan(medication_cost) THEN NULL ELSE medication_cost END, 0.5) AS d,
-           quantile_cont(CASE WHEN isnan(total_amount) THEN NULL ELSE total_amount END, 0.5) AS a
+    SELECT quantile_cont(CASE WHEN CAST(treatment_cost AS VARCHAR) IN ('nan', '-nan', 'NaN') THEN NULL ELSE treatment_cost END, 0.5) AS t,
+           quantile_cont(CASE WHEN CAST(medication_cost AS VARCHAR) IN ('nan', '-nan', 'NaN') THEN NULL ELSE medication_cost END, 0.5) AS d,
+           quantile_cont(CASE WHEN CAST(total_amount AS VARCHAR) IN ('nan', '-nan', 'NaN') THEN NULL ELSE total_amount END, 0.5) AS a
     FROM billing_raw
 )
 SELECT bill_id, patient_id,
-       CASE WHEN treatment_cost IS NULL OR isnan(treatment_cost) THEN m.t ELSE treatment_cost END AS treatment_cost,
-       CASE WHEN medication_cost IS NULL OR isnan(medication_cost) THEN m.d ELSE medication_cost END AS medication_cost,
-       CASE WHEN total_amount IS NULL OR isnan(total_amount) THEN m.a ELSE total_amount END AS total_amount,
+       CASE WHEN treatment_cost IS NULL OR CAST(treatment_cost AS VARCHAR) IN ('nan', '-nan', 'NaN') THEN m.t ELSE treatment_cost END AS treatment_cost,
+       CASE WHEN medication_cost IS NULL OR CAST(medication_cost AS VARCHAR) IN ('nan', '-nan', 'NaN') THEN m.d ELSE medication_cost END AS medication_cost,
+       CASE WHEN total_amount IS NULL OR CAST(total_amount AS VARCHAR) IN ('nan', '-nan', 'NaN') THEN m.a ELSE total_amount END AS total_amount,
        payment_status, insurance_provider
 FROM billing_raw, m
 """

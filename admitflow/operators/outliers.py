@@ -113,7 +113,7 @@ def cap_outliers_iqr(df: DataFrame, columns: list[str]) -> tuple[DataFrame, dict
 
 
 def _iqr_sql(col: str) -> str:
-    v = f"CASE WHEN isnan({col}) THEN NULL ELSE {col} END"
+    v = f"CASE WHEN CAST({col} AS VARCHAR) IN ('nan', '-nan', 'NaN') THEN NULL ELSE {col} END"
     return f"""SELECT '{col}' AS column_name, q1, q3, q1 - 1.5 * (q3 - q1) AS lower_fence, q3 + 1.5 * (q3 - q1) AS upper_fence,
         (SELECT count(*) FROM billing_raw WHERE {v} < q1 - 1.5 * (q3 - q1) OR {v} > q3 + 1.5 * (q3 - q1)) AS outlier_count
     FROM (SELECT quantile_cont({v}, 0.25) AS q1, quantile_cont({v}, 0.75) AS q3 FROM billing_raw)"""
@@ -124,14 +124,14 @@ IQR_OUTLIER_STATS_SQL = "\nUNION ALL\n".join(_iqr_sql(c) for c in ("treatment_co
 
 
 def _cap_sql(col: str) -> str:
-    v = f"CASE WHEN isnan({col}) THEN NULL ELSE {col} END"
+    v = f"CASE WHEN CAST({col} AS VARCHAR) IN ('nan', '-nan', 'NaN') THEN NULL ELSE {col} END"
     return (
         f"CASE WHEN {v} < f_{col}.lo THEN f_{col}.lo WHEN {v} > f_{col}.hi THEN f_{col}.hi ELSE {v} END AS {col}"
     )
 
 
 def _fence_sql(col: str) -> str:
-    v = f"CASE WHEN isnan({col}) THEN NULL ELSE {col} END"
+    v = f"CASE WHEN CAST({col} AS VARCHAR) IN ('nan', '-nan', 'NaN') THEN NULL ELSE {col} END"
     return (
         f"(SELECT q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM "
         f"(SELECT quantile_cont({v}, 0.25) AS q1, quantile_cont({v}, 0.75) AS q3 FROM billing_raw)) AS f_{col}"

@@ -150,7 +150,7 @@ SELECT column_name, row_count, null_count FROM (
     SELECT 0 AS pos, 'patient_id' AS column_name, count(*) AS row_count,
            count(*) FILTER (WHERE patient_id IS NULL OR patient_id IN (SELECT t FROM tokens)) AS null_count FROM patients_raw
     UNION ALL SELECT 1, 'name', count(*), count(*) FILTER (WHERE name IS NULL OR name IN (SELECT t FROM tokens)) FROM patients_raw
-    UNION ALL SELECT 2, 'age', count(*), count(*) FILTER (WHERE age IS NULL OR isnan(age)) FROM patients_raw
+    UNION ALL SELECT 2, 'age', count(*), count(*) FILTER (WHERE age IS NULL OR CAST(age AS VARCHAR) IN ('nan', '-nan', 'NaN')) FROM patients_raw
     UNION ALL SELECT 3, 'gender', count(*), count(*) FILTER (WHERE gender IS NULL OR gender IN (SELECT t FROM tokens)) FROM patients_raw
     UNION ALL SELECT 4, 'diagnosis', count(*), count(*) FILTER (WHERE diagnosis IS NULL OR diagnosis IN (SELECT t FROM tokens)) FROM patients_raw
     UNION ALL SELECT 5, 'admission_date', count(*), count(*) FILTER (WHERE admission_date IS NULL OR admission_date IN (SELECT t FROM tokens)) FROM patients_raw

@@ -38,7 +38,7 @@ class TableStore:
         return f"{self.root.rstrip('/')}/{name}"
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(name, self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
     def create_tables(self) -> None:
         """Create the database and every declared table if absent; running it again changes nothing."""
