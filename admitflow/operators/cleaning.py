@@ -58,15 +58,29 @@ def fill_values(df: DataFrame, fills: dict[str, object]) -> DataFrame:
     return df.select(out)
 
 
-def column_medians(df: DataFrame, columns: list[str], approximate: bool = False, accuracy: int = 10000) -> dict:
+def column_medians(
+    df: DataFrame, columns: list[str], approximate: bool = False, accuracy: int = 10000,
+    distinct_counts: dict[str, int] | None = None,
+) -> dict:
     """Median of each column's non-missing values: exact (interpolated) or from the quantile sketch."""
     if approximate:
         found = approx_quantiles(df, columns, [0.5], accuracy)
     else:
-        found = exact_quantiles(df, columns, [0.5])
+        found = exact_quantiles(df, columns, [0.5], distinct_counts)
     return {c: found[c][0] for c in columns}
 
 
+def profile_numeric(df: DataFrame, columns: list[str]) -> tuple[dict[str, int], dict[str, int]]:
+    """Missing cells and estimated distinct values per numeric column, from one aggregate."""
+    if not columns:
+        return {}, {}
+    row = df.agg(
+        *[F.count_if(is_missing(df, c)).alias(f"_m_{c}") for c in columns],
+        *[F.approx_count_distinct(F.when(~is_missing(df, c), F.col(c)), 0.05).alias(f"_d_{c}") for c in columns],
+    ).first()
+    return {c: int(row[f"_m_{c}"]) for c in columns}, {c: int(row[f"_d_{c}"]) for c in columns}
+
+
 def impute_median(
     df: DataFrame, columns: list[str] | None = None, approximate: bool = False, accuracy: int = 10000
 ) -> tuple[DataFrame, dict[str, int]]:
@@ -76,8 +90,9 @@ def impute_median(
     A column without any value stays null.
     """
     cols = columns if columns is not None else _numeric_columns(df)
-    counts = {c: n for c, n in missing_counts(df, cols).items() if n > 0}
-    medians = column_medians(df, list(counts), approximate, accuracy) if counts else {}
+    missing, distinct = profile_numeric(df, cols)
+    counts = {c: n for c, n in missing.items() if n > 0}
+    medians = column_medians(df, list(counts), approximate, accuracy, distinct) if counts else {}
     return fill_values(df, medians), counts
 
 

@@ -122,25 +122,46 @@ def split_accepted(with_reason: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, rejected
 
 
-def check_patients(cleaned_patients: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Conform and key-check patients: (accepted stored-type rows, rejected rows with reason)."""
-    return split_accepted(key_reasons(conform_patients(cleaned_patients), "patient_id"))
+RECORD_KEY = "_record_key"
 
 
-def check_bills(cleaned_bills: DataFrame, accepted_patients: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Conform and key-check bills; a present patient_id must be an accepted patient's id."""
-    conformed = conform_bills(cleaned_bills)
+def _keep_key(df: DataFrame, key: str) -> DataFrame:
+    """Carry the row's key as written, so a reject can be named even when conforming nulls the key."""
+    return df.withColumn(RECORD_KEY, F.col(key))
+
+
+def patient_checks(cleaned_patients: DataFrame) -> DataFrame:
+    """Every cleaned patient in stored types with ``reason``: null when accepted, else the first failing rule."""
+    return key_reasons(conform_patients(_keep_key(cleaned_patients, "patient_id")), "patient_id")
+
+
+def bill_checks(cleaned_bills: DataFrame, accepted_patients: DataFrame) -> DataFrame:
+    """Every cleaned bill in stored types with ``reason``; a present patient_id must be an accepted id."""
+    conformed = conform_bills(_keep_key(cleaned_bills, "bill_id"))
     parents = accepted_patients.select(F.col("patient_id").alias("_parent")).distinct().withColumn("_known", F.lit(True))
     with_parent = salted_join(
         conformed.withColumn("_parent", F.col("patient_id")), parents, "_parent", "left"
     ).drop("_parent")
     missing_parent = F.col("patient_id").isNotNull() & F.col("_known").isNull()
-    with_reason = key_reasons(with_parent, "bill_id", [("missing_parent", missing_parent)]).drop("_known")
-    return split_accepted(with_reason)
+    return key_reasons(with_parent, "bill_id", [("missing_parent", missing_parent)]).drop("_known")
+
+
+def check_patients(cleaned_patients: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Conform and key-check patients: (accepted stored-type rows, rejected rows with reason)."""
+    accepted, rejected = split_accepted(patient_checks(cleaned_patients))
+    return accepted.drop(RECORD_KEY), rejected
+
+
+def check_bills(cleaned_bills: DataFrame, accepted_patients: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Conform and key-check bills; a present patient_id must be an accepted patient's id."""
+    accepted, rejected = split_accepted(bill_checks(cleaned_bills, accepted_patients))
+    return accepted.drop(RECORD_KEY), rejected
 
 
 def reject_listing(rejected: DataFrame, table_name: str, key: str) -> DataFrame:
-    return rejected.select(F.lit(table_name).alias("table_name"), F.col(key).alias("record_key"), "reason")
+    """(table_name, record_key, reason) per rejected row; the key as it was before conforming."""
+    record = F.col(RECORD_KEY) if RECORD_KEY in rejected.columns else F.col(key)
+    return rejected.select(F.lit(table_name).alias("table_name"), record.alias("record_key"), "reason")
 
 
 def cascade_delete(

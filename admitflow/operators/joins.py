@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 DEFAULT_HOT_ROWS = 2_000_000
 DEFAULT_SALT_BUCKETS = 64
 DEFAULT_SAMPLE_FRACTION = 0.01
+# Up to this many hot keys are inlined in the plan as a literal list; more are joined as a table.
+MAX_LITERAL_HOT_KEYS = 1000
 
 _SALT = "_salt"
 _HOT = "_hot_key"
@@ -51,23 +53,33 @@ def salted_join(
 ) -> DataFrame:
     """``probe.join(build, key, how)`` for how in inner, left, left_semi, left_anti, with hot keys salted.
 
-    ``build`` must carry each key at most once. Rows with a null key never match, as in SQL.
+    ``build`` must carry each key at most once. Rows with a null key never match, as in SQL. Hot keys
+    are looked up first with one job over the sample: with none, this is an ordinary join; with a
+    few, they are inlined as literals; with many (at most probe rows / ``hot_rows``), they are joined
+    in as a broadcast table.
     """
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type for salting: {how}")
-    hot = F.broadcast(hot_keys(probe, key, hot_rows, sample_fraction))
+    hot = hot_keys(probe, key, hot_rows, sample_fraction)
+    found = [r[0] for r in hot.select(key).limit(MAX_LITERAL_HOT_KEYS + 1).collect()]
+    if not found:
+        return probe.join(build, key, how)
     row_hash = F.xxhash64(*[F.col(c) for c in probe.columns])
-    salted_probe = probe.join(hot, key, "left").withColumn(
+    spread = F.sequence(F.lit(0), F.lit(salt_buckets - 1))
+    if len(found) <= MAX_LITERAL_HOT_KEYS:
+        is_hot = F.col(key).isin(found)
+        salted_probe = probe.withColumn(
+            _SALT, F.when(is_hot, F.pmod(row_hash, F.lit(salt_buckets))).otherwise(F.lit(0)).cast("int")
+        )
+        salted_build = build.withColumn(_SALT, F.explode(F.when(is_hot, spread).otherwise(F.array(F.lit(0)))))
+        return salted_probe.join(salted_build, [key, _SALT], how).drop(_SALT)
+    hot_table = F.broadcast(hot)
+    salted_probe = probe.join(hot_table, key, "left").withColumn(
         _SALT, F.when(F.col(_HOT), F.pmod(row_hash, F.lit(salt_buckets))).otherwise(F.lit(0)).cast("int")
     ).drop(_HOT)
     salted_build = (
-        build.join(hot, key, "left")
-        .withColumn(
-            _SALT,
-            F.explode(
-                F.when(F.col(_HOT), F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))
-            ),
-        )
+        build.join(hot_table, key, "left")
+        .withColumn(_SALT, F.explode(F.when(F.col(_HOT), spread).otherwise(F.array(F.lit(0)))))
         .drop(_HOT)
     )
     return salted_probe.join(salted_build, [key, _SALT], how).drop(_SALT)

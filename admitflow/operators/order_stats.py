@@ -14,7 +14,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from admitflow.session import shuffle_partitions
+from admitflow.session import checkpoint_root, shuffle_partitions
 
 _PART = "_range_part"
 _LOCAL = "_local_cum"
@@ -31,7 +31,8 @@ def with_running_weight(
     """Add ``out_col``: the total weight of all rows up to and including this one in ``order_cols`` order.
 
     With no weight column each row weighs 1, so ``out_col`` is the row's 1-based global position.
-    ``order_cols`` should identify rows uniquely for a deterministic result.
+    ``order_cols`` should identify rows uniquely for a deterministic result. The range-partitioned
+    intermediate is written once to the checkpoint folder (eagerly), which also cuts its lineage.
     """
     n_parts = partitions or shuffle_partitions(df.sparkSession)
     weight = F.col(weight_col) if weight_col else F.lit(1).cast("long")
@@ -46,6 +47,12 @@ def with_running_weight(
             ),
         )
     )
+    # A partition id is only meaningful for the exchange that produced it: a second evaluation may be
+    # re-planned or coalesced differently. Checkpointing to the shared folder fixes ids and running
+    # totals once, so the partition totals and the rows below read the same numbers, even after an
+    # executor is lost.
+    checkpoint_root(df.sparkSession)
+    local = local.checkpoint(eager=True)
     # One row per range partition: its weight, and the weight of all partitions before it.
     part_totals = local.groupBy(_PART).agg(F.max(_LOCAL).alias("_part_weight"))
     offsets = part_totals.select(

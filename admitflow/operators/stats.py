@@ -43,23 +43,52 @@ FROM bill_records b JOIN patient_records p ON p.patient_id = b.patient_id
 def correlation_matrix(features: DataFrame, columns: tuple[str, ...] = FEATURE_COLUMNS) -> DataFrame:
     """Pearson correlation of every ordered pair of columns, as (col_a, col_b, corr).
 
-    One aggregate computes every pair's sums over the rows where both are present. A pair with fewer
-    than two such rows, or a constant column over them, gives null.
+    Each unordered pair is computed once: the rows are turned into one (pair, x, y) row per pair and
+    grouped by pair, so four ``regr_*`` aggregates over rows where both values are present do all the
+    work (fixed-size state per pair, combined map-side). A pair with fewer than two such rows, or a
+    constant column over them, gives null; a defined diagonal is exactly 1.
     """
-    pairs = list(product(columns, columns))
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        y, x = F.col(a).cast("double"), F.col(b).cast("double")
-        sxy, sxx, syy = F.regr_sxy(y, x), F.regr_sxx(y, x), F.regr_syy(y, x)
-        denom = F.sqrt(sxx * syy)
-        corr = F.when((F.regr_count(y, x) >= 2) & (denom > 0), sxy / denom)
-        aggs.append(F.least(F.greatest(corr, F.lit(-1.0)), F.lit(1.0)).alias(f"c{i}"))
-    wide = features.agg(*aggs)
-    entries = [F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(f"c{i}").alias("corr")) for i, (a, b) in enumerate(pairs)]
-    return wide.select(F.inline(F.array(*entries)))
+    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
+    long = features.select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(k).alias("k"), F.col(b).cast("double").alias("x"), F.col(a).cast("double").alias("y"))
+                    for k, (a, b) in enumerate(pairs)
+                ]
+            )
+        ).alias("p")
+    ).select("p.*")
+    sums = long.groupBy("k").agg(
+        F.regr_count("y", "x").alias("n"),
+        F.regr_sxx("y", "x").alias("sxx"),
+        F.regr_syy("y", "x").alias("syy"),
+        F.regr_sxy("y", "x").alias("sxy"),
+    )
+    names_a = F.array(*[F.lit(a) for a, _ in pairs])
+    names_b = F.array(*[F.lit(b) for _, b in pairs])
+    denom = F.sqrt(F.col("sxx") * F.col("syy"))
+    defined = (F.col("n") >= 2) & (denom > 0)
+    value = F.when(F.col("col_a") == F.col("col_b"), F.lit(1.0)).otherwise(
+        F.least(F.greatest(F.col("sxy") / denom, F.lit(-1.0)), F.lit(1.0))
+    )
+    per_pair = sums.select(
+        F.element_at(names_a, F.col("k") + 1).alias("col_a"),
+        F.element_at(names_b, F.col("k") + 1).alias("col_b"),
+        "n", "sxx", "syy", "sxy",
+    ).select("col_a", "col_b", F.when(defined, value).alias("corr"))
+    mirrored = per_pair.where(F.col("col_a") != F.col("col_b")).select(
+        F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "corr"
+    )
+    return per_pair.unionByName(mirrored)
 
 
 def _corr_sql(a: str, b: str) -> str:
+    if a == b:
+        return (
+            f"SELECT '{a}' AS col_a, '{b}' AS col_b, CASE WHEN regr_count(CAST({a} AS DOUBLE), CAST({b} AS DOUBLE)) >= 2 "
+            f"AND regr_sxx(CAST({a} AS DOUBLE), CAST({b} AS DOUBLE)) > 0 THEN 1.0 END AS corr FROM features"
+        )
     return (
         f"SELECT '{a}' AS col_a, '{b}' AS col_b, CASE WHEN regr_count(CAST({a} AS DOUBLE), CAST({b} AS DOUBLE)) >= 2 "
         f"AND regr_sxx(CAST({a} AS DOUBLE), CAST({b} AS DOUBLE)) * regr_syy(CAST({a} AS DOUBLE), CAST({b} AS DOUBLE)) > 0 "

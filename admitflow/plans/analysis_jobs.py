@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from admitflow.operators import analytics, stats
+from admitflow.operators import analytics, revenue, stats
 from admitflow.sources.tables import bill_records, patient_records
 
 
@@ -66,3 +66,11 @@ def bill_total_mismatch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def negative_stay_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.negative_stay_audit(patient_records(spark, tables_dir))
+
+
+def monthly_revenue_by_ward_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revenue.monthly_revenue_by_ward(patient_records(spark, tables_dir), bill_records(spark, tables_dir))
+
+
+def provider_payment_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revenue.provider_payment_mix(bill_records(spark, tables_dir))

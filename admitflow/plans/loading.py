@@ -12,8 +12,17 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from admitflow.operators.constraints import check_bills, check_patients, reject_listing
+from admitflow.operators.constraints import (
+    RECORD_KEY,
+    REASON,
+    bill_checks,
+    check_bills,
+    check_patients,
+    patient_checks,
+    reject_listing,
+)
 from admitflow.sources.catalog import TableStore
 
 
@@ -44,20 +53,25 @@ def run_load(
 ) -> DataFrame:
     """Create the tables if absent, validate, quarantine rejects, replace patients then bills.
 
-    With ``on_violation="fail"`` any reject raises before anything is written. Accepted rows are
-    staged under the quarantine folder first, so the stored tables are never read and overwritten by
-    the same plan and the stage cuts the lineage of the checks.
+    Each table's checks run once: every row, in stored types and with its reason (null when
+    accepted), is staged next to the quarantine; accepted rows, rejects and the bills' parent set are
+    all read from the staged tables. With ``on_violation="fail"`` any reject raises before the stored
+    tables are touched. The stored tables are never read by the plans that overwrite them.
     """
     store.create_tables()
-    checks = check_load(cleaned_patients, cleaned_bills)
-    checks.rejects.write.mode("overwrite").parquet(quarantine_path)
-    rejected = spark.read.parquet(quarantine_path)
-    if on_violation == "fail" and rejected.limit(1).count() > 0:
+    staging = f"{quarantine_path.rstrip('/')}_checked"
+    patient_checks(cleaned_patients).write.mode("overwrite").parquet(f"{staging}/patients")
+    checked_patients = spark.read.parquet(f"{staging}/patients")
+    accepted_patients = checked_patients.where(F.col("reason").isNull()).drop("reason", REASON, RECORD_KEY)
+    bill_checks(cleaned_bills, accepted_patients).write.mode("overwrite").parquet(f"{staging}/billing")
+    checked_bills = spark.read.parquet(f"{staging}/billing")
+    accepted_bills = checked_bills.where(F.col("reason").isNull()).drop("reason", REASON, RECORD_KEY)
+    rejects = reject_listing(checked_patients.where(F.col("reason").isNotNull()), "patients", "patient_id").unionByName(
+        reject_listing(checked_bills.where(F.col("reason").isNotNull()), "billing", "bill_id")
+    )
+    rejects.write.mode("overwrite").parquet(quarantine_path)
+    if on_violation == "fail" and spark.read.parquet(quarantine_path).limit(1).count() > 0:
         raise ValueError(f"load rejected rows; see {quarantine_path}")
-    staged_patients = f"{quarantine_path.rstrip('/')}_accepted/patients"
-    staged_bills = f"{quarantine_path.rstrip('/')}_accepted/billing"
-    checks.accepted_patients.write.mode("overwrite").parquet(staged_patients)
-    checks.accepted_bills.write.mode("overwrite").parquet(staged_bills)
-    store.load(spark.read.parquet(staged_patients), "patients", "replace")
-    store.load(spark.read.parquet(staged_bills), "billing", "replace")
+    store.load(accepted_patients, "patients", "replace")
+    store.load(accepted_bills, "billing", "replace")
     return store.row_counts()

@@ -31,7 +31,9 @@ def accept_bills_stream(
     stream = normalize_missing(read_stream(spark, bills_path, max_files_per_trigger).select(BILLING_RAW.fieldNames()))
     distinct_rows = stream.dropDuplicates()
     known = parents.where(F.col("patient_id").isNotNull()).select(F.col("patient_id").alias("_parent")).distinct()
-    checked = distinct_rows.join(F.broadcast(known.withColumn("_known", F.lit(True))), F.col("patient_id") == F.col("_parent"), "left")
+    # The parent set grows with the data, so no broadcast is forced; each micro-batch's join is planned
+    # adaptively and becomes a broadcast only when the parent set proves small at run time.
+    checked = distinct_rows.join(known.withColumn("_known", F.lit(True)), F.col("patient_id") == F.col("_parent"), "left")
     reason = F.when(F.col("patient_id").isNull(), F.lit("missing_patient_id")).when(
         F.col("_known").isNull(), F.lit("unknown_patient")
     )

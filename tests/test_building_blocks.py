@@ -66,9 +66,23 @@ def test_salted_join_equals_plain_join(spark, how):
         [("hot", i) for i in range(300)] + [("a", 1), ("b", 2), (None, 3), ("zz", 4)], "k string, v int"
     )
     build = spark.createDataFrame([("hot", "H"), ("a", "A"), ("b", "B"), ("c", "C")], "k string, w string")
-    salted = salted_join(probe, build, "k", how, hot_rows=10, salt_buckets=8, sample_fraction=1.0)
-    plain = probe.join(build, "k", how)
-    assert sorted(map(tuple, salted.select(plain.columns).collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
+    plain = sorted(map(tuple, probe.join(build, "k", how).collect()), key=repr)
+    columns = probe.join(build, "k", how).columns
+    for hot_rows in (10, 1, 10**9):
+        salted = salted_join(probe, build, "k", how, hot_rows=hot_rows, salt_buckets=8, sample_fraction=1.0)
+        assert sorted(map(tuple, salted.select(columns).collect()), key=repr) == plain
+
+
+def test_salted_join_with_many_hot_keys(spark, monkeypatch):
+    from admitflow.operators import joins
+
+    monkeypatch.setattr(joins, "MAX_LITERAL_HOT_KEYS", 2)
+    probe = spark.createDataFrame([(f"k{i % 5}", i) for i in range(200)] + [(None, -1)], "k string, v int")
+    build = spark.createDataFrame([(f"k{i}", i) for i in range(4)], "k string, w int")
+    for how in ("inner", "left_anti"):
+        plain = sorted(map(tuple, probe.join(build, "k", how).collect()), key=repr)
+        salted = joins.salted_join(probe, build, "k", how, hot_rows=5, salt_buckets=4, sample_fraction=1.0)
+        assert sorted(map(tuple, salted.select(probe.join(build, "k", how).columns).collect()), key=repr) == plain
 
 
 def test_mixed_dates_edge_cases(spark):
