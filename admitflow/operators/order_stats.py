@@ -84,9 +84,8 @@ def _lerp(a: float, b: float, t: float) -> float:
     return b - diff * (1 - t) if t >= 0.5 else a + diff * t
 
 
-# Spark's exact ``percentile`` keeps one (value, count) entry per distinct value and merges them in
-# one task. Below this many distinct values per column that merge is small and fast, so it is used;
-# above it the range-partitioned path keeps every task bounded.
+# Up to this many distinct values per column, a column's histogram is ordered by one window task
+# (so that task holds at most this many rows); larger columns take the range-partitioned path.
 SINGLE_TASK_DISTINCT_LIMIT = 1_000_000
 
 
@@ -100,68 +99,31 @@ def distinct_estimates(df: DataFrame, columns: list[str]) -> dict[str, int]:
     return {c: int(row[c]) for c in columns}
 
 
-def _percentile_in_one_task(df: DataFrame, columns: list[str], probabilities: list[float]) -> dict[str, list]:
-    aggs = [
-        F.percentile(F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double")), list(probabilities)).alias(c)
-        for c in columns
-    ]
-    row = df.agg(*aggs).first()
-    return {c: (list(row[c]) if row[c] is not None else [None] * len(probabilities)) for c in columns}
+def value_histogram(df: DataFrame, columns: list[str]) -> DataFrame:
+    """(column_name, value, weight): how often each non-missing value occurs, per column.
 
+    A hash aggregate combined map-side, so its size is the number of distinct values, however many
+    rows repeat them.
+    """
+    return _long_values(df, columns).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("weight"))
 
-def exact_quantiles(
-    df: DataFrame,
-    columns: list[str],
-    probabilities: list[float],
-    distinct_counts: dict[str, int] | None = None,
-    single_task_limit: int = SINGLE_TASK_DISTINCT_LIMIT,
-) -> dict[str, list[float | None]]:
-    """Exact, linearly interpolated quantiles of each column at sorted position p * (n - 1).
 
-    Null and NaN are left out; a column without values gives None. Columns whose distinct-value count
-    (estimated, or passed in ``distinct_counts``) is within ``single_task_limit`` use Spark's exact
-    percentile, whose one-task merge is then bounded by that limit. Larger columns are counted per
-    distinct value (combined map-side), range-partitioned and located by global position; only the
-    few rows holding a wanted position reach the driver.
-    """
-    if not columns:
-        return {}
-    counts = distinct_counts if distinct_counts is not None else distinct_estimates(df, columns)
-    small = [c for c in columns if counts.get(c, single_task_limit + 1) * 1.2 <= single_task_limit]
-    large = [c for c in columns if c not in small]
-    result = _percentile_in_one_task(df, small, probabilities) if small else {}
-    if large:
-        result.update(_distributed_quantiles(df, large, probabilities))
-    return {c: result[c] for c in columns}
+def _wanted_ranks(p: float, n: int) -> tuple[int, int, float]:
+    pos = float(p) * float(n - 1)
+    lo = math.floor(pos)
+    return lo, math.ceil(pos), pos - lo
 
 
-def _distributed_quantiles(df: DataFrame, columns: list[str], probabilities: list[float]) -> dict[str, list[float | None]]:
-    """Exact quantiles with every task bounded: histogram, range partitioning, global positions."""
-    hist = _long_values(df, columns).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("weight"))
-    ranked = with_running_weight(hist, ["column_name", "value"], "weight", "cum_end")
-    # Per column: its value count and where its positions start in the combined order.
-    col_totals = hist.groupBy("column_name").agg(F.sum("weight").alias("n"))
-    col_starts = col_totals.select(
-        "column_name",
-        "n",
-        F.coalesce(
-            F.sum("n").over(Window.orderBy("column_name").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("col_start"),
-    )
-    located = ranked.join(F.broadcast(col_starts), "column_name").select(
-        "column_name",
-        "value",
-        "n",
-        (F.col("cum_end") - F.col("col_start") - F.col("weight")).alias("first_pos"),
-        (F.col("cum_end") - F.col("col_start")).alias("end_pos"),
-    )
+def _rank_filter(probabilities: list[float]):
     wanted = []
     for p in probabilities:
         pos = F.lit(float(p)) * (F.col("n") - 1).cast("double")
         for r in (F.floor(pos), F.ceil(pos)):
             wanted.append((F.col("first_pos") <= r) & (r < F.col("end_pos")))
-    hits = located.where(F.greatest(*wanted) if len(wanted) > 1 else wanted[0]).collect()
+    return F.greatest(*wanted) if len(wanted) > 1 else wanted[0]
 
+
+def _interpolate(hits, columns: list[str], probabilities: list[float]) -> dict[str, list[float | None]]:
     by_column: dict[str, list] = {c: [] for c in columns}
     for row in hits:
         by_column[row["column_name"]].append(row)
@@ -181,13 +143,89 @@ def _distributed_quantiles(df: DataFrame, columns: list[str], probabilities: lis
 
         values = []
         for p in probabilities:
-            pos = float(p) * float(n - 1)
-            lo, hi = math.floor(pos), math.ceil(pos)
-            values.append(_lerp(value_at(lo), value_at(hi), pos - lo))
+            lo, hi, frac = _wanted_ranks(p, n)
+            values.append(_lerp(value_at(lo), value_at(hi), frac))
         result[c] = values
     return result
 
 
+def _small_histogram_hits(hist: DataFrame, probabilities: list[float]):
+    """Rows holding wanted positions, ordering each column's histogram in one window task."""
+    by_column = Window.partitionBy("column_name")
+    running = by_column.orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    located = hist.select(
+        "column_name",
+        "value",
+        F.sum("weight").over(by_column).alias("n"),
+        (F.sum("weight").over(running) - F.col("weight")).alias("first_pos"),
+        F.sum("weight").over(running).alias("end_pos"),
+    )
+    return located.where(_rank_filter(probabilities)).collect()
+
+
+def _large_histogram_hits(hist: DataFrame, probabilities: list[float]):
+    """Rows holding wanted positions, found by global position over range partitions."""
+    ranked = with_running_weight(hist, ["column_name", "value"], "weight", "cum_end")
+    col_totals = hist.groupBy("column_name").agg(F.sum("weight").alias("n"))
+    col_starts = col_totals.select(
+        "column_name",
+        "n",
+        F.coalesce(
+            F.sum("n").over(Window.orderBy("column_name").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("col_start"),
+    )
+    located = ranked.join(F.broadcast(col_starts), "column_name").select(
+        "column_name",
+        "value",
+        "n",
+        (F.col("cum_end") - F.col("col_start") - F.col("weight")).alias("first_pos"),
+        (F.col("cum_end") - F.col("col_start")).alias("end_pos"),
+    )
+    return located.where(_rank_filter(probabilities)).collect()
+
+
+def quantiles_from_histogram(
+    hist: DataFrame,
+    columns: list[str],
+    probabilities: list[float],
+    distinct_counts: dict[str, int],
+    single_task_limit: int = SINGLE_TASK_DISTINCT_LIMIT,
+) -> dict[str, list[float | None]]:
+    """Exact quantiles at sorted position p * (n - 1), linearly interpolated, from a value histogram.
+
+    Columns with at most ``single_task_limit`` distinct values are ordered by one window task each;
+    larger ones by range partitions. Only the few histogram rows that hold a wanted position reach
+    the driver.
+    """
+    small = [c for c in columns if distinct_counts.get(c, single_task_limit + 1) * 1.2 <= single_task_limit]
+    large = [c for c in columns if c not in small]
+    hits = []
+    if small:
+        hits += _small_histogram_hits(hist.where(F.col("column_name").isin(small)), probabilities)
+    if large:
+        hits += _large_histogram_hits(hist.where(F.col("column_name").isin(large)), probabilities)
+    return _interpolate(hits, columns, probabilities)
+
+
+def exact_quantiles(
+    df: DataFrame,
+    columns: list[str],
+    probabilities: list[float],
+    distinct_counts: dict[str, int] | None = None,
+    single_task_limit: int = SINGLE_TASK_DISTINCT_LIMIT,
+) -> dict[str, list[float | None]]:
+    """Exact, linearly interpolated quantiles of each column at sorted position p * (n - 1).
+
+    Null and NaN are left out; a column without values gives None. The distinct counts (estimated
+    when not given) decide, per column, between one window task over its histogram and the
+    range-partitioned path, so no task ever holds more than ``single_task_limit`` values.
+    """
+    if not columns:
+        return {}
+    counts = distinct_counts if distinct_counts is not None else distinct_estimates(df, columns)
+    return quantiles_from_histogram(value_histogram(df, columns), columns, probabilities, counts, single_task_limit)
+
+
 def approx_quantiles(
     df: DataFrame, columns: list[str], probabilities: list[float], accuracy: int = 10000
 ) -> dict[str, list[float | None]]:

@@ -21,6 +21,14 @@ STATS_SCHEMA = T.StructType(
 )
 
 
+def fences_from_quartiles(q1: float | None, q3: float | None, k: float = 1.5) -> tuple:
+    """(q1, q3, lower_fence, upper_fence); all None when the column had no values."""
+    if q1 is None or q3 is None:
+        return (None, None, None, None)
+    iqr = q3 - q1
+    return (q1, q3, q1 - k * iqr, q3 + k * iqr)
+
+
 def iqr_fences(
     df: DataFrame,
     columns: list[str],
@@ -39,15 +47,7 @@ def iqr_fences(
         quartiles = approx_quantiles(df, cols, [0.25, 0.75], accuracy)
     else:
         quartiles = exact_quantiles(df, cols, [0.25, 0.75], distinct_counts)
-    fences = {}
-    for c in cols:
-        q1, q3 = quartiles[c]
-        if q1 is None or q3 is None:
-            fences[c] = (None, None, None, None)
-        else:
-            iqr = q3 - q1
-            fences[c] = (q1, q3, q1 - k * iqr, q3 + k * iqr)
-    return fences
+    return {c: fences_from_quartiles(*quartiles[c], k) for c in cols}
 
 
 def _outside(c: str, lo: float, hi: float):

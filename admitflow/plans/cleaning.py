@@ -19,8 +19,8 @@ from pyspark.sql import types as T
 from admitflow.functions.dates import DEFAULT_CENTURY_PIVOT
 from admitflow.functions.missing import UNKNOWN, is_missing, normalize_missing
 from admitflow.operators.cleaning import dedup_exact, drop_dateless_rows, fill_values, standardize_dates
-from admitflow.operators.order_stats import exact_quantiles
-from admitflow.operators.outliers import cap_to_fences, iqr_fences, outlier_counts
+from admitflow.operators.order_stats import quantiles_from_histogram, value_histogram
+from admitflow.operators.outliers import cap_to_fences, fences_from_quartiles
 from admitflow.operators.quality import integrity_report, orphan_rows
 from admitflow.schemas import AMOUNT_COLUMNS, BILLING_RAW, DATE_COLUMNS, PATIENTS_RAW
 from admitflow.sources.csv import csv_scan
@@ -71,22 +71,29 @@ def _dedup_and_profile(raw: DataFrame) -> tuple[DataFrame, int, int, dict[str, i
 
 
 def _fill(
-    deduped: DataFrame, missing: dict[str, int], distinct: dict[str, int]
+    deduped: DataFrame, missing: dict[str, int], medians: dict[str, float | None]
 ) -> tuple[DataFrame, list[tuple[str, str | None, int]]]:
     """Median for numeric columns, 'Unknown' for text; counters list only columns with a missing cell."""
     numeric = [f.name for f in deduped.schema.fields if isinstance(f.dataType, T.NumericType) and missing[f.name] > 0]
     text = [f.name for f in deduped.schema.fields if isinstance(f.dataType, T.StringType) and missing[f.name] > 0]
-    medians = {c: v[0] for c, v in exact_quantiles(deduped, numeric, [0.5], distinct).items()} if numeric else {}
-    filled = fill_values(deduped, {**medians, **{c: UNKNOWN for c in text}})
+    filled = fill_values(deduped, {**{c: medians.get(c) for c in numeric}, **{c: UNKNOWN for c in text}})
     counters = [("numeric_filled_median", c, missing[c]) for c in numeric]
     counters += [("categorical_filled", c, missing[c]) for c in text]
     return filled, counters
 
 
+def _medians(hist: DataFrame, columns: list[str], distinct: dict[str, int]) -> dict[str, float | None]:
+    if not columns:
+        return {}
+    return {c: v[0] for c, v in quantiles_from_histogram(hist, columns, [0.5], distinct).items()}
+
+
 def clean_patients(raw: DataFrame, date_columns=DATE_COLUMNS, pivot: int = DEFAULT_CENTURY_PIVOT) -> Cleaned:
     """Drop copies, fill gaps (median age, 'Unknown' text), parse mixed dates, drop rows with no date."""
     deduped, original, kept, missing, distinct = _dedup_and_profile(raw)
-    filled, fill_counters = _fill(deduped, missing, distinct)
+    gaps = [c for c in distinct if missing[c] > 0]
+    medians = _medians(value_histogram(deduped, gaps), gaps, distinct)
+    filled, fill_counters = _fill(deduped, missing, medians)
     present = [c for c in date_columns if c in filled.columns]
     cleaned = drop_dateless_rows(standardize_dates(filled, present, pivot), present)
     counters = [("original_rows", None, original), ("duplicates_removed", None, original - kept)]
@@ -95,17 +102,45 @@ def clean_patients(raw: DataFrame, date_columns=DATE_COLUMNS, pivot: int = DEFAU
 
 
 def clean_billing(raw: DataFrame, amount_columns=AMOUNT_COLUMNS) -> Cleaned:
-    """Drop copies, fill gaps (median amounts, 'Unknown' text), clamp each amount to its IQR fences."""
+    """Drop copies, fill gaps (median amounts, 'Unknown' text), clamp each amount to its IQR fences.
+
+    One histogram of the amounts (one row per distinct value, persisted) serves the medians, the
+    quartiles after filling (the histogram plus each column's filled cells at its median) and the
+    count of values outside the fences, so the rows themselves are read only to build it and to write.
+    """
     deduped, original, kept, missing, distinct = _dedup_and_profile(raw)
-    filled, fill_counters = _fill(deduped, missing, distinct)
-    fences = iqr_fences(filled, list(amount_columns), distinct_counts=distinct)
-    capped_counts = outlier_counts(filled, fences)
+    amounts = [c for c in amount_columns if c in deduped.columns]
+    hist = value_histogram(deduped, amounts).persist(StorageLevel.MEMORY_AND_DISK)
+    gaps = [c for c in distinct if missing[c] > 0]
+    medians = _medians(hist.where(F.col("column_name").isin(gaps)), gaps, distinct)
+    filled, fill_counters = _fill(deduped, missing, medians)
+    fill_mass = [(c, float(medians[c]), missing[c]) for c in amounts if missing[c] > 0 and medians.get(c) is not None]
+    filled_hist = hist
+    if fill_mass:
+        filled_hist = hist.unionByName(deduped.sparkSession.createDataFrame(fill_mass, hist.schema))
+    quartiles = quantiles_from_histogram(filled_hist, amounts, [0.25, 0.75], distinct)
+    fences = {c: fences_from_quartiles(*quartiles[c]) for c in amounts}
+    capped_counts = _outside_counts(filled_hist, fences)
+    hist.unpersist()
     cleaned = cap_to_fences(filled, fences)
     counters = [("original_rows", None, original), ("duplicates_removed", None, original - kept)]
     counters += fill_counters + [("outliers_capped", c, capped_counts.get(c, 0)) for c in amount_columns]
     return Cleaned(cleaned, counters, [deduped])
 
 
+def _outside_counts(hist: DataFrame, fences: dict[str, tuple]) -> dict[str, int]:
+    """Values strictly outside their fences, per column, summed from a value histogram."""
+    counts = {c: 0 for c in fences}
+    usable = {c: f for c, f in fences.items() if f[2] is not None}
+    if usable:
+        outside = F.lit(False)
+        for c, f in usable.items():
+            outside = outside | ((F.col("column_name") == c) & ((F.col("value") < f[2]) | (F.col("value") > f[3])))
+        for row in hist.where(outside).groupBy("column_name").agg(F.sum("weight").alias("n")).collect():
+            counts[row["column_name"]] = int(row["n"])
+    return counts
+
+
 def billing_integrity(cleaned_bills: DataFrame, cleaned_patients: DataFrame) -> list[tuple[str, str | None, int]]:
     """Referential-integrity counters of cleaned bills against cleaned patients; nothing is removed."""
     row = integrity_report(cleaned_bills, cleaned_patients).first()
@@ -211,3 +246,59 @@ def run_cleaning(
     )
     paths.counters = counters_frame(spark, "patients", p_counters).unionByName(counters_frame(spark, "billing", b_counters))
     return paths
+
+
+def _filled_sql(cols: list[tuple[str, str]], medians: str) -> str:
+    parts = []
+    for c, kind in cols:
+        parts.append(f"coalesce(d.{c}, {medians}.{c}) AS {c}" if kind == "number" else f"coalesce(d.{c}, 'Unknown') AS {c}")
+    return ", ".join(parts)
+
+
+_PATIENT_KINDS = [("patient_id", "text"), ("name", "text"), ("age", "number"), ("gender", "text"), ("diagnosis", "text"),
+                  ("admission_date", "text"), ("discharge_date", "text"), ("ward", "text")]
+_BILL_KINDS = [("bill_id", "text"), ("patient_id", "text"), ("treatment_cost", "number"), ("medication_cost", "number"),
+               ("total_amount", "number"), ("payment_status", "text"), ("insurance_provider", "text")]
+
+
+def _normalized_sql(table: str, kinds: list[tuple[str, str]]) -> str:
+    from admitflow.functions import sql_text as q
+
+    cols = ", ".join(f"{q.number_or_null(c) if k == 'number' else q.text_or_null(c)} AS {c}" for c, k in kinds)
+    return f"SELECT {cols} FROM {table}"
+
+
+def _clean_patients_sql() -> str:
+    from admitflow.functions import sql_text as q
+
+    return f"""
+WITH d AS (SELECT DISTINCT * FROM ({_normalized_sql('patients_raw', _PATIENT_KINDS)})),
+m AS (SELECT quantile_cont(age, 0.5) AS age FROM d),
+f AS (SELECT {_filled_sql(_PATIENT_KINDS, 'm')} FROM d, m),
+p AS (SELECT patient_id, name, age, gender, diagnosis, {q.parse_date('admission_date')} AS admission_date,
+             {q.parse_date('discharge_date')} AS discharge_date, ward FROM f)
+SELECT * FROM p WHERE admission_date IS NOT NULL OR discharge_date IS NOT NULL
+"""
+
+
+def _cap_sql(c: str) -> str:
+    lo, hi = f"(q.{c}_1 - 1.5 * (q.{c}_3 - q.{c}_1))", f"(q.{c}_3 + 1.5 * (q.{c}_3 - q.{c}_1))"
+    return f"CASE WHEN {c} < {lo} THEN {lo} WHEN {c} > {hi} THEN {hi} ELSE {c} END AS {c}"
+
+
+def _clean_billing_sql() -> str:
+    amounts = ("treatment_cost", "medication_cost", "total_amount")
+    medians = ", ".join(f"quantile_cont({c}, 0.5) AS {c}" for c in amounts)
+    quartiles = ", ".join(f"quantile_cont({c}, 0.25) AS {c}_1, quantile_cont({c}, 0.75) AS {c}_3" for c in amounts)
+    return f"""
+WITH d AS (SELECT DISTINCT * FROM ({_normalized_sql('billing_raw', _BILL_KINDS)})),
+m AS (SELECT {medians} FROM d),
+f AS (SELECT {_filled_sql(_BILL_KINDS, 'm')} FROM d, m),
+q AS (SELECT {quartiles} FROM f)
+SELECT bill_id, patient_id, {', '.join(_cap_sql(c) for c in amounts)}, payment_status, insurance_provider FROM f, q
+"""
+
+
+# Reference SQL (DuckDB) for the cleaned admissions and the cleaned bills.
+CLEAN_PATIENTS_SQL = _clean_patients_sql()
+CLEAN_BILLING_SQL = _clean_billing_sql()

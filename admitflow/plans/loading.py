@@ -75,3 +75,52 @@ def run_load(
     store.load(accepted_patients, "patients", "replace")
     store.load(accepted_bills, "billing", "replace")
     return store.row_counts()
+
+
+def append_to_store(spark: SparkSession, store: TableStore, batch: DataFrame, staging_path: str) -> DataFrame:
+    """Append the valid new keys of a conformed patient batch to the stored patients; return rejects.
+
+    Stored rows are never rewritten (append mode), and the accepted rows are staged before the append
+    so the plan that writes never reads the table it writes to. Appending the same batch again adds
+    nothing: every key is then already stored.
+    """
+    from admitflow.operators.constraints import append_batch
+
+    accepted, rejected = append_batch(store.read("patients"), batch)
+    accepted.write.mode("overwrite").parquet(f"{staging_path}/accepted")
+    rejected.write.mode("overwrite").parquet(f"{staging_path}/rejected")
+    store.load(spark.read.parquet(f"{staging_path}/accepted"), "patients", "append")
+    return spark.read.parquet(f"{staging_path}/rejected")
+
+
+def upsert_into_store(spark: SparkSession, store: TableStore, batch: DataFrame, staging_path: str) -> DataFrame:
+    """Merge a conformed patient batch into the stored patients by key; return the rejected batch rows.
+
+    The merged table is staged first, then replaces the stored one, so the table is never read and
+    overwritten by the same plan. Dependent bills are kept: an upsert changes no keys.
+    """
+    from admitflow.operators.constraints import upsert_batch
+
+    merged, rejected = upsert_batch(store.read("patients"), batch)
+    merged.write.mode("overwrite").parquet(f"{staging_path}/merged")
+    rejected.write.mode("overwrite").parquet(f"{staging_path}/rejected")
+    spark.read.parquet(f"{staging_path}/merged").write.insertInto(store.qualified("patients"), overwrite=True)
+    return spark.read.parquet(f"{staging_path}/rejected")
+
+
+def cascade_delete_in_store(spark: SparkSession, store: TableStore, requests: DataFrame, staging_path: str) -> DataFrame:
+    """Delete the requested patients and all their bills from the store; return the removed rows.
+
+    Survivors of both tables are staged first; then patients are replaced (which empties the
+    dependent bills) and the surviving bills are written back, so no stored bill names a deleted
+    patient at any point.
+    """
+    from admitflow.operators.constraints import cascade_delete
+
+    removed, kept_patients, kept_bills = cascade_delete(requests, store.read("patients"), store.read("billing"))
+    removed.write.mode("overwrite").parquet(f"{staging_path}/removed")
+    kept_patients.write.mode("overwrite").parquet(f"{staging_path}/patients")
+    kept_bills.write.mode("overwrite").parquet(f"{staging_path}/billing")
+    store.load(spark.read.parquet(f"{staging_path}/patients"), "patients", "replace")
+    store.load(spark.read.parquet(f"{staging_path}/billing"), "billing", "replace")
+    return spark.read.parquet(f"{staging_path}/removed")

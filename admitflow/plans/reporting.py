@@ -3,7 +3,8 @@ header CSV named after it; and the end-to-end run from raw extracts to exports."
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -21,19 +22,15 @@ RUN_SCHEMA = T.StructType([T.StructField("query", T.StringType()), T.StructField
 def run_all_queries(spark: SparkSession, patients: DataFrame, bills: DataFrame, export_dir: str) -> DataFrame:
     """Run the eight analyses over one snapshot and export each to ``export_dir/<name>`` as header CSV.
 
-    Both inputs are persisted once so all eight read the same snapshot without rescanning; each export
-    counts its rows while writing. A failing query raises and fails the job.
+    All eight are built on the same two DataFrames, whose file listings are fixed when they are
+    created, so every query reads the same snapshot. Each export is a folder of part files written in
+    parallel (a sorted result keeps its order across the parts) and counts its rows while writing;
+    an empty result still writes its header. A failing query raises and fails the job.
     """
-    snap_patients = patients.persist(StorageLevel.MEMORY_AND_DISK)
-    snap_bills = bills.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        counts = []
-        for name in FIXED_QUERIES:
-            result = fixed_query(name, snap_patients, snap_bills)
-            counts.append((name, write_counted(result.coalesce(1), f"{export_dir.rstrip('/')}/{name}", "csv")))
-    finally:
-        snap_patients.unpersist()
-        snap_bills.unpersist()
+    counts = []
+    for name in FIXED_QUERIES:
+        result = fixed_query(name, patients, bills)
+        counts.append((name, write_counted(result, f"{export_dir.rstrip('/')}/{name}", "csv")))
     return spark.createDataFrame(counts, RUN_SCHEMA)
 
 
@@ -46,7 +43,7 @@ def end_to_end_run(spark: SparkSession, patients_path: str, billing_path: str, o
     """Clean, load, then run and export the eight analyses over the loaded tables."""
     out = out_dir.rstrip("/")
     cleaned = run_cleaning(spark, patients_path, billing_path, f"{out}/cleaning", input_format)
-    store = TableStore(spark, f"{out}/store", database=f"hospital_{abs(hash(out)) % 10**12}")
+    store = TableStore(spark, f"{out}/store", database=f"hospital_{zlib.crc32(out.encode()):08x}")
     run_load(spark, spark.read.parquet(cleaned.patients_path), spark.read.parquet(cleaned.billing_path), store, f"{out}/quarantine")
     return run_all_queries(spark, store.read("patients"), store.read("billing"), f"{out}/exports")
 

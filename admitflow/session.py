@@ -14,8 +14,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution (coalescing, skew-join splitting, runtime
-# broadcast), UTC session time, Arrow for the rare pandas path, and no web UI.
+# broadcast), UTC session time, Arrow for the rare pandas path, no web UI, and RocksDB for streaming
+# state so deduplication state can outgrow executor memory.
 DEFAULT_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

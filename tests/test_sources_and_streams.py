@@ -151,3 +151,34 @@ def test_monthly_stream_restart_matches_batch(spark, small, workdir):
     from admitflow.operators.analytics import monthly_admission_trends
 
     assert _rows(running_counts.monthly_admissions(spark, run)) == _rows(monthly_admission_trends(patients))
+
+
+def test_store_append_upsert_and_cascade(spark, small, workdir):
+    from admitflow.functions.missing import normalize_missing
+    from admitflow.operators.cleaning import standardize_dates
+    from admitflow.operators.constraints import conform_patients
+    from admitflow.plans.loading import append_to_store, cascade_delete_in_store, upsert_into_store
+    from admitflow.sources.tables import patients_raw, purge_requests
+
+    store = TableStore(spark, f"{workdir}/store", database="maintenance_store")
+    store.create_tables()
+    patients, bills = patient_records(spark, small), bill_records(spark, small)
+    store.load(patients, "patients", "replace")
+    store.load(bills, "billing", "replace")
+    batch = conform_patients(standardize_dates(normalize_missing(patients_raw(spark, small)), ["admission_date", "discharge_date"]))
+    before = _rows(store.read("patients"))
+    rejected = append_to_store(spark, store, batch, f"{workdir}/append1")
+    after = store.read("patients")
+    assert after.select("patient_id").distinct().count() == after.count()
+    assert set(before) <= set(_rows(after))
+    append_to_store(spark, store, batch, f"{workdir}/append2")
+    assert store.read("patients").count() == after.count()
+    assert rejected.where(F.col("reason").isNull()).count() == 0
+    upsert_into_store(spark, store, batch, f"{workdir}/upsert1")
+    once = _rows(store.read("patients"))
+    upsert_into_store(spark, store, batch, f"{workdir}/upsert2")
+    assert _rows(store.read("patients")) == once
+    removed = cascade_delete_in_store(spark, store, purge_requests(spark, small), f"{workdir}/purge")
+    gone = removed.where(F.col("table_name") == "patients").select(F.col("record_key").alias("patient_id"))
+    assert store.read("billing").join(gone, "patient_id", "left_semi").count() == 0
+    assert store.read("patients").join(gone, "patient_id", "left_semi").count() == 0
