@@ -221,3 +221,45 @@ def upsert_batch(stored: DataFrame, batch_conformed: DataFrame, key: str = "pati
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def _conform_sql(table: str, columns: list[tuple[str, str]], limits: dict[str, int]) -> str:
+    """Reference SQL (DuckDB) for conforming a raw table: kinds are text, money, age or date."""
+    from admitflow.functions import sql_text as q
+
+    normalized = ", ".join(
+        f"{q.number_or_null(c) if kind in ('money', 'age') else q.text_or_null(c)} AS {c}" for c, kind in columns
+    )
+    converted, failed = {}, []
+    for c, kind in columns:
+        if kind == "money":
+            converted[c] = f"TRY_CAST(CAST({c} AS VARCHAR) AS DECIMAL(10,2))"
+            failed.append((c, f"{c} IS NOT NULL AND {converted[c]} IS NULL", f"overflow:{c}"))
+        elif kind == "age":
+            converted[c] = f"TRY_CAST(round_even({c}, 0) AS INTEGER)"
+            failed.append((c, f"{c} IS NOT NULL AND {converted[c]} IS NULL", f"overflow:{c}"))
+        elif kind == "date":
+            converted[c] = q.parse_date(c)
+        else:
+            converted[c] = c
+            if c in limits:
+                failed.append((c, f"coalesce(length({c}) > {limits[c]}, false)", f"too_long:{c}"))
+    fails = {c: cond for c, cond, _ in failed}
+    outputs = [f"CASE WHEN {fails[c]} THEN NULL ELSE {converted[c]} END AS {c}" if c in fails else f"{converted[c]} AS {c}" for c, _ in columns]
+    reason = "CASE " + " ".join(f"WHEN {cond} THEN '{r}'" for _, cond, r in failed) + " END AS reject_reason"
+    return f"SELECT {', '.join(outputs)}, {reason} FROM (SELECT {normalized} FROM {table})"
+
+
+# Reference SQL (DuckDB): raw bills and raw admissions coerced to the stored types with a reason.
+CONFORM_SCHEMA_SQL = _conform_sql(
+    "billing_raw",
+    [("bill_id", "text"), ("patient_id", "text"), ("treatment_cost", "money"), ("medication_cost", "money"),
+     ("total_amount", "money"), ("payment_status", "text"), ("insurance_provider", "text")],
+    BILL_TEXT_LIMITS,
+)
+CONFORM_PATIENTS_SQL = _conform_sql(
+    "patients_raw",
+    [("patient_id", "text"), ("name", "text"), ("age", "age"), ("gender", "text"), ("diagnosis", "text"),
+     ("admission_date", "date"), ("discharge_date", "date"), ("ward", "text")],
+    PATIENT_TEXT_LIMITS,
+)

@@ -124,3 +124,46 @@ def cascade_delete_in_store(spark: SparkSession, store: TableStore, requests: Da
     store.load(spark.read.parquet(f"{staging_path}/patients"), "patients", "replace")
     store.load(spark.read.parquet(f"{staging_path}/billing"), "billing", "replace")
     return spark.read.parquet(f"{staging_path}/removed")
+
+
+def _load_checks_sql() -> str:
+    """Reference SQL (DuckDB) CTEs: cleaned rows conformed, with their first failing load rule."""
+    from admitflow.plans.cleaning import CLEAN_BILLING_SQL, CLEAN_PATIENTS_SQL
+    from admitflow.schemas import BILL_TEXT_LIMITS, PATIENT_TEXT_LIMITS
+
+    p_long = " OR ".join(f"coalesce(length({c}) > {n}, false)" for c, n in PATIENT_TEXT_LIMITS.items())
+    b_long = " OR ".join(f"coalesce(length({c}) > {n}, false)" for c, n in BILL_TEXT_LIMITS.items())
+    money = ("treatment_cost", "medication_cost", "total_amount")
+    b_overflow = " OR ".join(f"({c} IS NOT NULL AND TRY_CAST(CAST({c} AS VARCHAR) AS DECIMAL(10,2)) IS NULL)" for c in money)
+    return f"""
+cp AS ({CLEAN_PATIENTS_SQL}),
+cb AS ({CLEAN_BILLING_SQL}),
+pk AS (SELECT *, ({p_long}) OR (age IS NOT NULL AND TRY_CAST(round_even(age, 0) AS INTEGER) IS NULL) AS bad_type,
+              CASE WHEN length(patient_id) > 50 THEN NULL ELSE patient_id END AS k FROM cp),
+pd AS (SELECT k FROM pk WHERE k IS NOT NULL GROUP BY k HAVING count(*) > 1),
+pr AS (SELECT pk.patient_id AS record_key, pk.k,
+              CASE WHEN bad_type THEN 'type' WHEN pk.k IS NULL THEN 'null_key'
+                   WHEN pk.k IN (SELECT k FROM pd) THEN 'duplicate_key' END AS reason FROM pk),
+good AS (SELECT k FROM pr WHERE reason IS NULL),
+bk AS (SELECT *, ({b_long}) OR {b_overflow} AS bad_type,
+              CASE WHEN length(bill_id) > 50 THEN NULL ELSE bill_id END AS k,
+              CASE WHEN length(patient_id) > 50 THEN NULL ELSE patient_id END AS ref FROM cb),
+bd AS (SELECT k FROM bk WHERE k IS NOT NULL GROUP BY k HAVING count(*) > 1),
+br AS (SELECT bk.bill_id AS record_key,
+              CASE WHEN bad_type THEN 'type' WHEN bk.k IS NULL THEN 'null_key'
+                   WHEN bk.k IN (SELECT k FROM bd) THEN 'duplicate_key'
+                   WHEN bk.ref IS NOT NULL AND bk.ref NOT IN (SELECT k FROM good) THEN 'missing_parent' END AS reason FROM bk)
+"""
+
+
+# Reference SQL (DuckDB): every cleaned row the load rejects, and the row counts it stores.
+LOAD_REJECTS_SQL = (
+    "WITH " + _load_checks_sql().strip() + "\n"
+    "SELECT 'patients' AS table_name, record_key, reason FROM pr WHERE reason IS NOT NULL\n"
+    "UNION ALL SELECT 'billing' AS table_name, record_key, reason FROM br WHERE reason IS NOT NULL"
+)
+LOAD_RUN_SQL = (
+    "WITH " + _load_checks_sql().strip() + "\n"
+    "SELECT 'patients' AS table_name, count(*) FILTER (WHERE reason IS NULL) AS row_count FROM pr\n"
+    "UNION ALL SELECT 'billing' AS table_name, count(*) FILTER (WHERE reason IS NULL) AS row_count FROM br"
+)
