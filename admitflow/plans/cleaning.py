@@ -302,3 +302,56 @@ SELECT bill_id, patient_id, {', '.join(_cap_sql(c) for c in amounts)}, payment_s
 # Reference SQL (DuckDB) for the cleaned admissions and the cleaned bills.
 CLEAN_PATIENTS_SQL = _clean_patients_sql()
 CLEAN_BILLING_SQL = _clean_billing_sql()
+
+
+def _cleaning_run_sql() -> str:
+    amounts = ("treatment_cost", "medication_cost", "total_amount")
+    p_text = [c for c, k in _PATIENT_KINDS if k == "text"]
+    b_text = [c for c, k in _BILL_KINDS if k == "text"]
+    medians = ", ".join(f"quantile_cont({c}, 0.5) AS {c}" for c in amounts)
+    quartiles = ", ".join(f"quantile_cont({c}, 0.25) AS {c}_1, quantile_cont({c}, 0.75) AS {c}_3" for c in amounts)
+
+    def counter(ds: str, metric: str, column: str | None, value: str, source: str, only_positive: bool = False) -> str:
+        col = "NULL" if column is None else f"'{column}'"
+        sql = f"SELECT '{ds}' AS dataset, '{metric}' AS metric, CAST({col} AS VARCHAR) AS \"column\", CAST({value} AS BIGINT) AS value FROM {source}"
+        return f"SELECT * FROM ({sql}) WHERE value > 0" if only_positive else sql
+
+    parts = [
+        counter("patients", "original_rows", None, "count(*)", "patients_raw"),
+        counter("patients", "cleaned_rows", None, "count(*)", "cp"),
+        counter("patients", "removed_rows", None, "(SELECT count(*) FROM patients_raw) - count(*)", "cp"),
+        counter("patients", "duplicates_removed", None, "(SELECT count(*) FROM patients_raw) - count(*)", "pd"),
+        counter("patients", "numeric_filled_median", "age", "count(*) FILTER (WHERE age IS NULL)", "pd", True),
+        *[counter("patients", "categorical_filled", c, f"count(*) FILTER (WHERE {c} IS NULL)", "pd", True) for c in p_text],
+        counter("patients", "dates_standardized", "admission_date", "1", "(SELECT 1)"),
+        counter("patients", "dates_standardized", "discharge_date", "1", "(SELECT 1)"),
+        counter("billing", "original_rows", None, "count(*)", "billing_raw"),
+        counter("billing", "cleaned_rows", None, "count(*)", "bd"),
+        counter("billing", "removed_rows", None, "(SELECT count(*) FROM billing_raw) - count(*)", "bd"),
+        counter("billing", "duplicates_removed", None, "(SELECT count(*) FROM billing_raw) - count(*)", "bd"),
+        *[counter("billing", "numeric_filled_median", c, f"count(*) FILTER (WHERE {c} IS NULL)", "bd", True) for c in amounts],
+        *[counter("billing", "categorical_filled", c, f"count(*) FILTER (WHERE {c} IS NULL)", "bd", True) for c in b_text],
+        *[
+            counter("billing", "outliers_capped", c,
+                    f"count(*) FILTER (WHERE {c} < q.{c}_1 - 1.5 * (q.{c}_3 - q.{c}_1) OR {c} > q.{c}_3 + 1.5 * (q.{c}_3 - q.{c}_1))",
+                    "bf, q")
+            for c in amounts
+        ],
+        counter("billing", "total_billing_records", None, "count(*)", "bf"),
+        counter("billing", "records_without_valid_patient", None, "count(*)", "orphans"),
+        counter("billing", "invalid_patient_ids_found", None, "count(DISTINCT patient_id)", "orphans"),
+    ]
+    return f"""
+WITH pd AS (SELECT DISTINCT * FROM ({_normalized_sql('patients_raw', _PATIENT_KINDS)})),
+cp AS ({CLEAN_PATIENTS_SQL}),
+bd AS (SELECT DISTINCT * FROM ({_normalized_sql('billing_raw', _BILL_KINDS)})),
+m AS (SELECT {medians} FROM bd),
+bf AS (SELECT {_filled_sql(_BILL_KINDS, "m")} FROM bd AS d, m),
+q AS (SELECT {quartiles} FROM bf),
+orphans AS (SELECT patient_id FROM bf WHERE patient_id NOT IN (SELECT patient_id FROM cp))
+""" + "\nUNION ALL\n".join(parts)
+
+
+# Reference SQL (DuckDB): the audit counters of the cleaning run, and the bill half of them.
+CLEANING_RUN_SQL = _cleaning_run_sql()
+CLEANING_REPORT_SQL = f"SELECT * FROM ({CLEANING_RUN_SQL}) WHERE dataset = 'billing'"
