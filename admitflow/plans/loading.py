@@ -141,7 +141,8 @@ cb AS ({CLEAN_BILLING_SQL}),
 pk AS (SELECT *, ({p_long}) OR (age IS NOT NULL AND TRY_CAST(round_even(age, 0) AS INTEGER) IS NULL) AS bad_type,
               CASE WHEN length(patient_id) > 50 THEN NULL ELSE patient_id END AS k FROM cp),
 pd AS (SELECT k FROM pk WHERE k IS NOT NULL GROUP BY k HAVING count(*) > 1),
-pr AS (SELECT pk.patient_id AS record_key, pk.k,
+pr AS (SELECT pk.patient_id AS record_key, pk.k, pk.name, TRY_CAST(round_even(pk.age, 0) AS INTEGER) AS age, pk.gender,
+              pk.diagnosis, pk.admission_date, pk.discharge_date, pk.ward,
               CASE WHEN bad_type THEN 'type' WHEN pk.k IS NULL THEN 'null_key'
                    WHEN pk.k IN (SELECT k FROM pd) THEN 'duplicate_key' END AS reason FROM pk),
 good AS (SELECT k FROM pr WHERE reason IS NULL),
@@ -149,7 +150,11 @@ bk AS (SELECT *, ({b_long}) OR {b_overflow} AS bad_type,
               CASE WHEN length(bill_id) > 50 THEN NULL ELSE bill_id END AS k,
               CASE WHEN length(patient_id) > 50 THEN NULL ELSE patient_id END AS ref FROM cb),
 bd AS (SELECT k FROM bk WHERE k IS NOT NULL GROUP BY k HAVING count(*) > 1),
-br AS (SELECT bk.bill_id AS record_key,
+br AS (SELECT bk.bill_id AS record_key, bk.k, bk.ref,
+              TRY_CAST(CAST(bk.treatment_cost AS VARCHAR) AS DECIMAL(10,2)) AS treatment_cost,
+              TRY_CAST(CAST(bk.medication_cost AS VARCHAR) AS DECIMAL(10,2)) AS medication_cost,
+              TRY_CAST(CAST(bk.total_amount AS VARCHAR) AS DECIMAL(10,2)) AS total_amount,
+              bk.payment_status, bk.insurance_provider,
               CASE WHEN bad_type THEN 'type' WHEN bk.k IS NULL THEN 'null_key'
                    WHEN bk.k IN (SELECT k FROM bd) THEN 'duplicate_key'
                    WHEN bk.ref IS NOT NULL AND bk.ref NOT IN (SELECT k FROM good) THEN 'missing_parent' END AS reason FROM bk)
@@ -167,3 +172,65 @@ LOAD_RUN_SQL = (
     "SELECT 'patients' AS table_name, count(*) FILTER (WHERE reason IS NULL) AS row_count FROM pr\n"
     "UNION ALL SELECT 'billing' AS table_name, count(*) FILTER (WHERE reason IS NULL) AS row_count FROM br"
 )
+
+
+def _batch_sql() -> str:
+    """Reference SQL (DuckDB) CTEs: the cleaned, conformed patient batch with its batch-level reason."""
+    from admitflow.plans.cleaning import CLEAN_PATIENTS_SQL
+    from admitflow.schemas import PATIENT_TEXT_LIMITS
+
+    p_long = " OR ".join(f"coalesce(length({c}) > {n}, false)" for c, n in PATIENT_TEXT_LIMITS.items())
+    return f"""
+cp AS ({CLEAN_PATIENTS_SQL}),
+pk AS (SELECT CASE WHEN length(patient_id) > 50 THEN NULL ELSE patient_id END AS patient_id,
+              CASE WHEN length(name) > 255 THEN NULL ELSE name END AS name,
+              TRY_CAST(round_even(age, 0) AS INTEGER) AS age,
+              CASE WHEN length(gender) > 50 THEN NULL ELSE gender END AS gender,
+              CASE WHEN length(diagnosis) > 255 THEN NULL ELSE diagnosis END AS diagnosis,
+              admission_date, discharge_date,
+              CASE WHEN length(ward) > 100 THEN NULL ELSE ward END AS ward,
+              ({p_long}) OR (age IS NOT NULL AND TRY_CAST(round_even(age, 0) AS INTEGER) IS NULL) AS bad_type FROM cp),
+dup AS (SELECT patient_id FROM pk WHERE patient_id IS NOT NULL GROUP BY patient_id HAVING count(*) > 1),
+batch AS (SELECT patient_id, name, age, gender, diagnosis, admission_date, discharge_date, ward FROM pk
+          WHERE NOT bad_type AND patient_id IS NOT NULL AND patient_id NOT IN (SELECT patient_id FROM dup))
+"""
+
+
+# Reference SQL (DuckDB): the stored patients after appending the new keys of the cleaned batch,
+# and after merging the cleaned batch in by key.
+APPEND_LOAD_SQL = (
+    "WITH " + _batch_sql().strip() + "\n"
+    "SELECT * FROM patient_records UNION ALL "
+    "SELECT * FROM batch WHERE patient_id NOT IN (SELECT patient_id FROM patient_records)"
+)
+UPSERT_PATIENT_RECORDS_SQL = (
+    "WITH " + _batch_sql().strip() + "\n"
+    "SELECT * FROM patient_records WHERE patient_id NOT IN (SELECT patient_id FROM batch) UNION ALL SELECT * FROM batch"
+)
+
+
+def _loaded_tables_sql() -> str:
+    """CTEs named like the stored tables, holding what the load run stores."""
+    return (
+        "WITH " + _load_checks_sql().strip() + ",\n"
+        "patient_records AS (SELECT record_key AS patient_id, name, age, gender, diagnosis, admission_date, "
+        "discharge_date, ward FROM pr WHERE reason IS NULL),\n"
+        "bill_records AS (SELECT record_key AS bill_id, ref AS patient_id, treatment_cost, medication_cost, total_amount, "
+        "payment_status, insurance_provider FROM br WHERE reason IS NULL)\n"
+    )
+
+
+def _query_counts_sql(prefix: str) -> str:
+    from admitflow.operators import analytics
+
+    parts = [
+        f"SELECT '{name}' AS query, CAST(count(*) AS BIGINT) AS row_count FROM ({getattr(analytics, name.upper() + '_SQL')})"
+        for name in analytics.FIXED_QUERIES
+    ]
+    return prefix + "\nUNION ALL\n".join(parts)
+
+
+# Reference SQL (DuckDB): rows of each of the eight analyses over the stored tables, and over the
+# tables that the raw extracts become after cleaning and loading.
+RUN_ALL_QUERIES_SQL = _query_counts_sql("")
+END_TO_END_RUN_SQL = _query_counts_sql(_loaded_tables_sql())
