@@ -2,8 +2,9 @@
 
 Every choice comes from a seeded hash of the row key (and column name), never from row order or a
 random generator, so the same seed picks the same rows and cells however the data is split, and a
-retried task repeats exactly what the failed one did. Exact counts ("the n lowest hashes") are found
-by global position, not by sorting the table in one task.
+retried task repeats exactly what the failed one did. Exact counts ("the n lowest hashes") use an
+ordered limit when n is small and global positions over range partitions when n is large, never a
+sort of the whole table in one task.
 """
 
 from __future__ import annotations
@@ -86,32 +87,24 @@ def inject_orphans(
 
 
 def inject_nulls(df: DataFrame, seed: int, n: int, key: str, columns: list[str] | None = None) -> DataFrame:
-    """Blank the cells hit by n seeded draws; each draw picks a row and a non-key column.
+    """Blank n seeded draws of (row, non-key column); the key never changes.
 
-    Rows are numbered by global position in key order (distributed), draws are generated in parallel
-    from their index, and each row collects at most one entry per column. A cell drawn twice changes
-    once, so at most n cells change; the key never changes.
+    The n rows with the lowest seeded hashes of the key are drawn (without replacement), and each
+    drawn row's column comes from a second seeded hash of its key. So exactly n rows are hit, at most
+    n cells change (fewer where a drawn cell was already null), and the choice does not depend on
+    how the data is split.
     """
     targets = [c for c in (columns or df.columns) if c != key]
     if n <= 0 or not targets:
         return df
-    spark = df.sparkSession
-    total = df.count()
-    if total == 0:
-        return df
-    positions = with_running_weight(df.select(key), [key], None, "_pos")
-    draws = spark.range(n).select(
-        (F.pmod(seeded_hash(seed, F.col("id"), F.lit("row")), F.lit(total)) + 1).alias("_pos"),
-        F.pmod(seeded_hash(seed, F.col("id"), F.lit("column")), F.lit(len(targets))).cast("int").alias("_col"),
+    drawn = ranked_lowest(df.select(key), key, seed, n).select(
+        key, seeded_bucket(seed, len(targets), F.col(key), F.lit("column")).alias("_col")
     )
-    hits = draws.groupBy("_pos").agg(F.collect_set("_col").alias("_cols"))
-    per_key = positions.join(hits, "_pos").select(key, "_cols")
-    marked = df.join(per_key, key, "left")
+    marked = df.join(drawn, key, "left")
     out = []
     for c in df.columns:
         if c in targets:
-            idx = targets.index(c)
-            hit = F.coalesce(F.array_contains(F.col("_cols"), F.lit(idx)), F.lit(False))
+            hit = F.coalesce(F.col("_col") == F.lit(targets.index(c)), F.lit(False))
             out.append(F.when(hit, F.lit(None).cast(df.schema[c].dataType)).otherwise(F.col(c)).alias(c))
         else:
             out.append(F.col(c))
