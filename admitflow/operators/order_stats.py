@@ -84,19 +84,10 @@ def _lerp(a: float, b: float, t: float) -> float:
     return b - diff * (1 - t) if t >= 0.5 else a + diff * t
 
 
-# Up to this many distinct values per column, a column's histogram is ordered by one window task
-# (so that task holds at most this many rows); larger columns take the range-partitioned path.
-SINGLE_TASK_DISTINCT_LIMIT = 1_000_000
-
-
-def distinct_estimates(df: DataFrame, columns: list[str]) -> dict[str, int]:
-    """Approximate distinct non-missing values per column, from fixed-size HyperLogLog sketches."""
-    if not columns:
-        return {}
-    row = df.agg(
-        *[F.approx_count_distinct(F.when(~F.isnan(F.col(c).cast("double")), F.col(c)), 0.05).alias(c) for c in columns]
-    ).first()
-    return {c: int(row[c]) for c in columns}
+# Accuracy of the sketch that brackets each wanted position, and the most values a bracket may hold
+# before a column takes the range-partitioned path instead.
+BRACKET_ACCURACY = 10_000
+BRACKET_VALUE_LIMIT = 1_000_000
 
 
 def value_histogram(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -149,22 +140,9 @@ def _interpolate(hits, columns: list[str], probabilities: list[float]) -> dict[s
     return result
 
 
-def _small_histogram_hits(hist: DataFrame, probabilities: list[float]):
-    """Rows holding wanted positions, ordering each column's histogram in one window task."""
-    by_column = Window.partitionBy("column_name")
-    running = by_column.orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    located = hist.select(
-        "column_name",
-        "value",
-        F.sum("weight").over(by_column).alias("n"),
-        (F.sum("weight").over(running) - F.col("weight")).alias("first_pos"),
-        F.sum("weight").over(running).alias("end_pos"),
-    )
-    return located.where(_rank_filter(probabilities)).collect()
-
-
-def _large_histogram_hits(hist: DataFrame, probabilities: list[float]):
-    """Rows holding wanted positions, found by global position over range partitions."""
+def _distributed_quantiles(df: DataFrame, columns: list[str], probabilities: list[float]) -> dict[str, list[float | None]]:
+    """Exact quantiles with every task bounded: histogram, range partitions, global positions."""
+    hist = value_histogram(df, columns)
     ranked = with_running_weight(hist, ["column_name", "value"], "weight", "cum_end")
     col_totals = hist.groupBy("column_name").agg(F.sum("weight").alias("n"))
     col_starts = col_totals.select(
@@ -181,49 +159,84 @@ def _large_histogram_hits(hist: DataFrame, probabilities: list[float]):
         (F.col("cum_end") - F.col("col_start") - F.col("weight")).alias("first_pos"),
         (F.col("cum_end") - F.col("col_start")).alias("end_pos"),
     )
-    return located.where(_rank_filter(probabilities)).collect()
+    return _interpolate(located.where(_rank_filter(probabilities)).collect(), columns, probabilities)
 
 
-def quantiles_from_histogram(
-    hist: DataFrame,
-    columns: list[str],
-    probabilities: list[float],
-    distinct_counts: dict[str, int],
-    single_task_limit: int = SINGLE_TASK_DISTINCT_LIMIT,
-) -> dict[str, list[float | None]]:
-    """Exact quantiles at sorted position p * (n - 1), linearly interpolated, from a value histogram.
-
-    Columns with at most ``single_task_limit`` distinct values are ordered by one window task each;
-    larger ones by range partitions. Only the few histogram rows that hold a wanted position reach
-    the driver.
-    """
-    small = [c for c in columns if distinct_counts.get(c, single_task_limit + 1) * 1.2 <= single_task_limit]
-    large = [c for c in columns if c not in small]
-    hits = []
-    if small:
-        hits += _small_histogram_hits(hist.where(F.col("column_name").isin(small)), probabilities)
-    if large:
-        hits += _large_histogram_hits(hist.where(F.col("column_name").isin(large)), probabilities)
-    return _interpolate(hits, columns, probabilities)
+def _bracketed_quantiles(
+    df: DataFrame, columns: list[str], probabilities: list[float], counts: dict[str, int], sketch: dict[str, list]
+) -> dict[str, list[float | None]] | None:
+    """Resolve each wanted position exactly inside its sketch bracket; None if a bracket missed it."""
+    brackets = {c: [(sketch[c][2 * j], sketch[c][2 * j + 1]) for j in range(len(probabilities))] for c in columns}
+    long = _long_values(df, columns)
+    below_aggs, inside = [], F.lit(False)
+    for c in columns:
+        for j, (lo, hi) in enumerate(brackets[c]):
+            mine = F.col("column_name") == F.lit(c)
+            below_aggs.append(F.count_if(mine & (F.col("value") < F.lit(lo))).alias(f"b_{c}_{j}"))
+            inside = inside | (mine & (F.col("value") >= F.lit(lo)) & (F.col("value") <= F.lit(hi)))
+    below = long.agg(*below_aggs).first()
+    in_bracket: dict[str, list] = {c: [] for c in columns}
+    for row in long.where(inside).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("w")).collect():
+        in_bracket[row["column_name"]].append((row["value"], row["w"]))
+    result = {}
+    for c in columns:
+        values_sorted = sorted(in_bracket[c])
+        out = []
+        for j, p in enumerate(probabilities):
+            lo_v, hi_v = brackets[c][j]
+            start = below[f"b_{c}_{j}"]
+            inside_values = [(v, w) for v, w in values_sorted if lo_v <= v <= hi_v]
+            r_lo, r_hi, frac = _wanted_ranks(p, counts[c])
+            if not (start <= r_lo and r_hi < start + sum(w for _, w in inside_values)):
+                return None
+            found, pos = {}, start
+            for v, w in inside_values:
+                for r in (r_lo, r_hi):
+                    if pos <= r < pos + w:
+                        found[r] = v
+                pos += w
+            out.append(_lerp(found[r_lo], found[r_hi], frac))
+        result[c] = out
+    return result
 
 
 def exact_quantiles(
     df: DataFrame,
     columns: list[str],
     probabilities: list[float],
-    distinct_counts: dict[str, int] | None = None,
-    single_task_limit: int = SINGLE_TASK_DISTINCT_LIMIT,
+    accuracy: int = BRACKET_ACCURACY,
+    bracket_limit: int = BRACKET_VALUE_LIMIT,
 ) -> dict[str, list[float | None]]:
     """Exact, linearly interpolated quantiles of each column at sorted position p * (n - 1).
 
-    Null and NaN are left out; a column without values gives None. The distinct counts (estimated
-    when not given) decide, per column, between one window task over its histogram and the
-    range-partitioned path, so no task ever holds more than ``single_task_limit`` values.
+    Null and NaN are left out; a column without values gives None. One pass computes each column's
+    value count and, from Spark's quantile sketch, a bracket around every wanted position (the sketch
+    misplaces a rank by at most n / ``accuracy``). Two more passes count the values below each bracket
+    and collect the distinct values inside it, which are at most about 6n / ``accuracy``; the exact
+    values are then read off and checked. Columns whose brackets could exceed ``bracket_limit`` values
+    (very large n), or whose check fails, take the range-partitioned path, so no task or driver ever
+    holds an unbounded set of values.
     """
     if not columns:
         return {}
-    counts = distinct_counts if distinct_counts is not None else distinct_estimates(df, columns)
-    return quantiles_from_histogram(value_histogram(df, columns), columns, probabilities, counts, single_task_limit)
+    eps = 2.0 / accuracy
+    probes = [q for p in probabilities for q in (max(0.0, p - eps), min(1.0, p + eps))]
+    aggs = []
+    for c in columns:
+        value = F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double"))
+        aggs += [F.count(value).alias(f"n_{c}"), F.percentile_approx(value, probes, accuracy).alias(f"s_{c}")]
+    row = df.agg(*aggs).first()
+    counts = {c: int(row[f"n_{c}"]) for c in columns}
+    result = {c: [None] * len(probabilities) for c in columns if counts[c] == 0}
+    bracketable = [c for c in columns if counts[c] > 0 and 6.0 * counts[c] / accuracy + 1 <= bracket_limit]
+    if bracketable:
+        found = _bracketed_quantiles(df, bracketable, probabilities, counts, {c: list(row[f"s_{c}"]) for c in bracketable})
+        if found is not None:
+            result.update(found)
+    rest = [c for c in columns if c not in result]
+    if rest:
+        result.update(_distributed_quantiles(df, rest, probabilities))
+    return {c: result[c] for c in columns}
 
 
 def approx_quantiles(

@@ -19,8 +19,8 @@ from pyspark.sql import types as T
 from admitflow.functions.dates import DEFAULT_CENTURY_PIVOT
 from admitflow.functions.missing import UNKNOWN, is_missing, normalize_missing
 from admitflow.operators.cleaning import dedup_exact, drop_dateless_rows, fill_values, standardize_dates
-from admitflow.operators.order_stats import quantiles_from_histogram, value_histogram
-from admitflow.operators.outliers import cap_to_fences, fences_from_quartiles
+from admitflow.operators.order_stats import exact_quantiles
+from admitflow.operators.outliers import cap_to_fences, fences_from_quartiles, outlier_counts
 from admitflow.operators.quality import integrity_report, orphan_rows
 from admitflow.schemas import AMOUNT_COLUMNS, BILLING_RAW, DATE_COLUMNS, PATIENTS_RAW
 from admitflow.sources.csv import csv_scan
@@ -51,23 +51,20 @@ class Cleaned:
             df.unpersist()
 
 
-def _dedup_and_profile(raw: DataFrame) -> tuple[DataFrame, int, int, dict[str, int], dict[str, int]]:
+def _dedup_and_profile(raw: DataFrame) -> tuple[DataFrame, int, int, dict[str, int], list[str]]:
     """Normalise missing cells, drop exact copies, and profile the result in one aggregate.
 
-    Returns the persisted deduplicated table, rows before and after, missing cells per column and an
-    estimate of distinct values per numeric column (which decides how quantiles are computed).
+    Returns the persisted deduplicated table, rows before and after, missing cells per column and the
+    numeric columns.
     """
     original = raw.count()
     deduped = dedup_exact(normalize_missing(raw)).persist(StorageLevel.MEMORY_AND_DISK)
     numeric = [f.name for f in deduped.schema.fields if isinstance(f.dataType, T.NumericType)]
     row = deduped.agg(
-        F.count(F.lit(1)).alias("_rows"),
-        *[F.count_if(is_missing(deduped, c)).alias(c) for c in deduped.columns],
-        *[F.approx_count_distinct(c, 0.05).alias(f"_d_{c}") for c in numeric],
+        F.count(F.lit(1)).alias("_rows"), *[F.count_if(is_missing(deduped, c)).alias(c) for c in deduped.columns]
     ).first()
     missing = {c: int(row[c]) for c in deduped.columns}
-    distinct = {c: int(row[f"_d_{c}"]) for c in numeric}
-    return deduped, original, int(row["_rows"]), missing, distinct
+    return deduped, original, int(row["_rows"]), missing, numeric
 
 
 def _fill(
@@ -82,18 +79,17 @@ def _fill(
     return filled, counters
 
 
-def _medians(hist: DataFrame, columns: list[str], distinct: dict[str, int]) -> dict[str, float | None]:
+def _medians(df: DataFrame, columns: list[str]) -> dict[str, float | None]:
     if not columns:
         return {}
-    return {c: v[0] for c, v in quantiles_from_histogram(hist, columns, [0.5], distinct).items()}
+    return {c: v[0] for c, v in exact_quantiles(df, columns, [0.5]).items()}
 
 
 def clean_patients(raw: DataFrame, date_columns=DATE_COLUMNS, pivot: int = DEFAULT_CENTURY_PIVOT) -> Cleaned:
     """Drop copies, fill gaps (median age, 'Unknown' text), parse mixed dates, drop rows with no date."""
-    deduped, original, kept, missing, distinct = _dedup_and_profile(raw)
-    gaps = [c for c in distinct if missing[c] > 0]
-    medians = _medians(value_histogram(deduped, gaps), gaps, distinct)
-    filled, fill_counters = _fill(deduped, missing, medians)
+    deduped, original, kept, missing, numeric = _dedup_and_profile(raw)
+    gaps = [c for c in numeric if missing[c] > 0]
+    filled, fill_counters = _fill(deduped, missing, _medians(deduped, gaps))
     present = [c for c in date_columns if c in filled.columns]
     cleaned = drop_dateless_rows(standardize_dates(filled, present, pivot), present)
     counters = [("original_rows", None, original), ("duplicates_removed", None, original - kept)]
@@ -102,45 +98,20 @@ def clean_patients(raw: DataFrame, date_columns=DATE_COLUMNS, pivot: int = DEFAU
 
 
 def clean_billing(raw: DataFrame, amount_columns=AMOUNT_COLUMNS) -> Cleaned:
-    """Drop copies, fill gaps (median amounts, 'Unknown' text), clamp each amount to its IQR fences.
-
-    One histogram of the amounts (one row per distinct value, persisted) serves the medians, the
-    quartiles after filling (the histogram plus each column's filled cells at its median) and the
-    count of values outside the fences, so the rows themselves are read only to build it and to write.
-    """
-    deduped, original, kept, missing, distinct = _dedup_and_profile(raw)
+    """Drop copies, fill gaps (median amounts, 'Unknown' text), clamp each amount to its IQR fences."""
+    deduped, original, kept, missing, numeric = _dedup_and_profile(raw)
     amounts = [c for c in amount_columns if c in deduped.columns]
-    hist = value_histogram(deduped, amounts).persist(StorageLevel.MEMORY_AND_DISK)
-    gaps = [c for c in distinct if missing[c] > 0]
-    medians = _medians(hist.where(F.col("column_name").isin(gaps)), gaps, distinct)
-    filled, fill_counters = _fill(deduped, missing, medians)
-    fill_mass = [(c, float(medians[c]), missing[c]) for c in amounts if missing[c] > 0 and medians.get(c) is not None]
-    filled_hist = hist
-    if fill_mass:
-        filled_hist = hist.unionByName(deduped.sparkSession.createDataFrame(fill_mass, hist.schema))
-    quartiles = quantiles_from_histogram(filled_hist, amounts, [0.25, 0.75], distinct)
+    gaps = [c for c in numeric if missing[c] > 0]
+    filled, fill_counters = _fill(deduped, missing, _medians(deduped, gaps))
+    quartiles = exact_quantiles(filled, amounts, [0.25, 0.75])
     fences = {c: fences_from_quartiles(*quartiles[c]) for c in amounts}
-    capped_counts = _outside_counts(filled_hist, fences)
-    hist.unpersist()
+    capped_counts = outlier_counts(filled, fences)
     cleaned = cap_to_fences(filled, fences)
     counters = [("original_rows", None, original), ("duplicates_removed", None, original - kept)]
     counters += fill_counters + [("outliers_capped", c, capped_counts.get(c, 0)) for c in amount_columns]
     return Cleaned(cleaned, counters, [deduped])
 
 
-def _outside_counts(hist: DataFrame, fences: dict[str, tuple]) -> dict[str, int]:
-    """Values strictly outside their fences, per column, summed from a value histogram."""
-    counts = {c: 0 for c in fences}
-    usable = {c: f for c, f in fences.items() if f[2] is not None}
-    if usable:
-        outside = F.lit(False)
-        for c, f in usable.items():
-            outside = outside | ((F.col("column_name") == c) & ((F.col("value") < f[2]) | (F.col("value") > f[3])))
-        for row in hist.where(outside).groupBy("column_name").agg(F.sum("weight").alias("n")).collect():
-            counts[row["column_name"]] = int(row["n"])
-    return counts
-
-
 def billing_integrity(cleaned_bills: DataFrame, cleaned_patients: DataFrame) -> list[tuple[str, str | None, int]]:
     """Referential-integrity counters of cleaned bills against cleaned patients; nothing is removed."""
     row = integrity_report(cleaned_bills, cleaned_patients).first()

@@ -24,23 +24,33 @@ def test_running_weight_gives_every_position_once(spark):
     assert [r["cum_weight"] for r in by_value] == list(range(1, 5001))
 
 
-@pytest.mark.parametrize("single_task_limit", [0, 10**9])
-def test_exact_quantiles_match_numpy(spark, single_task_limit):
+@pytest.mark.parametrize("bracket_limit,accuracy", [(0, 10000), (10**9, 10000), (10**9, 50)])
+def test_exact_quantiles_match_numpy(spark, bracket_limit, accuracy):
     rng = np.random.default_rng(7)
     values = np.concatenate([rng.integers(0, 50, 400).astype(float), [np.nan] * 5, [1000.0] * 3])
     rows = [(float(v) if not np.isnan(v) else float("nan"), None if i % 17 == 0 else float(v) * 2) for i, v in enumerate(values)]
     df = spark.createDataFrame(rows, "a double, b double")
     probs = [0.0, 0.25, 0.5, 0.75, 1.0]
-    got = exact_quantiles(df, ["a", "b"], probs, single_task_limit=single_task_limit)
+    got = exact_quantiles(df, ["a", "b"], probs, accuracy=accuracy, bracket_limit=bracket_limit)
     a = np.array([r[0] for r in rows if not np.isnan(r[0])])
     b = np.array([r[1] for r in rows if r[1] is not None and not np.isnan(r[1])])
     assert got["a"] == pytest.approx(list(np.quantile(a, probs)))
     assert got["b"] == pytest.approx(list(np.quantile(b, probs)))
 
 
+def test_exact_quantiles_heavy_value(spark):
+    # One value carries most rows, so brackets hold few distinct values but huge counts.
+    rows = [(7.0,)] * 3000 + [(float(i),) for i in range(200)]
+    df = spark.createDataFrame(rows, "a double")
+    values = np.array([r[0] for r in rows])
+    for limit in (0, 10**9):
+        got = exact_quantiles(df, ["a"], [0.1, 0.5, 0.99], accuracy=100, bracket_limit=limit)
+        assert got["a"] == pytest.approx(list(np.quantile(values, [0.1, 0.5, 0.99])))
+
+
 def test_exact_quantiles_empty_column(spark):
     df = spark.createDataFrame([(None,), (float("nan"),)], "a double")
-    assert exact_quantiles(df, ["a"], [0.5], single_task_limit=0) == {"a": [None]}
+    assert exact_quantiles(df, ["a"], [0.5], bracket_limit=0) == {"a": [None]}
     assert exact_quantiles(df, ["a"], [0.5]) == {"a": [None]}
 
 
