@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from admitflow.functions import sql_text as _q
 from admitflow.functions.dates import DEFAULT_CENTURY_PIVOT, parse_mixed_date
 from admitflow.functions.missing import UNKNOWN, is_missing, is_numeric, normalize_missing
 from admitflow.operators.order_stats import approx_quantiles, exact_quantiles
@@ -132,7 +133,6 @@ def is_numeric_column(df: DataFrame, name: str) -> bool:
 
 
 # Reference SQL (DuckDB) for the cleaning operators over the raw extracts.
-from admitflow.functions import sql_text as _q  # noqa: E402
 
 _PATIENTS_NORMALIZED = (
     f"SELECT {_q.text_or_null('patient_id')} AS patient_id, {_q.text_or_null('name')} AS name, "

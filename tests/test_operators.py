@@ -108,7 +108,10 @@ def test_defect_laws(spark, small):
     changed = out.join(bills.select("bill_id", F.col("total_amount").alias("orig")), "bill_id").where(F.col("total_amount") != F.col("orig"))
     assert changed.count() == n
     blanks = defects.inject_nulls(patients, 5, n, "patient_id")
-    null_cells = lambda df: sum(df.agg(*[F.count_if(F.col(c).isNull()) for c in df.columns]).first())
+
+    def null_cells(df):
+        return sum(df.agg(*[F.count_if(F.col(c).isNull()) for c in df.columns]).first())
+
     assert 0 < null_cells(blanks) - null_cells(patients) <= n
     assert _rows(defects.inject_nulls(patients.repartition(5), 5, n, "patient_id")) == _rows(blanks)
     mixed = defects.inject_mixed_dates(patients, 5)
