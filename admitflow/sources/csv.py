@@ -25,11 +25,11 @@ CSV_OPTIONS = {
 }
 
 
-def csv_scan(spark: SparkSession, path: str, schema: T.StructType, multiline: bool = True) -> DataFrame:
+def csv_scan(spark: SparkSession, path: str, schema: T.StructType, multiline: bool = False) -> DataFrame:
     """Read header CSV files with ``schema``: placeholder texts become null, the rest keeps its text.
 
-    ``multiline`` allows quoted fields with line breaks; turn it off for very large single files so
-    Spark can split them.
+    Extracts hold one line per row, so files are read line by line and Spark splits large files over
+    many tasks. ``multiline`` allows quoted fields with line breaks, at the price of one task per file.
     """
     as_text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
     raw = spark.read.options(**CSV_OPTIONS).option("multiLine", str(multiline).lower()).schema(as_text).csv(path)

@@ -28,7 +28,7 @@ def accept_bills_stream(
     max_files_per_trigger: int | None = None,
 ) -> None:
     """Run the ingest over everything available in ``bills_path`` and stop; safe to call again."""
-    stream = normalize_missing(read_stream(spark, bills_path, max_files_per_trigger).select(BILLING_RAW.fieldNames()))
+    stream = normalize_missing(read_stream(spark, bills_path, max_files_per_trigger, BILLING_RAW).select(BILLING_RAW.fieldNames()))
     distinct_rows = stream.dropDuplicates()
     known = parents.where(F.col("patient_id").isNotNull()).select(F.col("patient_id").alias("_parent")).distinct()
     # The parent set grows with the data, so no broadcast is forced; each micro-batch's join is planned

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from admitflow.sources.files import path_exists
@@ -12,16 +13,19 @@ from admitflow.sources.files import path_exists
 BATCH_COLUMN = "_batch"
 
 
-def read_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_stream(
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, schema: T.StructType | None = None
+) -> DataFrame:
     """Stream the Parquet files arriving in folder ``path``.
 
     A path naming one Parquet file streams that file from its folder (as the only file matching its
-    name), so a single table file can be replayed as a stream. The schema is taken from the data once.
+    name), so a single table file can be replayed as a stream. Without a declared ``schema`` it is
+    read once from the files already there.
     """
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    schema = spark.read.parquet(path).schema
+    schema = schema or spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -32,7 +32,7 @@ def clean_patients_batch(batch: DataFrame) -> DataFrame:
 def clean_patients_stream(
     spark: SparkSession, patients_path: str, run: StreamRun, max_files_per_trigger: int | None = None
 ) -> None:
-    stream = normalize_missing(read_stream(spark, patients_path, max_files_per_trigger).select(PATIENTS_RAW.fieldNames()))
+    stream = normalize_missing(read_stream(spark, patients_path, max_files_per_trigger, PATIENTS_RAW).select(PATIENTS_RAW.fieldNames()))
     distinct_rows = stream.dropDuplicates()
 
     def handle(batch: DataFrame, batch_id: int) -> None:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from admitflow.functions.rounding import round_ratio
+from admitflow.schemas import BILLING_STORED, PATIENTS_STORED
 from admitflow.streaming.common import StreamRun, read_stream, run_to_end
 
 
@@ -27,7 +28,7 @@ def monthly_admissions_stream(
     spark: SparkSession, patients_path: str, run: StreamRun, max_files_per_trigger: int | None = None
 ) -> None:
     """Admissions per calendar month (null month for undated ones), kept current as records arrive."""
-    stream = read_stream(spark, patients_path, max_files_per_trigger)
+    stream = read_stream(spark, patients_path, max_files_per_trigger, PATIENTS_STORED)
     counts = stream.groupBy(F.trunc("admission_date", "month").alias("admission_month")).agg(
         F.count(F.lit(1)).alias("admissions_count")
     )
@@ -58,7 +59,7 @@ def payment_status_stream(
     spark: SparkSession, bills_path: str, run: StreamRun, max_files_per_trigger: int | None = None
 ) -> None:
     """Bills and share per payment status, kept current as bills arrive."""
-    stream = read_stream(spark, bills_path, max_files_per_trigger)
+    stream = read_stream(spark, bills_path, max_files_per_trigger, BILLING_STORED)
     counts = stream.groupBy("payment_status").agg(F.count(F.lit(1)).alias("status_count"))
     query = (
         counts.writeStream.outputMode("complete")
