@@ -15,7 +15,9 @@ from pyspark.sql import types as T
 
 from admitflow.functions.missing import normalize_missing
 from admitflow.schemas import BILLING_RAW
-from admitflow.streaming.common import StreamRun, read_batches, read_stream, run_to_end, write_batch
+from pyspark.sql.streaming import StreamingQuery
+
+from admitflow.streaming.common import StreamRun, read_batches, read_stream, start, write_batch
 
 QUARANTINE_SCHEMA = T.StructType(list(BILLING_RAW.fields) + [T.StructField("reason", T.StringType())])
 
@@ -26,8 +28,10 @@ def accept_bills_stream(
     parents: DataFrame,
     run: StreamRun,
     max_files_per_trigger: int | None = None,
-) -> None:
-    """Run the ingest over everything available in ``bills_path`` and stop; safe to call again."""
+    every: str | None = None,
+) -> StreamingQuery:
+    """Ingest the bills arriving in ``bills_path``: everything available, then stop (the default), or
+    continuously with trigger interval ``every``. Safe to call again with the same run paths."""
     stream = normalize_missing(read_stream(spark, bills_path, max_files_per_trigger, BILLING_RAW).select(BILLING_RAW.fieldNames()))
     distinct_rows = stream.dropDuplicates()
     known = parents.where(F.col("patient_id").isNotNull()).select(F.col("patient_id").alias("_parent")).distinct()
@@ -45,13 +49,11 @@ def accept_bills_stream(
         write_batch(batch.where(F.col("reason").isNotNull()), run.path("quarantine"), batch_id)
         batch.unpersist()
 
-    query = (
+    writer = (
         labelled.writeStream.foreachBatch(handle)
         .option("checkpointLocation", run.checkpoint)
-        .trigger(availableNow=True)
-        .start()
     )
-    run_to_end(query)
+    return start(writer, every)
 
 
 def accepted_bills(spark: SparkSession, run: StreamRun) -> DataFrame:

@@ -57,8 +57,17 @@ class StreamRun:
         return f"{self.out_dir.rstrip('/')}/{name}"
 
 
-def run_to_end(query: StreamingQuery) -> None:
-    """Wait for an available-now query to process everything there is, raising its error if any."""
+def start(writer, every: str | None = None) -> StreamingQuery:
+    """Start a configured stream writer.
+
+    With ``every`` unset the query processes everything available and stops (the call waits, and
+    raises the query's error if any). With ``every`` (for example "1 minute") it keeps running with
+    that trigger interval and the running query is returned.
+    """
+    if every:
+        return writer.trigger(processingTime=every).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    return query

@@ -14,7 +14,9 @@ from admitflow.functions.missing import UNKNOWN, normalize_missing
 from admitflow.operators.cleaning import drop_dateless_rows, fill_values, standardize_dates
 from admitflow.operators.order_stats import exact_quantiles
 from admitflow.schemas import DATE_COLUMNS, PATIENT_TEXT_COLUMNS, PATIENTS_RAW
-from admitflow.streaming.common import StreamRun, read_batches, read_stream, run_to_end, write_batch
+from pyspark.sql.streaming import StreamingQuery
+
+from admitflow.streaming.common import StreamRun, read_batches, read_stream, start, write_batch
 
 CLEAN_SCHEMA = "patient_id string, name string, age double, gender string, diagnosis string, admission_date date, discharge_date date, ward string"
 
@@ -30,21 +32,20 @@ def clean_patients_batch(batch: DataFrame) -> DataFrame:
 
 
 def clean_patients_stream(
-    spark: SparkSession, patients_path: str, run: StreamRun, max_files_per_trigger: int | None = None
-) -> None:
+    spark: SparkSession, patients_path: str, run: StreamRun,
+    max_files_per_trigger: int | None = None, every: str | None = None,
+) -> StreamingQuery:
     stream = normalize_missing(read_stream(spark, patients_path, max_files_per_trigger, PATIENTS_RAW).select(PATIENTS_RAW.fieldNames()))
     distinct_rows = stream.dropDuplicates()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(clean_patients_batch(batch), run.path("cleaned"), batch_id)
 
-    query = (
+    writer = (
         distinct_rows.writeStream.foreachBatch(handle)
         .option("checkpointLocation", run.checkpoint)
-        .trigger(availableNow=True)
-        .start()
     )
-    run_to_end(query)
+    return start(writer, every)
 
 
 def cleaned_patients(spark: SparkSession, run: StreamRun) -> DataFrame:

@@ -14,7 +14,9 @@ from pyspark.sql import types as T
 
 from admitflow.functions.rounding import round_ratio
 from admitflow.schemas import BILLING_STORED, PATIENTS_STORED
-from admitflow.streaming.common import StreamRun, read_stream, run_to_end
+from pyspark.sql.streaming import StreamingQuery
+
+from admitflow.streaming.common import StreamRun, read_stream, start
 
 
 def _snapshot_writer(folder: str, finish):
@@ -25,21 +27,20 @@ def _snapshot_writer(folder: str, finish):
 
 
 def monthly_admissions_stream(
-    spark: SparkSession, patients_path: str, run: StreamRun, max_files_per_trigger: int | None = None
-) -> None:
+    spark: SparkSession, patients_path: str, run: StreamRun,
+    max_files_per_trigger: int | None = None, every: str | None = None,
+) -> StreamingQuery:
     """Admissions per calendar month (null month for undated ones), kept current as records arrive."""
     stream = read_stream(spark, patients_path, max_files_per_trigger, PATIENTS_STORED)
     counts = stream.groupBy(F.trunc("admission_date", "month").alias("admission_month")).agg(
         F.count(F.lit(1)).alias("admissions_count")
     )
-    query = (
+    writer = (
         counts.writeStream.outputMode("complete")
         .foreachBatch(_snapshot_writer(run.path("monthly"), lambda b: b))
         .option("checkpointLocation", run.checkpoint)
-        .trigger(availableNow=True)
-        .start()
     )
-    run_to_end(query)
+    return start(writer, every)
 
 
 def monthly_admissions(spark: SparkSession, run: StreamRun) -> DataFrame:
@@ -56,19 +57,18 @@ def _with_percentage(batch: DataFrame) -> DataFrame:
 
 
 def payment_status_stream(
-    spark: SparkSession, bills_path: str, run: StreamRun, max_files_per_trigger: int | None = None
-) -> None:
+    spark: SparkSession, bills_path: str, run: StreamRun,
+    max_files_per_trigger: int | None = None, every: str | None = None,
+) -> StreamingQuery:
     """Bills and share per payment status, kept current as bills arrive."""
     stream = read_stream(spark, bills_path, max_files_per_trigger, BILLING_STORED)
     counts = stream.groupBy("payment_status").agg(F.count(F.lit(1)).alias("status_count"))
-    query = (
+    writer = (
         counts.writeStream.outputMode("complete")
         .foreachBatch(_snapshot_writer(run.path("status_counts"), _with_percentage))
         .option("checkpointLocation", run.checkpoint)
-        .trigger(availableNow=True)
-        .start()
     )
-    run_to_end(query)
+    return start(writer, every)
 
 
 def payment_status_counts(spark: SparkSession, run: StreamRun) -> DataFrame:

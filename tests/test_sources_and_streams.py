@@ -182,3 +182,17 @@ def test_store_append_upsert_and_cascade(spark, small, workdir):
     gone = removed.where(F.col("table_name") == "patients").select(F.col("record_key").alias("patient_id"))
     assert store.read("billing").join(gone, "patient_id", "left_semi").count() == 0
     assert store.read("patients").join(gone, "patient_id", "left_semi").count() == 0
+
+
+def test_payment_status_stream_runs_continuously(spark, small, workdir):
+    from admitflow.operators.analytics import payment_status_breakdown
+
+    bills = bill_records(spark, small)
+    inbox, run = f"{workdir}/inbox", StreamRun(f"{workdir}/out", f"{workdir}/ck")
+    _arrive(_split_into_files(bills, f"{workdir}/pieces", 2), inbox, 2)
+    query = running_counts.payment_status_stream(spark, inbox, run, every="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert _rows(running_counts.payment_status_counts(spark, run)) == _rows(payment_status_breakdown(bills))
