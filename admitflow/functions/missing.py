@@ -65,7 +65,3 @@ def normalize_missing(df: DataFrame, columns: list[str] | None = None) -> DataFr
     """Turn NaN and placeholder texts into null in the given (default: all) columns, one projection."""
     targets = set(columns if columns is not None else df.columns)
     return df.select([nullify(df, c) if c in targets else F.col(c) for c in df.columns])
-
-
-def is_numeric(df: DataFrame, name: str) -> bool:
-    return isinstance(df.schema[name].dataType, T.NumericType)

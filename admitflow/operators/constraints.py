@@ -9,8 +9,6 @@ and references are checked with salted joins.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -219,10 +217,6 @@ def upsert_batch(stored: DataFrame, batch_conformed: DataFrame, key: str = "pati
     return kept.unionByName(accepted), rejected
 
 
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)
-
-
 def _conform_sql(table: str, columns: list[tuple[str, str]], limits: dict[str, int]) -> str:
     """Reference SQL (DuckDB) for conforming a raw table: kinds are text, money, age or date."""
     from admitflow.functions import sql_text as q

@@ -7,7 +7,6 @@ checkpoint root.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from admitflow.operators import constraints
 from admitflow.plans.cleaning import clean_billing, clean_patients
@@ -93,7 +92,3 @@ def cascade_delete_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     kept_patients.write.mode("overwrite").parquet(f"{run_dir}/patients")
     kept_bills.write.mode("overwrite").parquet(f"{run_dir}/billing")
     return spark.read.parquet(f"{run_dir}/removed")
-
-
-def verify_stored(spark: SparkSession, store: TableStore) -> DataFrame:
-    return store.row_counts().orderBy(F.col("table_name").desc())
