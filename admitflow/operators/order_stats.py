@@ -162,40 +162,70 @@ def _distributed_quantiles(df: DataFrame, columns: list[str], probabilities: lis
     return _interpolate(located.where(_rank_filter(probabilities)).collect(), columns, probabilities)
 
 
+def _merged_intervals(brackets: list[tuple[float, float]]) -> list[tuple[float, float]]:
+    merged: list[list[float]] = []
+    for lo, hi in sorted(brackets):
+        if merged and lo <= merged[-1][1]:
+            merged[-1][1] = max(merged[-1][1], hi)
+        else:
+            merged.append([lo, hi])
+    return [(a, b) for a, b in merged]
+
+
+def _segment(value, intervals: list[tuple[float, float]]):
+    """Segment of a value: 2k for the gap below interval k (2m above all), 2k+1 inside interval k."""
+    expr = F.lit(2 * len(intervals))
+    for k in range(len(intervals) - 1, -1, -1):
+        a, b = intervals[k]
+        expr = F.when(value < F.lit(a), F.lit(2 * k)).when(value <= F.lit(b), F.lit(2 * k + 1)).otherwise(expr)
+    return expr
+
+
 def _bracketed_quantiles(
     df: DataFrame, columns: list[str], probabilities: list[float], counts: dict[str, int], sketch: dict[str, list]
 ) -> dict[str, list[float | None]] | None:
-    """Resolve each wanted position exactly inside its sketch bracket; None if a bracket missed it."""
-    brackets = {c: [(sketch[c][2 * j], sketch[c][2 * j + 1]) for j in range(len(probabilities))] for c in columns}
+    """Resolve each wanted position exactly inside its sketch bracket; None if a bracket missed it.
+
+    One pass labels every value with its segment (a gap between brackets, or inside one) and counts
+    per (column, segment, value-if-inside): gaps collapse to one row each, and only the distinct values
+    inside brackets are kept, so the collected result is bounded by the bracket sizes.
+    """
+    intervals = {
+        c: _merged_intervals([(sketch[c][2 * j], sketch[c][2 * j + 1]) for j in range(len(probabilities))])
+        for c in columns
+    }
     long = _long_values(df, columns)
-    below_aggs, inside = [], F.lit(False)
+    segment = F.lit(None).cast("int")
     for c in columns:
-        for j, (lo, hi) in enumerate(brackets[c]):
-            mine = F.col("column_name") == F.lit(c)
-            below_aggs.append(F.count_if(mine & (F.col("value") < F.lit(lo))).alias(f"b_{c}_{j}"))
-            inside = inside | (mine & (F.col("value") >= F.lit(lo)) & (F.col("value") <= F.lit(hi)))
-    below = long.agg(*below_aggs).first()
-    in_bracket: dict[str, list] = {c: [] for c in columns}
-    for row in long.where(inside).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("w")).collect():
-        in_bracket[row["column_name"]].append((row["value"], row["w"]))
+        segment = F.when(F.col("column_name") == F.lit(c), _segment(F.col("value"), intervals[c])).otherwise(segment)
+    labelled = long.select("column_name", segment.alias("seg"), "value").select(
+        "column_name", "seg", F.when(F.col("seg") % 2 == 1, F.col("value")).alias("value")
+    )
+    rows = labelled.groupBy("column_name", "seg", "value").agg(F.count(F.lit(1)).alias("w")).collect()
+    by_column: dict[str, list] = {c: [] for c in columns}
+    for row in rows:
+        by_column[row["column_name"]].append((row["seg"], row["value"], row["w"]))
     result = {}
     for c in columns:
-        values_sorted = sorted(in_bracket[c])
+        located, pos = [], 0
+        for seg, value, w in sorted(by_column[c], key=lambda t: (t[0], t[1] if t[1] is not None else 0.0)):
+            if seg % 2 == 1:
+                located.append((pos, pos + w, value))
+            pos += w
+
+        def value_at(rank: int) -> float | None:
+            for first, end, value in located:
+                if first <= rank < end:
+                    return value
+            return None
+
         out = []
-        for j, p in enumerate(probabilities):
-            lo_v, hi_v = brackets[c][j]
-            start = below[f"b_{c}_{j}"]
-            inside_values = [(v, w) for v, w in values_sorted if lo_v <= v <= hi_v]
+        for p in probabilities:
             r_lo, r_hi, frac = _wanted_ranks(p, counts[c])
-            if not (start <= r_lo and r_hi < start + sum(w for _, w in inside_values)):
+            lo_v, hi_v = value_at(r_lo), value_at(r_hi)
+            if lo_v is None or hi_v is None:
                 return None
-            found, pos = {}, start
-            for v, w in inside_values:
-                for r in (r_lo, r_hi):
-                    if pos <= r < pos + w:
-                        found[r] = v
-                pos += w
-            out.append(_lerp(found[r_lo], found[r_hi], frac))
+            out.append(_lerp(lo_v, hi_v, frac))
         result[c] = out
     return result
 
@@ -211,9 +241,10 @@ def exact_quantiles(
 
     Null and NaN are left out; a column without values gives None. One pass computes each column's
     value count and, from Spark's quantile sketch, a bracket around every wanted position (the sketch
-    misplaces a rank by at most n / ``accuracy``). Two more passes count the values below each bracket
-    and collect the distinct values inside it, which are at most about 6n / ``accuracy``; the exact
-    values are then read off and checked. Columns whose brackets could exceed ``bracket_limit`` values
+    misplaces a rank by at most n / ``accuracy``). A second pass counts the values between brackets and
+    collects the distinct values inside them, which are at most about 6n / ``accuracy``; the exact
+    values are then read off, and a position that fell outside every bracket sends the column to the
+    fallback. Columns whose brackets could exceed ``bracket_limit`` values
     (very large n), or whose check fails, take the range-partitioned path, so no task or driver ever
     holds an unbounded set of values.
     """
