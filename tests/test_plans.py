@@ -27,3 +27,14 @@ def test_bills_are_aggregated_before_the_join(spark, small):
     join_at = plan.find("Join")
     first_partial = plan.find("partial_sum")
     assert join_at != -1 and first_partial != -1
+
+
+def test_no_job_plans_python_code(spark, small):
+    from admitflow.__main__ import available_jobs
+
+    for name, job in available_jobs().items():
+        df = job(spark, small)
+        df.write.format("noop").mode("overwrite").save()
+        plan = _plan(df)
+        for node in ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
+            assert node not in plan, f"{name} runs Python code: {node}"
