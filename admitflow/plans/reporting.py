@@ -4,6 +4,7 @@ header CSV named after it; and the end-to-end run from raw extracts to exports."
 from __future__ import annotations
 
 import zlib
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -19,18 +20,24 @@ from admitflow.sources.writes import write_counted
 RUN_SCHEMA = T.StructType([T.StructField("query", T.StringType()), T.StructField("row_count", T.LongType())])
 
 
-def run_all_queries(spark: SparkSession, patients: DataFrame, bills: DataFrame, export_dir: str) -> DataFrame:
+def run_all_queries(
+    spark: SparkSession, patients: DataFrame, bills: DataFrame, export_dir: str, parallelism: int = 4
+) -> DataFrame:
     """Run the eight analyses over one snapshot and export each to ``export_dir/<name>`` as header CSV.
 
     All eight are built on the same two DataFrames, whose file listings are fixed when they are
     created, so every query reads the same snapshot. Each export is a folder of part files written in
     parallel (a sorted result keeps its order across the parts) and counts its rows while writing;
-    an empty result still writes its header. A failing query raises and fails the job.
+    an empty result still writes its header. The eight are submitted as concurrent Spark jobs, so
+    small ones share the cluster instead of queueing. A failing query raises and fails the job.
     """
-    counts = []
-    for name in FIXED_QUERIES:
+
+    def export(name: str) -> tuple[str, int]:
         result = fixed_query(name, patients, bills)
-        counts.append((name, write_counted(result, f"{export_dir.rstrip('/')}/{name}", "csv")))
+        return name, write_counted(result, f"{export_dir.rstrip('/')}/{name}", "csv")
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        counts = list(pool.map(export, FIXED_QUERIES))
     return spark.createDataFrame(counts, RUN_SCHEMA)
 
 
