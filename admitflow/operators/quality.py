@@ -82,7 +82,21 @@ def integrity_report(
     A single left join marks each child row, and a single aggregate produces the three counts. With
     ``approximate`` the distinct count comes from a HyperLogLog sketch of fixed size.
     """
-    flagged = _flag_orphans(children, parents, child_key, parent_key)
+    return integrity_counts(_flag_orphans(children, parents, child_key, parent_key), approximate, rsd)
+
+
+def flag_orphans(children: DataFrame, parents: DataFrame, child_key: str = "patient_id", parent_key: str = "patient_id") -> DataFrame:
+    """One narrow row per child row: its reference as a key (null when missing) and whether it matched."""
+    return _flag_orphans(children, parents, child_key, parent_key)
+
+
+def orphan_keys(flagged: DataFrame) -> DataFrame:
+    """The distinct references of orphan rows (null standing for every missing reference)."""
+    return flagged.where(~F.col(_MATCHED)).select(F.col(_KEY).alias("patient_id")).distinct()
+
+
+def integrity_counts(flagged: DataFrame, approximate: bool = False, rsd: float = 0.01) -> DataFrame:
+    """The three integrity counts from rows marked by ``flag_orphans``."""
     orphan = ~F.col(_MATCHED)
     orphan_key = F.when(orphan, F.col(_KEY))
     distinct = F.approx_count_distinct(orphan_key, rsd) if approximate else F.count_distinct(orphan_key)

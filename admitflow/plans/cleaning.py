@@ -9,6 +9,7 @@ can stop being the sum of its parts. The deduplicated table is persisted because
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -21,7 +22,7 @@ from admitflow.functions.missing import UNKNOWN, is_missing, normalize_missing
 from admitflow.operators.cleaning import dedup_exact, drop_dateless_rows, fill_values, standardize_dates
 from admitflow.operators.order_stats import exact_quantiles
 from admitflow.operators.outliers import cap_to_fences, fences_from_quartiles, outlier_counts
-from admitflow.operators.quality import integrity_report, orphan_rows
+from admitflow.operators.quality import flag_orphans, integrity_counts, orphan_keys
 from admitflow.schemas import AMOUNT_COLUMNS, BILLING_RAW, DATE_COLUMNS, PATIENTS_RAW
 from admitflow.sources.csv import csv_scan
 from admitflow.sources.files import require_paths
@@ -112,9 +113,21 @@ def clean_billing(raw: DataFrame, amount_columns=AMOUNT_COLUMNS) -> Cleaned:
     return Cleaned(cleaned, counters, [deduped])
 
 
-def billing_integrity(cleaned_bills: DataFrame, cleaned_patients: DataFrame) -> list[tuple[str, str | None, int]]:
-    """Referential-integrity counters of cleaned bills against cleaned patients; nothing is removed."""
-    row = integrity_report(cleaned_bills, cleaned_patients).first()
+def billing_integrity(
+    cleaned_bills: DataFrame, cleaned_patients: DataFrame, invalid_ids_path: str | None = None
+) -> list[tuple[str, str | None, int]]:
+    """Referential-integrity counters of cleaned bills against cleaned patients; nothing is removed.
+
+    Bills are matched to patients once; the counts and, when a path is given, the distinct invalid
+    patient ids written there both come from that one marked (narrow, persisted) table.
+    """
+    flagged = flag_orphans(cleaned_bills, cleaned_patients).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        row = integrity_counts(flagged).first()
+        if invalid_ids_path:
+            orphan_keys(flagged).write.mode("overwrite").parquet(invalid_ids_path)
+    finally:
+        flagged.unpersist()
     return [(m, None, int(row[m])) for m in ("total_billing_records", "records_without_valid_patient", "invalid_patient_ids_found")]
 
 
@@ -154,6 +167,30 @@ def nested_report(dataset: str, counters: list[tuple[str, str | None, int]], ext
     return report
 
 
+def clean_and_write_both(
+    patients_raw: DataFrame, bills_raw: DataFrame, patients_path: str, bills_path: str, fmt: str = "parquet"
+) -> tuple[list, list]:
+    """Clean both extracts and write them, as two concurrent groups of Spark jobs.
+
+    The two cleanings are independent; only the referential audit, done afterwards on the written
+    tables, needs both. Returns each dataset's counters with cleaned and removed rows added.
+    """
+
+    def one(raw: DataFrame, cleaner, path: str) -> list:
+        cleaned = cleaner(raw)
+        try:
+            written = write_counted(cleaned.table, path, fmt)
+        finally:
+            cleaned.release()
+        original = cleaned.counters[0][2]
+        return [cleaned.counters[0], ("cleaned_rows", None, written), ("removed_rows", None, original - written)] + cleaned.counters[1:]
+
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        patients = pool.submit(one, patients_raw, clean_patients, patients_path)
+        bills = pool.submit(one, bills_raw, clean_billing, bills_path)
+        return patients.result(), bills.result()
+
+
 @dataclass
 class CleaningOutputs:
     patients_path: str
@@ -191,26 +228,16 @@ def run_cleaning(
         f"{out}/patients_cleaned", f"{out}/billing_cleaned", f"{out}/reports/patients_cleaning_report",
         f"{out}/reports/billing_cleaning_report", f"{out}/reports/billing_invalid_patient_ids", None,
     )
-    patients = clean_patients(read_source(spark, patients_path, input_format, PATIENTS_RAW))
-    written = write_counted(patients.table, paths.patients_path, output_format)
-    patients.release()
-    original = dict(((m, c), v) for m, c, v in patients.counters)[("original_rows", None)]
-    p_counters = patients.counters[:1] + [("cleaned_rows", None, written), ("removed_rows", None, original - written)] + patients.counters[1:]
-    cleaned_patients = read_source(spark, paths.patients_path, output_format, PATIENTS_RAW) if output_format == "parquet" else None
-    if cleaned_patients is None:
-        cleaned_patients = read_source(spark, paths.patients_path, "csv", PATIENTS_RAW)
-
-    bills = clean_billing(read_source(spark, billing_path, input_format, BILLING_RAW))
-    b_written = write_counted(bills.table, paths.billing_path, output_format)
-    bills.release()
-    b_original = dict(((m, c), v) for m, c, v in bills.counters)[("original_rows", None)]
-    cleaned_bills = spark.read.parquet(paths.billing_path) if output_format == "parquet" else csv_scan(spark, paths.billing_path, BILLING_RAW)
-    integrity = billing_integrity(cleaned_bills, cleaned_patients)
-    orphan_rows(cleaned_bills, cleaned_patients).select("patient_id").distinct().write.mode("overwrite").parquet(paths.invalid_ids_path)
-    b_counters = (
-        bills.counters[:1] + [("cleaned_rows", None, b_written), ("removed_rows", None, b_original - b_written)]
-        + bills.counters[1:] + integrity
+    p_counters, b_counters = clean_and_write_both(
+        read_source(spark, patients_path, input_format, PATIENTS_RAW),
+        read_source(spark, billing_path, input_format, BILLING_RAW),
+        paths.patients_path,
+        paths.billing_path,
+        output_format,
     )
+    cleaned_patients = read_source(spark, paths.patients_path, output_format, PATIENTS_RAW)
+    cleaned_bills = read_source(spark, paths.billing_path, output_format, BILLING_RAW)
+    b_counters = b_counters + billing_integrity(cleaned_bills, cleaned_patients, paths.invalid_ids_path)
     write_json_report(spark, nested_report("patients", p_counters), paths.patients_report_path)
     write_json_report(
         spark, nested_report("billing", b_counters, {"invalid_patient_ids_path": paths.invalid_ids_path}), paths.billing_report_path

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from admitflow.operators import constraints
-from admitflow.plans.cleaning import clean_billing, clean_patients
+from admitflow.plans.cleaning import clean_and_write_both, clean_patients
 from admitflow.plans.loading import check_load, run_load
 from admitflow.session import new_run_dir
 from admitflow.sources.catalog import TableStore
@@ -26,12 +26,9 @@ def conform_patients_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _cleaned_inputs(spark: SparkSession, tables_dir: str, run_dir: str) -> tuple[DataFrame, DataFrame]:
     """Clean both raw extracts and write them, returning the written tables (lineage cut)."""
-    patients = clean_patients(patients_raw(spark, tables_dir))
-    patients.table.write.mode("overwrite").parquet(f"{run_dir}/patients_cleaned")
-    patients.release()
-    bills = clean_billing(billing_raw(spark, tables_dir))
-    bills.table.write.mode("overwrite").parquet(f"{run_dir}/billing_cleaned")
-    bills.release()
+    clean_and_write_both(
+        patients_raw(spark, tables_dir), billing_raw(spark, tables_dir), f"{run_dir}/patients_cleaned", f"{run_dir}/billing_cleaned"
+    )
     return spark.read.parquet(f"{run_dir}/patients_cleaned"), spark.read.parquet(f"{run_dir}/billing_cleaned")
 
 
