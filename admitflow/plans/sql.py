@@ -29,3 +29,12 @@ def sql_query_job(spark: SparkSession, tables_dir: str, sql: str = WARD_BILLING_
     """Run SQL over the stored tables, visible as ``patients`` and ``billing``."""
     tables = {"patients": patient_records(spark, tables_dir), "billing": bill_records(spark, tables_dir)}
     return sql_query(spark, sql, tables)
+
+
+# Reference SQL (DuckDB) for the example question, over the stored tables under their own names.
+WARD_BILLING_SQL_OVER_STORED_TABLES = """
+SELECT p.ward, count(*) AS bills, sum(b.total_amount) AS billed
+FROM patient_records p JOIN bill_records b ON p.patient_id = b.patient_id
+GROUP BY p.ward
+ORDER BY billed DESC, p.ward
+"""
