@@ -179,16 +179,18 @@ DATE_FORM_LABELS = ("missing", *DATE_FORMS, "unreadable")
 def date_format_profile(df: DataFrame, date_columns: list[str], pivot: int = DEFAULT_CENTURY_PIVOT) -> DataFrame:
     """Cells per text form for each date column: every (column, form) pair, zero counts included.
 
-    One aggregate with a conditional count per pair; no shuffle of the rows.
+    Each cell's form is computed once in a projection, then one aggregate counts every pair; no
+    shuffle of the rows.
     """
+    forms = df.select([date_form(F.col(c), pivot).alias(f"_f{ci}") for ci, c in enumerate(date_columns)])
     aggs, entries = [], []
     for ci, c in enumerate(date_columns):
-        form = date_form(F.col(c), pivot)
+        form = F.col(f"_f{ci}")
         for fi, label in enumerate(DATE_FORM_LABELS):
             alias = f"_c{ci}_{fi}"
             aggs.append(F.count_if(form == F.lit(label)).alias(alias))
             entries.append(F.struct(F.lit(c).alias("column_name"), F.lit(label).alias("form"), F.col(alias).alias("cell_count")))
-    return df.agg(*aggs).select(F.inline(F.array(*entries)))
+    return forms.agg(*aggs).select(F.inline(F.array(*entries)))
 
 
 def _form_sql(col: str) -> str:
