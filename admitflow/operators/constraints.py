@@ -168,17 +168,20 @@ def cascade_delete(
     """Delete the requested patients and all of their bills.
 
     Returns (removed rows as (table_name, record_key), surviving patients, surviving bills). Requests
-    are made distinct first; a request for an unknown patient removes nothing, and a surviving bill
-    never names a deleted patient.
+    are made distinct first; each patient and each bill is then marked by one left join (salted on
+    the bill side, where one patient may carry many bills) and split on the mark, so removed plus
+    surviving rows are exactly the input. A request for an unknown patient removes nothing, and no
+    surviving bill names a deleted patient.
     """
-    deleted = requests.where(F.col(key).isNotNull()).select(key).distinct()
-    gone_patients = patients.join(deleted, key, "left_semi")
-    gone_bills = salted_join(bills, deleted, key, "left_semi")
-    removed = gone_patients.select(F.lit("patients").alias("table_name"), F.col(key).alias("record_key")).unionByName(
-        gone_bills.select(F.lit("billing").alias("table_name"), F.col(bill_key).alias("record_key"))
+    deleted = requests.where(F.col(key).isNotNull()).select(key).distinct().withColumn("_deleted", F.lit(True))
+    marked_patients = patients.join(deleted, key, "left")
+    marked_bills = salted_join(bills, deleted, key, "left")
+    gone = F.coalesce(F.col("_deleted"), F.lit(False))
+    removed = marked_patients.where(gone).select(F.lit("patients").alias("table_name"), F.col(key).alias("record_key")).unionByName(
+        marked_bills.where(gone).select(F.lit("billing").alias("table_name"), F.col(bill_key).alias("record_key"))
     )
-    kept_patients = patients.join(deleted, key, "left_anti")
-    kept_bills = salted_join(bills, deleted, key, "left_anti")
+    kept_patients = marked_patients.where(~gone).select(patients.columns)
+    kept_bills = marked_bills.where(~gone).select(bills.columns)
     return removed, kept_patients, kept_bills
 
 
