@@ -119,3 +119,18 @@ def test_defect_laws(spark, small):
     in_window = patients.where(F.coalesce(F.year("admission_date").between(1969, 2068), F.lit(True))
                                & F.coalesce(F.year("discharge_date").between(1969, 2068), F.lit(True)))
     assert back.join(in_window.select("patient_id"), "patient_id").exceptAll(in_window).count() == 0
+
+
+def test_raw_extract_build_laws(spark, small, workdir):
+    import glob
+
+    from admitflow.plans.defect_jobs import DUPLICATE_RATE, build_raw_extracts
+
+    patients, bills = patient_records(spark, small), bill_records(spark, small)
+    dirty = build_raw_extracts(spark, patients, bills, f"{workdir}/raw", seed=7)
+    n_copies = int(bills.count() * DUPLICATE_RATE)
+    assert dirty.count() == bills.count()
+    assert dirty.count() - dirty.distinct().count() == n_copies
+    again = build_raw_extracts(spark, patients.repartition(3), bills.repartition(5), f"{workdir}/raw2", seed=7)
+    assert _rows(again) == _rows(dirty)
+    assert glob.glob(f"{workdir}/raw/patients_raw/part-*.csv") and glob.glob(f"{workdir}/raw/billing_raw/part-*.csv")
