@@ -2,9 +2,9 @@
 
 Missing-value texts and NaN become null. Rows are deduplicated across the whole stream with Spark's
 stateful ``dropDuplicates`` (its state lives in the checkpoint, partitioned over executors), so a row
-arriving again in any later batch is kept once. Each distinct row is then checked against the static
-set of known patient ids with a stream-static join and written to the accepted or the quarantine
-folder of its batch.
+arriving again in any later batch is kept once. Each micro-batch of distinct rows is then checked
+against the set of known patient ids and written to the accepted or the quarantine folder of its
+batch.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from admitflow.functions.missing import normalize_missing
+from admitflow.operators.joins import salted_join
 from admitflow.schemas import BILLING_RAW
 from pyspark.sql.streaming import StreamingQuery
 
@@ -34,23 +35,24 @@ def accept_bills_stream(
     continuously with trigger interval ``every``. Safe to call again with the same run paths."""
     stream = normalize_missing(read_stream(spark, bills_path, max_files_per_trigger, BILLING_RAW).select(BILLING_RAW.fieldNames()))
     distinct_rows = stream.dropDuplicates()
-    known = parents.where(F.col("patient_id").isNotNull()).select(F.col("patient_id").alias("_parent")).distinct()
-    # The parent set grows with the data, so no broadcast is forced; each micro-batch's join is planned
-    # adaptively and becomes a broadcast only when the parent set proves small at run time.
-    checked = distinct_rows.join(known.withColumn("_known", F.lit(True)), F.col("patient_id") == F.col("_parent"), "left")
-    reason = F.when(F.col("patient_id").isNull(), F.lit("missing_patient_id")).when(
-        F.col("_known").isNull(), F.lit("unknown_patient")
+    known = (
+        parents.where(F.col("patient_id").isNotNull()).select("patient_id").distinct().withColumn("_known", F.lit(True))
     )
-    labelled = checked.select(*BILLING_RAW.fieldNames(), reason.alias("reason"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        write_batch(batch.where(F.col("reason").isNull()).drop("reason"), run.path("accepted"), batch_id)
-        write_batch(batch.where(F.col("reason").isNotNull()), run.path("quarantine"), batch_id)
-        batch.unpersist()
+        # Inside a micro-batch the join is an ordinary batch join: adaptive execution applies, and a
+        # patient carrying many bills is salted. No broadcast is forced on the growing parent set.
+        checked = salted_join(batch, known, "patient_id", "left")
+        reason = F.when(F.col("patient_id").isNull(), F.lit("missing_patient_id")).when(
+            F.col("_known").isNull(), F.lit("unknown_patient")
+        )
+        labelled = checked.select(*BILLING_RAW.fieldNames(), reason.alias("reason")).persist()
+        write_batch(labelled.where(F.col("reason").isNull()).drop("reason"), run.path("accepted"), batch_id)
+        write_batch(labelled.where(F.col("reason").isNotNull()), run.path("quarantine"), batch_id)
+        labelled.unpersist()
 
     writer = (
-        labelled.writeStream.foreachBatch(handle)
+        distinct_rows.writeStream.foreachBatch(handle)
         .option("checkpointLocation", run.checkpoint)
     )
     return start(writer, every)
