@@ -196,3 +196,14 @@ def test_payment_status_stream_runs_continuously(spark, small, workdir):
     finally:
         query.stop()
     assert _rows(running_counts.payment_status_counts(spark, run)) == _rows(payment_status_breakdown(bills))
+
+
+def test_cleaning_run_from_csv_extracts_matches_parquet(spark, small, workdir):
+    from admitflow.sources.tables import patients_raw
+
+    write_csv(patients_raw(spark, small), f"{workdir}/csv/patients_raw")
+    write_csv(billing_raw(spark, small), f"{workdir}/csv/billing_raw")
+    from_csv = run_cleaning(spark, f"{workdir}/csv/patients_raw", f"{workdir}/csv/billing_raw", f"{workdir}/a", input_format="csv")
+    from_parquet = run_cleaning(spark, table_path(small, "patients_raw"), table_path(small, "billing_raw"), f"{workdir}/b")
+    assert _rows(from_csv.counters) == _rows(from_parquet.counters)
+    assert _rows(spark.read.parquet(from_csv.billing_path)) == _rows(spark.read.parquet(from_parquet.billing_path))
