@@ -1,8 +1,9 @@
 """Ingest raw bills as they arrive: accept bills of known patients, quarantine the rest.
 
-Missing-value texts and NaN become null. Rows are deduplicated across the whole stream with Spark's
-stateful ``dropDuplicates`` (its state lives in the checkpoint, partitioned over executors), so a row
-arriving again in any later batch is kept once. Each micro-batch of distinct rows is then checked
+Missing-value texts and NaN become null. Rows are deduplicated across the whole stream by a
+streaming aggregate over the whole row (its state lives in the checkpoint, partitioned over
+executors, and copies are combined map-side before any shuffle), so a row arriving again in the same
+or any later batch is kept once. Each micro-batch of distinct rows is then checked
 against the set of known patient ids and written to the accepted or the quarantine folder of its
 batch.
 """
@@ -34,7 +35,15 @@ def accept_bills_stream(
     """Ingest the bills arriving in ``bills_path``: everything available, then stop (the default), or
     continuously with trigger interval ``every``. Safe to call again with the same run paths."""
     stream = normalize_missing(read_stream(spark, bills_path, max_files_per_trigger, BILLING_RAW).select(BILLING_RAW.fieldNames()))
-    distinct_rows = stream.dropDuplicates()
+    # Cross-batch deduplication as a streaming aggregate over the whole row: copies are combined
+    # map-side before the shuffle, and the state keeps each distinct row with the timestamp of the
+    # micro-batch that first saw it and of the latest one (fixed per batch, restored on replay). In
+    # update mode a row is new exactly when the two are equal.
+    distinct_rows = (
+        stream.withColumn("_seen", F.current_timestamp())
+        .groupBy(*BILLING_RAW.fieldNames())
+        .agg(F.min("_seen").alias("_first_seen"), F.max("_seen").alias("_last_seen"))
+    )
     known = (
         parents.where(F.col("patient_id").isNotNull()).select("patient_id").distinct().withColumn("_known", F.lit(True))
     )
@@ -42,7 +51,8 @@ def accept_bills_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Inside a micro-batch the join is an ordinary batch join: adaptive execution applies, and a
         # patient carrying many bills is salted. No broadcast is forced on the growing parent set.
-        checked = salted_join(batch, known, "patient_id", "left")
+        first_time = batch.where(F.col("_first_seen") == F.col("_last_seen")).select(BILLING_RAW.fieldNames())
+        checked = salted_join(first_time, known, "patient_id", "left")
         reason = F.when(F.col("patient_id").isNull(), F.lit("missing_patient_id")).when(
             F.col("_known").isNull(), F.lit("unknown_patient")
         )
@@ -52,7 +62,7 @@ def accept_bills_stream(
         labelled.unpersist()
 
     writer = (
-        distinct_rows.writeStream.foreachBatch(handle)
+        distinct_rows.writeStream.outputMode("update").foreachBatch(handle)
         .option("checkpointLocation", run.checkpoint)
     )
     return start(writer, every)
