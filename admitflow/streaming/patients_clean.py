@@ -1,14 +1,16 @@
 """Clean raw admissions as they arrive: copies dropped, gaps filled, dates parsed, dateless rows dropped.
 
-Copies are dropped across the whole stream with stateful ``dropDuplicates``. A median over everything
-ever seen cannot be kept incrementally, so a missing age takes the exact median of the ages in its own
-micro-batch (each batch is bounded by the trigger size); missing text becomes 'Unknown'; the three
-date forms are parsed and rows left with no date are dropped. Each batch is written to its own folder.
+Copies are dropped across the whole stream by a streaming aggregate over the whole row (combined
+map-side, state in the checkpoint). A median over everything ever seen cannot be kept incrementally,
+so a missing age takes the exact median of the ages in its own micro-batch (each batch is bounded by
+the trigger size); missing text becomes 'Unknown'; the three date forms are parsed and rows left with
+no date are dropped. Each batch is written to its own folder.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from admitflow.functions.missing import UNKNOWN, normalize_missing
 from admitflow.operators.cleaning import drop_dateless_rows, fill_values, standardize_dates
@@ -36,13 +38,20 @@ def clean_patients_stream(
     max_files_per_trigger: int | None = None, every: str | None = None,
 ) -> StreamingQuery:
     stream = normalize_missing(read_stream(spark, patients_path, max_files_per_trigger, PATIENTS_RAW).select(PATIENTS_RAW.fieldNames()))
-    distinct_rows = stream.dropDuplicates()
+    # Copies are dropped across the stream by a streaming aggregate over the whole row, which combines
+    # them map-side; a row is new in the micro-batch whose timestamp is both its first and latest.
+    distinct_rows = (
+        stream.withColumn("_seen", F.current_timestamp())
+        .groupBy(*PATIENTS_RAW.fieldNames())
+        .agg(F.min("_seen").alias("_first_seen"), F.max("_seen").alias("_last_seen"))
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(clean_patients_batch(batch), run.path("cleaned"), batch_id)
+        new_rows = batch.where(F.col("_first_seen") == F.col("_last_seen")).select(PATIENTS_RAW.fieldNames())
+        write_batch(clean_patients_batch(new_rows), run.path("cleaned"), batch_id)
 
     writer = (
-        distinct_rows.writeStream.foreachBatch(handle)
+        distinct_rows.writeStream.outputMode("update").foreachBatch(handle)
         .option("checkpointLocation", run.checkpoint)
     )
     return start(writer, every)
