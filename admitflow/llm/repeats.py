@@ -8,7 +8,7 @@ window of the corpus:
 2. Anchors are counted over the whole corpus. Windows of an anchor seen once are unique. Where all
    occurrences of an anchor stand in equal blocks, every window of those blocks repeats.
 3. Only where an anchor stands in differing blocks (the edges of copied passages) are the windows
-   themselves counted.
+   themselves counted, and again only for blocks whose whole content is not found elsewhere.
 
 Strings are compared by 64-bit rolling hashes. Counting is combined before the shuffle, so a passage in
 a third of all documents adds one row per task.
@@ -31,6 +31,7 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _CODES = np.random.default_rng(7).integers(1, 1 << 63, 512, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SPACE = np.isin(np.arange(256), np.frombuffer(b" \t\n\x0b\f\r", np.uint8))
+_ONE = np.uint64(1)
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -162,33 +163,44 @@ def repeated_spans(
     mixed = spark.sparkContext.broadcast(membership_filter(shared.where("mixed"), "anchor"))
     equal = spark.sparkContext.broadcast(membership_filter(shared.where("not mixed"), "anchor"))
 
-    counted = _scan(
-        docs, read, window, seed,
-        lambda b, keys: {"hash": signed(b.windows(np.flatnonzero(may_contain(mixed.value, b.anchor)))[2])},
-        "hash long",
-    )
-    repeated = stage(counted.groupBy("hash").count().where("count > 1").select("hash"), "repeat-windows")
+    def parts(b: Blocks, keys: np.ndarray) -> dict[str, np.ndarray]:
+        which = np.flatnonzero(may_contain(mixed.value, b.anchor))
+        return {"hash": signed(np.concatenate([b.content[which] | _ONE, b.windows(which)[2] & ~_ONE]))}
+
+    # Whole blocks have odd hashes, single windows even ones.
+    counted = _scan(docs, read, window, seed, parts, "hash long").groupBy("hash").count()
+    odd = F.col("hash").bitwiseAND(1) == 1
+    kept = stage(counted.where((F.col("count") > 1) != odd).select("hash"), "repeat-windows")
+    repeated = kept.where(~odd)
+    single_blocks = spark.sparkContext.broadcast(membership_filter(kept.where(odd), "hash"))
     known = spark.sparkContext.broadcast(membership_filter(repeated, "hash"))
 
     def marks(b: Blocks, keys: np.ndarray) -> dict[str, np.ndarray]:
-        whole = np.flatnonzero(may_contain(equal.value, b.anchor))
-        row, at, hashes = b.windows(np.flatnonzero(may_contain(mixed.value, b.anchor)))
-        hit = may_contain(known.value, hashes)
+        equal_blocks = np.flatnonzero(may_contain(equal.value, b.anchor))
+        which = may_contain(mixed.value, b.anchor)
+        single = may_contain(single_blocks.value, b.content | _ONE)
+        # The filter never misses a block seen once, so a block outside it is found elsewhere for certain.
+        sure = np.flatnonzero(which & ~single)
+        row, at, hashes = b.windows(np.flatnonzero(which & single))
+        hit = may_contain(known.value, hashes & ~_ONE)
+        whole = np.concatenate([equal_blocks, sure])
         rows = np.concatenate([b.row[whole], row[hit]])
+        sizes = [len(equal_blocks), len(sure), int(hit.sum())]
         return {
-            "hash": signed(np.concatenate([b.anchor[whole], hashes[hit]])),
-            "whole": np.arange(len(rows)) < len(whole),
+            "hash": signed(np.concatenate([b.anchor[equal_blocks], b.content[sure], hashes[hit] & ~_ONE])),
+            "kind": np.repeat(np.arange(3, dtype=np.int32), sizes),
             "row": keys[rows],
             "first": (np.concatenate([b.first[whole], at[hit]]) - b.rows[rows]).astype(np.int32),
-            "size": np.concatenate([b.size[whole], np.ones(int(hit.sum()), np.int64)]).astype(np.int32),
+            "size": np.concatenate([b.size[whole], np.ones(sizes[2], np.int64)]).astype(np.int32),
         }
 
-    found = _scan(docs, read, window, seed, marks, "hash long, whole boolean, row long, first int, size int")
-    sure = shared.where("not mixed").select(F.col("anchor").alias("hash"), F.lit(True).alias("whole")).unionByName(
-        repeated.select("hash", F.lit(False).alias("whole"))
+    found = _scan(docs, read, window, seed, marks, "hash long, kind int, row long, first int, size int")
+    proofs = shared.where("not mixed").select(F.col("anchor").alias("hash"), F.lit(0).alias("kind")).unionByName(
+        repeated.select("hash", F.lit(2).alias("kind"))
     )
     return (
-        found.join(sure, ["hash", "whole"], "left_semi")
+        found.join(proofs.withColumn("proved", F.lit(True)), ["hash", "kind"], "left")
+        .where("proved or kind = 1")
         .groupBy("row")
         .agg(F.collect_set(F.struct("first", "size")).alias("starts"))
     )
@@ -212,9 +224,28 @@ def without_repeats(
     ``split`` gives a text's symbols and ``join`` puts the kept ones together. Returns the id, ``n_symbols``,
     ``removed`` (maximal runs as [start, end) in symbols) and ``kept`` (binary).
     """
-    starts = repeated_spans(docs, read, window, seed, id_col, text_col)
-    texts = docs.select(F.col(id_col).alias("id"), row_key(id_col, text_col).alias("row"), F.col(text_col).cast("string").alias("text"))
-    both = texts.join(starts, "row", "left").select("id", "text", "starts")
+    spark = docs.sparkSession
+    starts = stage(repeated_spans(docs, read, window, seed, id_col, text_col), "repeat-spans")
+    touched = spark.sparkContext.broadcast(membership_filter(starts, "row"))
+    texts = docs.select(
+        F.col(id_col).alias("id"), row_key(id_col, text_col).alias("row"), F.col(text_col).cast("string").alias("text")
+    )
+
+    def select(wanted: bool) -> DataFrame:
+        """The texts that may have repeats, or those that surely have none."""
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                keys = batch.column("row").to_numpy(zero_copy_only=False).view(np.uint64)
+                yield batch.filter(pa.array(may_contain(touched.value, keys) == wanted))
+
+        return texts.mapInArrow(run, texts.schema)
+
+    none = F.lit(None).cast(starts.schema["starts"].dataType).alias("starts")
+    both = (
+        select(True).join(starts, "row", "left").select("id", "text", "starts")
+        .unionByName(select(False).select("id", "text", none))
+    )
     run_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
