@@ -79,3 +79,15 @@ def may_contain(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     one = np.uint64(1)
     bits = (one << (keys & np.uint64(63))) | (one << ((keys >> np.uint64(6)) & np.uint64(63)))
     return (table[(keys >> np.uint64(44)).astype(np.int64)] & bits) == bits
+
+
+def filtered(df: DataFrame, key: str, table: np.ndarray, wanted: bool) -> DataFrame:
+    """The rows whose 64-bit hash ``key`` may be in the filter, or (``wanted`` false) those surely outside it."""
+    shared = df.sparkSession.sparkContext.broadcast(table)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column(key).to_numpy(zero_copy_only=False).view(np.uint64)
+            yield batch.filter(pa.array(may_contain(shared.value, keys) == wanted))
+
+    return df.mapInArrow(run, df.schema)

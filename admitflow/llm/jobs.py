@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from admitflow.llm.common import documents
 from admitflow.llm.phrase_parsing import remove_repeated_strings
 from admitflow.llm.reference_factors import remove_repeated_passages
+from admitflow.llm.simhash import near_duplicate_groups
 
 
 def _removed() -> Column:
@@ -33,3 +34,10 @@ def repeated_passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         _removed().alias("n_removed"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its SimHash fingerprint and the smallest document id of its near-duplicate group."""
+    return near_duplicate_groups(documents(spark, tables_dir)).select(
+        "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
+    )

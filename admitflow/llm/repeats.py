@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from admitflow.llm.common import may_contain, membership_filter, row_key, stage, text_chunks
+from admitflow.llm.common import filtered, may_contain, membership_filter, row_key, stage, text_chunks
 
 Symbols = tuple[np.ndarray, np.ndarray, np.ndarray]
 
@@ -224,27 +224,16 @@ def without_repeats(
     ``split`` gives a text's symbols and ``join`` puts the kept ones together. Returns the id, ``n_symbols``,
     ``removed`` (maximal runs as [start, end) in symbols) and ``kept`` (binary).
     """
-    spark = docs.sparkSession
     starts = stage(repeated_spans(docs, read, window, seed, id_col, text_col), "repeat-spans")
-    touched = spark.sparkContext.broadcast(membership_filter(starts, "row"))
+    touched = membership_filter(starts, "row")
     texts = docs.select(
         F.col(id_col).alias("id"), row_key(id_col, text_col).alias("row"), F.col(text_col).cast("string").alias("text")
     )
 
-    def select(wanted: bool) -> DataFrame:
-        """The texts that may have repeats, or those that surely have none."""
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                keys = batch.column("row").to_numpy(zero_copy_only=False).view(np.uint64)
-                yield batch.filter(pa.array(may_contain(touched.value, keys) == wanted))
-
-        return texts.mapInArrow(run, texts.schema)
-
     none = F.lit(None).cast(starts.schema["starts"].dataType).alias("starts")
     both = (
-        select(True).join(starts, "row", "left").select("id", "text", "starts")
-        .unionByName(select(False).select("id", "text", none))
+        filtered(texts, "row", touched, True).join(starts, "row", "left").select("id", "text", "starts")
+        .unionByName(filtered(texts, "row", touched, False).select("id", "text", none))
     )
     run_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
