@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from admitflow.llm.common import documents
+from admitflow.llm.class_model import score_texts
+from admitflow.llm.common import documents, fraction_of
 from admitflow.llm.phrase_parsing import remove_repeated_strings
 from admitflow.llm.reference_factors import remove_repeated_passages
 from admitflow.llm.simhash import near_duplicate_groups
@@ -41,3 +42,10 @@ def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicate_groups(documents(spark, tables_dir)).select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def language_model_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: log10 probability under a class-based model learnt from nine tenths of the documents."""
+    fold = fraction_of("doc_id", 10)
+    scores = score_texts(documents(spark, tables_dir), fold != 0)
+    return scores.select("doc_id", (fold == 0).alias("held_out"), *scores.columns[1:])
