@@ -7,9 +7,16 @@ from pyspark.sql import functions as F
 
 from admitflow.llm.class_model import score_texts
 from admitflow.llm.common import documents, fraction_of
+from admitflow.llm.decision_list import learn_decision_list
+from admitflow.llm.latent_search import find_benchmark_passages
 from admitflow.llm.phrase_parsing import remove_repeated_strings
 from admitflow.llm.reference_factors import remove_repeated_passages
+from admitflow.llm.rule_ensemble import fit_rules
 from admitflow.llm.simhash import near_duplicate_groups
+from admitflow.llm.text_statistics import let, statistics
+
+# Texts with at least this probability of being good are kept.
+GOOD_SCORE = 0.3
 
 
 def _removed() -> Column:
@@ -49,3 +56,36 @@ def language_model_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame
     fold = fraction_of("doc_id", 10)
     scores = score_texts(documents(spark, tables_dir), fold != 0)
     return scores.select("doc_id", (fold == 0).alias("held_out"), *scores.columns[1:])
+
+
+def benchmark_passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each benchmark item found in a document, exactly or reworded, with how much of it was found."""
+    benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
+    found = find_benchmark_passages(documents(spark, tables_dir).select("doc_id", "text"), benchmark)
+    return found.select("doc.doc_id", F.explode("matches").alias("m")).select("doc_id", F.col("m.item").alias("item_id"), "m.*").drop("item")
+
+
+def quality_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: the probability that it is of good quality, by rules learnt from four fifths of the labels."""
+    docs, labels = documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/labels.parquet")
+    held_out = fraction_of("doc_id", 5) == 0
+    model = fit_rules(docs, labels.where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), model.score(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
+
+
+def quality_rules_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: counts of words, symbols and repeats, and whether fixed limits and learnt rules keep it."""
+    docs, labels = documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/labels.parquet")
+    rules = learn_decision_list(docs, labels)
+
+    def verdict(s: Column) -> Column:
+        failed = (s["n_words"] < 10) | (100 * s["n_repeat_words"] > 20 * s["n_words"])
+        return F.struct(
+            *[s[name].alias(name) for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
+            failed.alias("base_failed"),
+            (~failed & rules.rejected_by(s).isNull()).alias("kept"),
+            rules.rejected_by(s).alias("rule"),
+        )
+
+    return docs.select("doc_id", let(statistics(F.col("text")), verdict).alias("v")).select("doc_id", "v.*")
