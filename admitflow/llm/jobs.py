@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from admitflow.llm.class_model import score_texts
 from admitflow.llm.common import documents, fraction_of
 from admitflow.llm.decision_list import learn_decision_list
+from admitflow.llm.fair_mixing import mix_sources
+from admitflow.llm.hash_sharding import shard_documents
 from admitflow.llm.latent_search import find_benchmark_passages
+from admitflow.llm.license_join import find_licenses
 from admitflow.llm.phrase_parsing import remove_repeated_strings
 from admitflow.llm.reference_factors import remove_repeated_passages
 from admitflow.llm.rule_ensemble import fit_rules
@@ -89,3 +92,20 @@ def quality_rules_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
 
     return docs.select("doc_id", let(statistics(F.col("text")), verdict).alias("v")).select("doc_id", "v.*")
+
+
+def license_notices_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: where licence phrases stand and which licence notices its lines hold."""
+    return find_licenses(documents(spark, tables_dir))
+
+
+def source_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in a training order that gives each source its target share all along."""
+    sizes = documents(spark, tables_dir).select("doc_id", "source", F.octet_length("text").alias("n_bytes"))
+    return mix_sources(sizes, size=F.col("n_bytes")).select("doc.*", "source_block", "slot")
+
+
+def shards_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's shard, none larger than 64 MB."""
+    sizes = documents(spark, tables_dir).select("doc_id", F.octet_length("text").alias("n_bytes"))
+    return shard_documents(sizes, size=F.col("n_bytes")).select("doc.*", "shard")
