@@ -145,7 +145,7 @@ def exchange_classes(pairs: np.ndarray, classes: int, rounds: int = 8) -> np.nda
             old = table[diagonal, diagonal]
             gain = rows.sum(1) + columns.sum(1) - rows[diagonal, diagonal] - columns[diagonal, diagonal]
             gain += f(old + after + before + itself) - f(old)
-            for margin, more in ((table.sum(1), after.sum() + itself), (table.sum(0), before.sum() + itself)):
+            for margin, more in ((table.sum(1) + before, after.sum() + itself), (table.sum(0) + after, before.sum() + itself)):
                 gain -= f(margin + more) - f(margin)
             best = int(np.argmax(gain))
             best = best if gain[best] > gain[now] + 1e-6 else now
