@@ -49,10 +49,10 @@ def missing_counts(df: DataFrame, columns: list[str] | None = None) -> dict[str,
 
 
 def fill_values(df: DataFrame, fills: dict[str, object]) -> DataFrame:
-    """Replace missing cells of each column in ``fills`` by its value (None leaves the column as is)."""
+    """Replace missing cells of each column in ``fills`` by its value (None: by null, so no NaN is left)."""
     out = []
     for c in df.columns:
-        if c in fills and fills[c] is not None:
+        if c in fills:
             out.append(F.when(is_missing(df, c), F.lit(fills[c]).cast(df.schema[c].dataType)).otherwise(F.col(c)).alias(c))
         else:
             out.append(F.col(c))

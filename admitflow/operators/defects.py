@@ -72,7 +72,7 @@ def inject_orphans(
 ) -> DataFrame:
     """Point exactly the n bills with the lowest seeded hashes at patient ids (P + 11 digits) that exist
     nowhere in ``patients``. Candidate ids come from hashes; candidates that happen to exist are
-    removed by an anti-join and the next attempt is used."""
+    removed by an anti-join and the next attempt is used; a bill without any free candidate raises."""
     picked = ranked_lowest(bills.select(key), key, seed, n).select(key)
     candidates = picked.select(key, F.explode(F.sequence(F.lit(0), F.lit(attempts - 1))).alias("_try")).withColumn(
         "_new_ref",
@@ -81,6 +81,8 @@ def inject_orphans(
     existing = patients.select(F.col(ref).alias("_new_ref")).where(F.col("_new_ref").isNotNull()).distinct()
     free = candidates.join(existing, "_new_ref", "left_anti")
     chosen = free.groupBy(key).agg(F.min(F.struct("_try", "_new_ref")).alias("_c")).select(key, F.col("_c._new_ref").alias("_new_ref"))
+    taken = F.raise_error(F.lit("no free patient id was found for a bill; allow more attempts")).cast("string")
+    chosen = picked.join(chosen, key, "left").select(key, F.coalesce("_new_ref", taken).alias("_new_ref"))
     return bills.join(chosen, key, "left").select(
         [F.coalesce(F.col("_new_ref"), F.col(c)).alias(c) if c == ref else F.col(c) for c in bills.columns]
     )
@@ -119,6 +121,8 @@ def inject_duplicates(df: DataFrame, seed: int, n: int, key: str) -> DataFrame:
     """
     if n <= 0:
         return df
+    if 2 * n > (rows := df.count()):
+        raise ValueError(f"{n} copies need {2 * n} rows; there are {rows}")
     chosen = ranked_lowest(df.select(key), key, seed, 2 * n)
     sources = chosen.where(F.col(_RANK) <= n).select(key)
     targets = chosen.where(F.col(_RANK) > n).select(key)

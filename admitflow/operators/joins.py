@@ -53,8 +53,8 @@ def salted_join(
 ) -> DataFrame:
     """``probe.join(build, key, how)`` for how in inner, left, left_semi, left_anti, with hot keys salted.
 
-    ``build`` must carry each key at most once. Rows with a null key never match, as in SQL. Hot keys
-    are looked up first with one job over the sample: with none, this is an ordinary join; with a
+    ``build`` must carry each key at most once. Rows with a null key never match, as in SQL, and are spread over all tasks. Hot keys
+    are looked up first with one job over the sample: with none, no build row is copied; with a
     few, they are inlined as literals; with many (at most probe rows / ``hot_rows``), they are joined
     in as a broadcast table.
     """
@@ -62,12 +62,13 @@ def salted_join(
         raise ValueError(f"unsupported join type for salting: {how}")
     hot = hot_keys(probe, key, hot_rows, sample_fraction)
     found = [r[0] for r in hot.select(key).limit(MAX_LITERAL_HOT_KEYS + 1).collect()]
-    if not found:
-        return probe.join(build, key, how)
     row_hash = F.xxhash64(*[F.col(c) for c in probe.columns])
+    if not found and how in ("inner", "left_semi"):
+        return probe.join(build, key, how)
     spread = F.sequence(F.lit(0), F.lit(salt_buckets - 1))
     if len(found) <= MAX_LITERAL_HOT_KEYS:
-        is_hot = F.col(key).isin(found)
+        # Rows without a key match nothing but are kept by outer and anti joins: they are spread too.
+        is_hot = F.col(key).isNull() | (F.col(key).isin(found) if found else F.lit(False))
         salted_probe = probe.withColumn(
             _SALT, F.when(is_hot, F.pmod(row_hash, F.lit(salt_buckets))).otherwise(F.lit(0)).cast("int")
         )
@@ -75,7 +76,7 @@ def salted_join(
         return salted_probe.join(salted_build, [key, _SALT], how).drop(_SALT)
     hot_table = F.broadcast(hot)
     salted_probe = probe.join(hot_table, key, "left").withColumn(
-        _SALT, F.when(F.col(_HOT), F.pmod(row_hash, F.lit(salt_buckets))).otherwise(F.lit(0)).cast("int")
+        _SALT, F.when(F.col(_HOT) | F.col(key).isNull(), F.pmod(row_hash, F.lit(salt_buckets))).otherwise(F.lit(0)).cast("int")
     ).drop(_HOT)
     salted_build = (
         build.join(hot_table, key, "left")

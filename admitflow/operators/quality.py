@@ -15,6 +15,7 @@ from admitflow.operators.joins import salted_join
 
 _KEY = "_ref_key"
 _MATCHED = "_has_parent"
+_ROWS = "_child_rows"
 
 
 def _parent_keys(parents: DataFrame, parent_key: str) -> DataFrame:
@@ -62,10 +63,10 @@ WHERE b.patient_id IS NOT NULL
 
 
 def _flag_orphans(children: DataFrame, parents: DataFrame, child_key: str, parent_key: str) -> DataFrame:
-    keyed = _child_with_key(children, child_key).select(_KEY)
+    keyed = _child_with_key(children, child_key).groupBy(_KEY).agg(F.count(F.lit(1)).alias(_ROWS))
     marked_parents = _parent_keys(parents, parent_key).withColumn(_MATCHED, F.lit(True))
-    return salted_join(keyed, marked_parents, _KEY, "left").select(
-        _KEY, F.coalesce(F.col(_MATCHED), F.lit(False)).alias(_MATCHED)
+    return keyed.join(marked_parents, _KEY, "left").select(
+        _KEY, _ROWS, F.coalesce(F.col(_MATCHED), F.lit(False)).alias(_MATCHED)
     )
 
 
@@ -79,32 +80,37 @@ def integrity_report(
 ) -> DataFrame:
     """One row: child rows, orphan rows, and distinct orphan references (all missing ones count as one).
 
-    A single left join marks each child row, and a single aggregate produces the three counts. With
+    Child rows are counted per reference before the join, so a reference with very many rows adds one. With
     ``approximate`` the distinct count comes from a HyperLogLog sketch of fixed size.
     """
     return integrity_counts(_flag_orphans(children, parents, child_key, parent_key), approximate, rsd)
 
 
 def flag_orphans(children: DataFrame, parents: DataFrame, child_key: str = "patient_id", parent_key: str = "patient_id") -> DataFrame:
-    """One narrow row per child row: its reference as a key (null when missing) and whether it matched."""
+    """One row per distinct reference (null when missing): its number of child rows and whether it matched."""
     return _flag_orphans(children, parents, child_key, parent_key)
 
 
 def orphan_keys(flagged: DataFrame) -> DataFrame:
     """The distinct references of orphan rows (null standing for every missing reference)."""
-    return flagged.where(~F.col(_MATCHED)).select(F.col(_KEY).alias("patient_id")).distinct()
+    return orphan_key_counts(flagged).select("patient_id")
+
+
+def orphan_key_counts(flagged: DataFrame) -> DataFrame:
+    """The distinct references of orphan rows with their number of rows, as (patient_id, bill_count)."""
+    return flagged.where(~F.col(_MATCHED)).select(F.col(_KEY).alias("patient_id"), F.col(_ROWS).alias("bill_count"))
 
 
 def integrity_counts(flagged: DataFrame, approximate: bool = False, rsd: float = 0.01) -> DataFrame:
-    """The three integrity counts from rows marked by ``flag_orphans``."""
+    """The three integrity counts from references marked by ``flag_orphans``."""
     orphan = ~F.col(_MATCHED)
     orphan_key = F.when(orphan, F.col(_KEY))
     distinct = F.approx_count_distinct(orphan_key, rsd) if approximate else F.count_distinct(orphan_key)
     any_missing = F.max(F.when(orphan & F.col(_KEY).isNull(), 1).otherwise(0))
     return flagged.agg(
-        F.count(F.lit(1)).alias("total_billing_records"),
-        F.count_if(orphan).alias("records_without_valid_patient"),
-        (distinct + any_missing).cast("long").alias("invalid_patient_ids_found"),
+        F.coalesce(F.sum(_ROWS), F.lit(0)).alias("total_billing_records"),
+        F.coalesce(F.sum(F.when(orphan, F.col(_ROWS))), F.lit(0)).alias("records_without_valid_patient"),
+        F.coalesce(distinct + any_missing, F.lit(0)).cast("long").alias("invalid_patient_ids_found"),
     )
 
 

@@ -72,7 +72,9 @@ def correlation_matrix(features: DataFrame, columns: tuple[str, ...] = FEATURE_C
     value = F.when(F.col("col_a") == F.col("col_b"), F.lit(1.0)).otherwise(
         F.least(F.greatest(F.col("sxy") / denom, F.lit(-1.0)), F.lit(1.0))
     )
-    per_pair = sums.select(
+    # Every pair has its row, also when no bill matches a patient.
+    every = features.sparkSession.range(len(pairs)).select(F.col("id").cast("int").alias("k"))
+    per_pair = every.join(F.broadcast(sums), "k", "left").select(
         F.element_at(names_a, F.col("k") + 1).alias("col_a"),
         F.element_at(names_b, F.col("k") + 1).alias("col_b"),
         "n", "sxx", "syy", "sxy",

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from admitflow.operators import analytics, revenue, stats
-from admitflow.sources.tables import bill_records, patient_records
+from admitflow.operators import analytics, revenue, stats, stays
+from admitflow.sources.tables import bill_records, patient_records, read_table
 
 
 def avg_cost_by_diagnosis_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,3 +74,15 @@ def monthly_revenue_by_ward_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 def provider_payment_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revenue.provider_payment_mix(bill_records(spark, tables_dir))
+
+
+def readmissions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stays.readmissions(read_table(spark, tables_dir, "admission_records"))
+
+
+def ward_daily_census_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stays.ward_daily_census(read_table(spark, tables_dir, "admission_records"))
+
+
+def stale_pending_bills_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stays.stale_pending_bills(bill_records(spark, tables_dir), patient_records(spark, tables_dir))

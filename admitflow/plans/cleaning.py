@@ -119,13 +119,13 @@ def billing_integrity(
     """Referential-integrity counters of cleaned bills against cleaned patients; nothing is removed.
 
     Bills are matched to patients once; the counts and, when a path is given, the distinct invalid
-    patient ids written there both come from that one marked (narrow, persisted) table.
+    patient ids written there as JSON lines both come from that one marked (narrow, persisted) table.
     """
     flagged = flag_orphans(cleaned_bills, cleaned_patients).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         row = integrity_counts(flagged).first()
         if invalid_ids_path:
-            orphan_keys(flagged).write.mode("overwrite").parquet(invalid_ids_path)
+            orphan_keys(flagged).write.mode("overwrite").option("ignoreNullFields", "false").json(invalid_ids_path)
     finally:
         flagged.unpersist()
     return [(m, None, int(row[m])) for m in ("total_billing_records", "records_without_valid_patient", "invalid_patient_ids_found")]

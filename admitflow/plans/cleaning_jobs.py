@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from admitflow.functions.missing import normalize_missing
 from admitflow.operators import cleaning, outliers, quality
 from admitflow.operators.cleaning import nan_to_null
-from admitflow.plans.cleaning import Cleaned, clean_billing, clean_patients, run_cleaning
+from admitflow.plans.cleaning import billing_integrity, clean_and_write_both, clean_patients, counters_frame, run_cleaning
 from admitflow.schemas import AMOUNT_COLUMNS, BILL_TEXT_COLUMNS, DATE_COLUMNS, PATIENT_TEXT_COLUMNS
 from admitflow.session import new_run_dir
 from admitflow.sources.tables import billing_raw, patients_raw, table_path
@@ -88,21 +88,32 @@ def date_format_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.date_format_profile(patients_raw(spark, tables_dir), list(DATE_COLUMNS))
 
 
-def _write_and_read(spark: SparkSession, cleaned: Cleaned, purpose: str) -> DataFrame:
-    path = f"{new_run_dir(spark, purpose)}/table"
-    cleaned.table.write.mode("overwrite").parquet(path)
-    cleaned.release()
-    return spark.read.parquet(path)
-
-
 def clean_patients_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean the raw admissions, write them, and return the written table."""
-    return _write_and_read(spark, clean_patients(patients_raw(spark, tables_dir)), "clean-patients")
+    """Clean the raw admissions, write them and the step counters, and return the written table."""
+    out = new_run_dir(spark, "clean-patients")
+    cleaned = clean_patients(patients_raw(spark, tables_dir))
+    cleaned.table.write.mode("overwrite").parquet(f"{out}/table")
+    cleaned.release()
+    counters_frame(spark, "patients", cleaned.counters).write.mode("overwrite").parquet(f"{out}/counters")
+    return spark.read.parquet(f"{out}/table")
 
 
 def clean_billing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean the raw bills, write them, and return the written table."""
-    return _write_and_read(spark, clean_billing(billing_raw(spark, tables_dir)), "clean-billing")
+    """Clean the raw bills, audit them against the cleaned patients, write bills and counters, return the bills."""
+    out = new_run_dir(spark, "clean-billing")
+    patients, bills = f"{out}/patients", f"{out}/table"
+    counters = clean_and_write_both(patients_raw(spark, tables_dir), billing_raw(spark, tables_dir), patients, bills)[1]
+    audit = billing_integrity(spark.read.parquet(bills), spark.read.parquet(patients), f"{out}/invalid_patient_ids")
+    counters_frame(spark, "billing", counters + audit).write.mode("overwrite").parquet(f"{out}/counters")
+    return spark.read.parquet(bills)
+
+
+def invalid_patient_ids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every patient id that cleaned bills name but no cleaned patient has, with its number of bills."""
+    out = new_run_dir(spark, "invalid-patient-ids")
+    clean_and_write_both(patients_raw(spark, tables_dir), billing_raw(spark, tables_dir), f"{out}/patients", f"{out}/billing")
+    flagged = quality.flag_orphans(spark.read.parquet(f"{out}/billing"), spark.read.parquet(f"{out}/patients"))
+    return quality.orphan_key_counts(flagged)
 
 
 def cleaning_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:

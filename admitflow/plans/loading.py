@@ -96,33 +96,30 @@ def append_to_store(spark: SparkSession, store: TableStore, batch: DataFrame, st
 def upsert_into_store(spark: SparkSession, store: TableStore, batch: DataFrame, staging_path: str) -> DataFrame:
     """Merge a conformed patient batch into the stored patients by key; return the rejected batch rows.
 
-    The merged table is staged first, then replaces the stored one, so the table is never read and
-    overwritten by the same plan. Dependent bills are kept: an upsert changes no keys.
+    The merged table is written beside the stored one and switched to last, so a stop at any point leaves
+    either the old or the new table, and a rerun merges again. Bills are kept: an upsert changes no keys.
     """
     from admitflow.operators.constraints import upsert_batch
 
     merged, rejected = upsert_batch(store.read("patients"), batch)
-    merged.write.mode("overwrite").parquet(f"{staging_path}/merged")
     rejected.write.mode("overwrite").parquet(f"{staging_path}/rejected")
-    spark.read.parquet(f"{staging_path}/merged").write.insertInto(store.qualified("patients"), overwrite=True)
+    store.publish(merged, "patients")
     return spark.read.parquet(f"{staging_path}/rejected")
 
 
 def cascade_delete_in_store(spark: SparkSession, store: TableStore, requests: DataFrame, staging_path: str) -> DataFrame:
     """Delete the requested patients and all their bills from the store; return the removed rows.
 
-    Survivors of both tables are staged first; then patients are replaced (which empties the
-    dependent bills) and the surviving bills are written back, so no stored bill names a deleted
-    patient at any point.
+    The surviving bills are switched to first, then the surviving patients, so no stored bill names a
+    deleted patient at any point. A rerun after a stop finds the same survivors and ends with the same
+    tables.
     """
     from admitflow.operators.constraints import cascade_delete
 
     removed, kept_patients, kept_bills = cascade_delete(requests, store.read("patients"), store.read("billing"))
     removed.write.mode("overwrite").parquet(f"{staging_path}/removed")
-    kept_patients.write.mode("overwrite").parquet(f"{staging_path}/patients")
-    kept_bills.write.mode("overwrite").parquet(f"{staging_path}/billing")
-    store.load(spark.read.parquet(f"{staging_path}/patients"), "patients", "replace")
-    store.load(spark.read.parquet(f"{staging_path}/billing"), "billing", "replace")
+    store.publish(kept_bills, "billing")
+    store.publish(kept_patients, "patients")
     return spark.read.parquet(f"{staging_path}/removed")
 
 

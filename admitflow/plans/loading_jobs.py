@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from admitflow.operators import constraints
 from admitflow.plans.cleaning import clean_and_write_both, clean_patients
 from admitflow.plans.loading import check_load, run_load
+from admitflow.plans.merging import change_log, merge_extracts
 from admitflow.session import new_run_dir
 from admitflow.sources.catalog import TableStore
 from admitflow.sources.tables import bill_records, billing_raw, patient_records, patients_raw, purge_requests
@@ -67,18 +68,32 @@ def _batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def append_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """patient_records after appending the new, valid keys of the cleaned patient batch."""
+    """patient_records after appending the new, valid keys of the cleaned batch; rejected rows are written with their reason."""
     stored = patient_records(spark, tables_dir)
-    accepted, _rejected = constraints.append_batch(stored, _batch(spark, tables_dir))
+    accepted, rejected = constraints.append_batch(stored, _batch(spark, tables_dir))
+    rejected.write.mode("overwrite").parquet(f"{new_run_dir(spark, 'append-load')}/rejected")
     return stored.unionByName(accepted.select(stored.columns))
 
 
 def upsert_patient_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """patient_records with the cleaned patient batch merged in by patient_id."""
-    merged, _rejected = constraints.upsert_batch(patient_records(spark, tables_dir), _batch(spark, tables_dir))
+    """patient_records with the cleaned batch merged in by patient_id; rejected rows are written with their reason."""
+    merged, rejected = constraints.upsert_batch(patient_records(spark, tables_dir), _batch(spark, tables_dir))
+    rejected.write.mode("overwrite").parquet(f"{new_run_dir(spark, 'upsert-patients')}/rejected")
     return merged
 
 
+def patient_change_log_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored patient field that merging the cleaned batch overwrites, with its old and new value."""
+    return change_log(patient_records(spark, tables_dir), _batch(spark, tables_dir))
+
+
+def daily_merge_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean both extracts, merge them into the stored tables, and return what became of every cleaned row."""
+    run_dir = new_run_dir(spark, "daily-merge")
+    patients, bills = _cleaned_inputs(spark, tables_dir, run_dir)
+    return merge_extracts(spark, patients, bills, patient_records(spark, tables_dir), bill_records(spark, tables_dir), run_dir)
+
+
 def cascade_delete_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply the purge requests: write the surviving tables, return the removed rows."""
     run_dir = new_run_dir(spark, "cascade-delete")

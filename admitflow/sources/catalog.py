@@ -7,9 +7,11 @@ any write, and a replace of a parent first empties the tables that depend on it.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from admitflow.schemas import BILLING_DDL, PATIENTS_DDL
 
@@ -51,17 +53,28 @@ class TableStore:
     def read(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))
 
+    def publish(self, df: DataFrame, name: str) -> None:
+        """Make ``df`` the table's content: written to a folder of its own, then switched to in one step.
+
+        A stop before the switch leaves the table as it was, and ``df`` may be computed from the table
+        itself. Earlier versions stay in their folders until the store's owner clears them.
+        """
+        schema = self.read(name).schema
+        path = f"{self.location(name)}-{uuid.uuid4().hex[:12]}"
+        df.select([F.col(f.name).cast(f.dataType) for f in schema]).write.parquet(path)
+        self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{path}'")
+        self.spark.catalog.refreshTable(self.qualified(name))
+
     def truncate(self, name: str) -> None:
-        """Empty a table, keeping its definition (an overwrite with no rows; works for external tables)."""
-        empty = self.spark.createDataFrame([], self.read(name).schema)
-        empty.write.insertInto(self.qualified(name), overwrite=True)
+        """Empty a table, keeping its definition."""
+        self.publish(self.read(name).limit(0), name)
 
     def load(self, df: DataFrame, name: str, mode: str = "replace") -> None:
         """Load rows by column name, in table order.
 
-        ``replace`` empties the dependent tables, then overwrites this one (definition kept);
+        ``replace`` empties the dependent tables, then replaces this one (definition kept);
         ``append`` adds the rows; ``fail`` raises before writing anything when the table exists.
-        The rows must not be computed from the table being replaced; stage them first if they are.
+        Appended rows must not be computed from the table itself; stage them first if they are.
         """
         if mode not in ("replace", "append", "fail"):
             raise ValueError(f"unknown load mode: {mode}")
@@ -76,14 +89,12 @@ class TableStore:
             for child in self.dependents.get(name, []):
                 if self.exists(child):
                     self.truncate(child)
-            ordered.write.insertInto(self.qualified(name), overwrite=True)
+            self.publish(ordered, name)
         else:
             ordered.write.insertInto(self.qualified(name), overwrite=False)
 
     def row_counts(self) -> DataFrame:
         """Row count of each declared table, as (table_name, row_count)."""
-        from pyspark.sql import functions as F
-
         parts = [
             self.read(name).select(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
             for name in self.ddl
