@@ -39,7 +39,7 @@ def fraction_of(id_col: str, parts: int) -> Column:
     return F.crc32(F.coalesce(F.col(id_col).cast("string"), F.lit(""))) % parts
 
 
-def text_chunks(texts: pa.Array, limit: int = 1 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def text_chunks(texts: pa.Array, limit: int = 1 << 18) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut a string column into runs of rows of about ``limit`` bytes (one longer text is a run of its own).
 
     Yields the first row, the run's bytes, and the byte offset of each row's start plus the end.

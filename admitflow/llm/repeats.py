@@ -38,7 +38,7 @@ _powers: dict[int, np.ndarray] = {}
 def _powers_of(base: int, n: int) -> np.ndarray:
     known = _powers.get(base)
     if known is None or len(known) < n:
-        factors = np.full(max(n, 1 << 21), base, np.uint64)
+        factors = np.full(max(n, 1 << 19), base, np.uint64)
         factors[0] = 1
         _powers[base] = known = np.cumprod(factors, dtype=np.uint64)
     return known[:n]
