@@ -2,35 +2,27 @@
 
 Every choice comes from a seeded hash of the row key (and column name), never from row order or a
 random generator, so the same seed picks the same rows and cells however the data is split, and a
-retried task repeats exactly what the failed one did. Exact counts ("the n lowest hashes") use an
-ordered limit when n is small and global positions over range partitions when n is large, never a
-sort of the whole table in one task.
+retried task repeats exactly what the failed one did. Exact counts ("the n lowest hashes") use global
+positions over range partitions, never a sort of the whole table in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from admitflow.functions.dates import render_date
 from admitflow.functions.hashing import seeded_bucket, seeded_hash
-from admitflow.operators.order_stats import SINGLE_TASK_TOP_LIMIT, with_running_weight
+from admitflow.operators.order_stats import lowest_ranked
 
 _H = "_seed_hash"
 _RANK = "_rank"
 
 
-def ranked_lowest(df: DataFrame, key: str, seed: int, m: int, single_task_limit: int = SINGLE_TASK_TOP_LIMIT) -> DataFrame:
+def ranked_lowest(df: DataFrame, key: str, seed: int, m: int) -> DataFrame:
     """The m rows with the lowest seeded hash of ``key``, each with its 1-based ``_rank``."""
-    hashed = df.withColumn(_H, seeded_hash(seed, F.col(key)))
-    if m <= 0:
-        return hashed.limit(0).withColumn(_RANK, F.lit(0).cast("long")).drop(_H)
-    if m <= single_task_limit:
-        top = hashed.orderBy(_H, key).limit(m)
-        return top.withColumn(_RANK, F.row_number().over(Window.orderBy(_H, key)).cast("long")).drop(_H)
-    ranked = with_running_weight(hashed, [_H, key], None, _RANK)
-    return ranked.where(F.col(_RANK) <= m).drop(_H)
+    return lowest_ranked(df.withColumn(_H, seeded_hash(seed, F.col(key))), _H, key, m, _RANK).drop(_H)
 
 
 def default_count(df: DataFrame, rate: float) -> int:
@@ -91,26 +83,23 @@ def inject_orphans(
 def inject_nulls(df: DataFrame, seed: int, n: int, key: str, columns: list[str] | None = None) -> DataFrame:
     """Blank n seeded draws of (row, non-key column); the key never changes.
 
-    The n rows with the lowest seeded hashes of the key are drawn (without replacement), and each
-    drawn row's column comes from a second seeded hash of its key. So exactly n rows are hit, at most
-    n cells change (fewer where a drawn cell was already null), and the choice does not depend on
-    how the data is split.
+    Every draw picks a row by its place in seeded hash order and a column, both from hashes of the draw's
+    number. A row, and even a cell, may be drawn more than once, so at most n cells change, and the
+    choice does not depend on how the data is split.
     """
     targets = [c for c in (columns or df.columns) if c != key]
-    if n <= 0 or not targets:
+    rows = df.count()
+    if n <= 0 or not targets or not rows:
         return df
-    drawn = ranked_lowest(df.select(key), key, seed, n).select(
-        key, seeded_bucket(seed, len(targets), F.col(key), F.lit("column")).alias("_col")
+    draws = df.sparkSession.range(n).select(
+        (F.pmod(seeded_hash(seed, F.col("id"), F.lit("row")), F.lit(rows)) + 1).alias(_RANK),
+        seeded_bucket(seed, len(targets), F.col("id"), F.lit("column")).alias("_col"),
     )
-    marked = df.join(drawn, key, "left")
-    out = []
-    for c in df.columns:
-        if c in targets:
-            hit = F.coalesce(F.col("_col") == F.lit(targets.index(c)), F.lit(False))
-            out.append(F.when(hit, F.lit(None).cast(df.schema[c].dataType)).otherwise(F.col(c)).alias(c))
-        else:
-            out.append(F.col(c))
-    return marked.select(out)
+    drawn = draws.groupBy(_RANK).agg(F.collect_set("_col").alias("_cols"))
+    hit = ranked_lowest(df.select(key), key, seed, rows).join(drawn, _RANK).select(key, "_cols")
+    marked = df.join(hit, key, "left")
+    blank = {c: F.coalesce(F.array_contains("_cols", k), F.lit(False)) for k, c in enumerate(targets)}
+    return marked.select([F.when(~blank[c], F.col(c)).alias(c) if c in blank else F.col(c) for c in df.columns])
 
 
 def inject_duplicates(df: DataFrame, seed: int, n: int, key: str) -> DataFrame:

@@ -8,9 +8,9 @@ no duplicate matches, which holds for the patient and key tables these joins use
 
 Hot keys are found on a seeded sample of the probe side, so finding them shuffles about 1% of the
 keys. A key holding a large share of the rows cannot hide from a 1% sample; a key that is missed
-only loses the speed-up, never rows. The set of hot keys has at most (probe rows / hot_rows) members,
-so broadcasting it is bounded by construction; everything else is an ordinary shuffled join that
-adaptive execution may still turn into a broadcast, or split further, at run time.
+only loses the speed-up, never rows. The hot keys, at most (probe rows / hot_rows), are written once, so
+both sides of the join see the same ones, and are then broadcast; the join itself is an ordinary
+shuffled one that adaptive execution may still turn into a broadcast, or split further, at run time.
 """
 
 from __future__ import annotations
@@ -18,11 +18,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from admitflow.session import checkpoint_root
+
 DEFAULT_HOT_ROWS = 2_000_000
 DEFAULT_SALT_BUCKETS = 64
 DEFAULT_SAMPLE_FRACTION = 0.01
-# Up to this many hot keys are inlined in the plan as a literal list; more are joined as a table.
-MAX_LITERAL_HOT_KEYS = 1000
 
 _SALT = "_salt"
 _HOT = "_hot_key"
@@ -53,33 +53,21 @@ def salted_join(
 ) -> DataFrame:
     """``probe.join(build, key, how)`` for how in inner, left, left_semi, left_anti, with hot keys salted.
 
-    ``build`` must carry each key at most once. Rows with a null key never match, as in SQL, and are spread over all tasks. Hot keys
-    are looked up first with one job over the sample: with none, no build row is copied; with a
-    few, they are inlined as literals; with many (at most probe rows / ``hot_rows``), they are joined
-    in as a broadcast table.
+    ``build`` must carry each key at most once. Rows with a null key never match, as in SQL, and are
+    spread over all tasks, since outer and anti joins keep them. The plan has the same shape whether
+    there are many hot keys or none.
     """
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type for salting: {how}")
-    hot = hot_keys(probe, key, hot_rows, sample_fraction)
-    found = [r[0] for r in hot.select(key).limit(MAX_LITERAL_HOT_KEYS + 1).collect()]
-    row_hash = F.xxhash64(*[F.col(c) for c in probe.columns])
-    if not found and how in ("inner", "left_semi"):
-        return probe.join(build, key, how)
+    checkpoint_root(probe.sparkSession)
+    hot = F.broadcast(hot_keys(probe, key, hot_rows, sample_fraction).checkpoint())
     spread = F.sequence(F.lit(0), F.lit(salt_buckets - 1))
-    if len(found) <= MAX_LITERAL_HOT_KEYS:
-        # Rows without a key match nothing but are kept by outer and anti joins: they are spread too.
-        is_hot = F.col(key).isNull() | (F.col(key).isin(found) if found else F.lit(False))
-        salted_probe = probe.withColumn(
-            _SALT, F.when(is_hot, F.pmod(row_hash, F.lit(salt_buckets))).otherwise(F.lit(0)).cast("int")
-        )
-        salted_build = build.withColumn(_SALT, F.explode(F.when(is_hot, spread).otherwise(F.array(F.lit(0)))))
-        return salted_probe.join(salted_build, [key, _SALT], how).drop(_SALT)
-    hot_table = F.broadcast(hot)
-    salted_probe = probe.join(hot_table, key, "left").withColumn(
-        _SALT, F.when(F.col(_HOT) | F.col(key).isNull(), F.pmod(row_hash, F.lit(salt_buckets))).otherwise(F.lit(0)).cast("int")
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in probe.columns]), F.lit(salt_buckets))
+    salted_probe = probe.join(hot, key, "left").withColumn(
+        _SALT, F.when(F.col(_HOT) | F.col(key).isNull(), salt).otherwise(F.lit(0)).cast("int")
     ).drop(_HOT)
     salted_build = (
-        build.join(hot_table, key, "left")
+        build.join(hot, key, "left")
         .withColumn(_SALT, F.explode(F.when(F.col(_HOT), spread).otherwise(F.array(F.lit(0)))))
         .drop(_HOT)
     )

@@ -1,4 +1,4 @@
-"""Order statistics that stay distributed: global positions, exact quantiles, the n smallest rows.
+"""Order statistics that stay distributed: global positions, exact quantiles, the n lowest hashes.
 
 Spark's exact ``percentile`` merges every distinct value of a column into one task, and a window with
 no partition key sorts a whole table in one task. Both break when a column has billions of values.
@@ -84,19 +84,11 @@ def _lerp(a: float, b: float, t: float) -> float:
     return b - diff * (1 - t) if t >= 0.5 else a + diff * t
 
 
-# Accuracy of the sketch that brackets each wanted position, and the most values a bracket may hold
-# before a column takes the range-partitioned path instead.
+# Accuracy of the sketch that brackets each wanted position, and how many values all brackets together
+# may hold before they are read off.
 BRACKET_ACCURACY = 10_000
-BRACKET_VALUE_LIMIT = 1_000_000
-
-
-def value_histogram(df: DataFrame, columns: list[str]) -> DataFrame:
-    """(column_name, value, weight): how often each non-missing value occurs, per column.
-
-    A hash aggregate combined map-side, so its size is the number of distinct values, however many
-    rows repeat them.
-    """
-    return _long_values(df, columns).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("weight"))
+FEW_VALUES = 100_000
+_GRID = 1000
 
 
 def _wanted_ranks(p: float, n: int) -> tuple[int, int, float]:
@@ -105,63 +97,6 @@ def _wanted_ranks(p: float, n: int) -> tuple[int, int, float]:
     return lo, math.ceil(pos), pos - lo
 
 
-def _rank_filter(probabilities: list[float]):
-    wanted = []
-    for p in probabilities:
-        pos = F.lit(float(p)) * (F.col("n") - 1).cast("double")
-        for r in (F.floor(pos), F.ceil(pos)):
-            wanted.append((F.col("first_pos") <= r) & (r < F.col("end_pos")))
-    return F.greatest(*wanted) if len(wanted) > 1 else wanted[0]
-
-
-def _interpolate(hits, columns: list[str], probabilities: list[float]) -> dict[str, list[float | None]]:
-    by_column: dict[str, list] = {c: [] for c in columns}
-    for row in hits:
-        by_column[row["column_name"]].append(row)
-    result: dict[str, list[float | None]] = {}
-    for c in columns:
-        rows = by_column[c]
-        if not rows:
-            result[c] = [None] * len(probabilities)
-            continue
-        n = rows[0]["n"]
-
-        def value_at(rank: int) -> float:
-            for row in rows:
-                if row["first_pos"] <= rank < row["end_pos"]:
-                    return row["value"]
-            raise RuntimeError(f"position {rank} of {c} not located")
-
-        values = []
-        for p in probabilities:
-            lo, hi, frac = _wanted_ranks(p, n)
-            values.append(_lerp(value_at(lo), value_at(hi), frac))
-        result[c] = values
-    return result
-
-
-def _distributed_quantiles(df: DataFrame, columns: list[str], probabilities: list[float]) -> dict[str, list[float | None]]:
-    """Exact quantiles with every task bounded: histogram, range partitions, global positions."""
-    hist = value_histogram(df, columns)
-    ranked = with_running_weight(hist, ["column_name", "value"], "weight", "cum_end")
-    col_totals = hist.groupBy("column_name").agg(F.sum("weight").alias("n"))
-    col_starts = col_totals.select(
-        "column_name",
-        "n",
-        F.coalesce(
-            F.sum("n").over(Window.orderBy("column_name").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("col_start"),
-    )
-    located = ranked.join(F.broadcast(col_starts), "column_name").select(
-        "column_name",
-        "value",
-        "n",
-        (F.col("cum_end") - F.col("col_start") - F.col("weight")).alias("first_pos"),
-        (F.col("cum_end") - F.col("col_start")).alias("end_pos"),
-    )
-    return _interpolate(located.where(_rank_filter(probabilities)).collect(), columns, probabilities)
-
-
 def _merged_intervals(brackets: list[tuple[float, float]]) -> list[tuple[float, float]]:
     merged: list[list[float]] = []
     for lo, hi in sorted(brackets):
@@ -181,17 +116,52 @@ def _segment(value, intervals: list[tuple[float, float]]):
     return expr
 
 
+def _narrowed(
+    df: DataFrame, brackets: dict[tuple[str, float], tuple[float, float]], counts: dict[str, int], accuracy: int
+) -> tuple[dict[tuple[str, float], tuple[float, float]], float]:
+    """Smaller brackets around the same positions, and the most values that stand strictly inside them.
+
+    One pass with fixed-size state: per bracket the exact number of values up to its low end and inside
+    it, and a sketch of those inside. Copies of an end are never inside, so a frequent value cannot stall it.
+    """
+    aggs = []
+    for k, ((c, _), (low, high)) in enumerate(brackets.items()):
+        value = F.col(c).cast("double")
+        inside = (value > low) & (value < high)
+        grid = F.percentile_approx(F.when(inside, value), [i / _GRID for i in range(_GRID + 1)], accuracy)
+        aggs += [F.count_if(value <= low).alias(f"upto{k}"), F.count_if(inside).alias(f"inside{k}"), grid.alias(f"grid{k}")]
+    row = df.agg(*aggs).first()
+    found, left = {}, 0.0
+    margin = 1 + math.ceil(2 * _GRID / accuracy)
+    for k, ((c, p), (low, high)) in enumerate(brackets.items()):
+        first, last, _ = _wanted_ranks(p, counts[c])
+        inside, grid = row[f"inside{k}"], row[f"grid{k}"]
+        first, last = first - row[f"upto{k}"], last - row[f"upto{k}"]
+        if last < 0:
+            high = low
+        elif first >= inside:
+            low = high
+        else:
+            below = math.floor(first / inside * _GRID) - margin
+            above = math.ceil((last + 1) / inside * _GRID) + margin
+            low, high = grid[below] if below >= 0 else low, grid[above] if above <= _GRID else high
+        found[c, p] = (low, high)
+        left += inside * ((2 * margin + 3) / _GRID + 2 / accuracy)
+    return found, left
+
+
 def _bracketed_quantiles(
-    df: DataFrame, columns: list[str], probabilities: list[float], counts: dict[str, int], sketch: dict[str, list]
+    df: DataFrame, columns: list[str], probabilities: list[float], counts: dict[str, int],
+    brackets: dict[tuple[str, float], tuple[float, float]],
 ) -> dict[str, list[float | None]] | None:
-    """Resolve each wanted position exactly inside its sketch bracket; None if a bracket missed it.
+    """Resolve each wanted position exactly inside its bracket; None if a bracket missed it.
 
     One pass labels every value with its segment (a gap between brackets, or inside one) and counts
     per (column, segment, value-if-inside): gaps collapse to one row each, and only the distinct values
     inside brackets are kept, so the collected result is bounded by the bracket sizes.
     """
     intervals = {
-        c: _merged_intervals([(sketch[c][2 * j], sketch[c][2 * j + 1]) for j in range(len(probabilities))])
+        c: _merged_intervals([brackets[c, p] for p in probabilities])
         for c in columns
     }
     long = _long_values(df, columns)
@@ -235,22 +205,20 @@ def exact_quantiles(
     columns: list[str],
     probabilities: list[float],
     accuracy: int = BRACKET_ACCURACY,
-    bracket_limit: int = BRACKET_VALUE_LIMIT,
+    few: int = FEW_VALUES,
+    margin: float = 2.0,
 ) -> dict[str, list[float | None]]:
     """Exact, linearly interpolated quantiles of each column at sorted position p * (n - 1).
 
-    Null and NaN are left out; a column without values gives None. One pass computes each column's
-    value count and, from Spark's quantile sketch, a bracket around every wanted position (the sketch
-    misplaces a rank by at most n / ``accuracy``). A second pass counts the values between brackets and
-    collects the distinct values inside them, which are at most about 6n / ``accuracy``; the exact
-    values are then read off, and a position that fell outside every bracket sends the column to the
-    fallback. Columns whose brackets could exceed ``bracket_limit`` values
-    (very large n), or whose check fails, take the range-partitioned path, so no task or driver ever
-    holds an unbounded set of values.
+    Null and NaN are left out; a column without values gives None. The first pass counts each column's
+    values and brackets every wanted position with Spark's quantile sketch, which misplaces a rank by at
+    most n / ``accuracy``. Further passes narrow the brackets a hundredfold each until at most ``few``
+    values can be inside all of them together; the last pass counts those and reads the positions off.
+    A position outside its bracket is looked for again with a wider ``margin``.
     """
     if not columns:
         return {}
-    eps = 2.0 / accuracy
+    eps = margin / accuracy
     probes = [q for p in probabilities for q in (max(0.0, p - eps), min(1.0, p + eps))]
     aggs = []
     for c in columns:
@@ -258,16 +226,15 @@ def exact_quantiles(
         aggs += [F.count(value).alias(f"n_{c}"), F.percentile_approx(value, probes, accuracy).alias(f"s_{c}")]
     row = df.agg(*aggs).first()
     counts = {c: int(row[f"n_{c}"]) for c in columns}
-    result = {c: [None] * len(probabilities) for c in columns if counts[c] == 0}
-    bracketable = [c for c in columns if counts[c] > 0 and 6.0 * counts[c] / accuracy + 1 <= bracket_limit]
-    if bracketable:
-        found = _bracketed_quantiles(df, bracketable, probabilities, counts, {c: list(row[f"s_{c}"]) for c in bracketable})
-        if found is not None:
-            result.update(found)
-    rest = [c for c in columns if c not in result]
-    if rest:
-        result.update(_distributed_quantiles(df, rest, probabilities))
-    return {c: result[c] for c in columns}
+    filled = [c for c in columns if counts[c]]
+    brackets = {(c, p): tuple(row[f"s_{c}"][2 * j : 2 * j + 2]) for c in filled for j, p in enumerate(probabilities)}
+    inside = sum(counts[c] * (2 * eps + 2 / accuracy) for c, _ in brackets)
+    while inside > few:
+        brackets, inside = _narrowed(df, brackets, counts, accuracy)
+    found = _bracketed_quantiles(df, filled, probabilities, counts, brackets) if filled else {}
+    if found is None:
+        return exact_quantiles(df, columns, probabilities, accuracy, few, 10 * margin)
+    return {c: found.get(c, [None] * len(probabilities)) for c in columns}
 
 
 def approx_quantiles(
@@ -289,19 +256,14 @@ def approx_quantiles(
     return {c: (list(row[c]) if row[c] is not None else [None] * len(probabilities)) for c in columns}
 
 
-# Up to this many rows, a top-n is taken with Spark's TakeOrderedAndProject: each task keeps its n
-# best rows and one task merges them, so that task holds at most n rows per input partition.
-SINGLE_TASK_TOP_LIMIT = 100_000
-
-
-def lowest_n(df: DataFrame, order_cols: list[str], n: int, single_task_limit: int = SINGLE_TASK_TOP_LIMIT) -> DataFrame:
-    """The n rows that come first in ``order_cols`` order.
+def lowest_ranked(df: DataFrame, hash_col: str, key: str, n: int, out_col: str = "rank") -> DataFrame:
+    """The n rows that come first in order of a hash and then a key, each with its position from 1 on.
 
-    Small n uses an ordinary ordered limit; large n (a fixed share of a huge table) is chosen by global
-    position over range partitions, so no task ever sorts or holds the n rows alone.
+    A sketch of the hashes gives a cutoff slightly above the n-th one; only rows up to it are ordered,
+    over range partitions, so no task holds the n rows alone.
     """
-    if n <= 0:
-        return df.limit(0)
-    if n <= single_task_limit:
-        return df.orderBy(*[F.col(c).asc_nulls_first() for c in order_cols]).limit(n)
-    return with_running_weight(df, order_cols, None, "_position").where(F.col("_position") <= n).drop("_position")
+    steps = [i / _GRID for i in range(_GRID + 1)]
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.percentile_approx(hash_col, steps, BRACKET_ACCURACY).alias("grid")).first()
+    at = math.ceil(max(n, 0) / max(row["n"], 1) * _GRID) + 1
+    near = df.where(F.col(hash_col) <= row["grid"][at]) if at <= _GRID and row["n"] else df
+    return with_running_weight(near, [hash_col, key], None, out_col).where(F.col(out_col) <= n)

@@ -51,7 +51,7 @@ def accept_bills_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Inside a micro-batch the join is an ordinary batch join: adaptive execution applies, and a
         # patient carrying many bills is salted. No broadcast is forced on the growing parent set.
-        first_time = batch.where(F.col("_first_seen") == F.col("_last_seen")).select(BILLING_RAW.fieldNames())
+        first_time = batch.where(F.col("_first_seen") == F.col("_last_seen")).select(BILLING_RAW.fieldNames()).persist()
         checked = salted_join(first_time, known, "patient_id", "left")
         reason = F.when(F.col("patient_id").isNull(), F.lit("missing_patient_id")).when(
             F.col("_known").isNull(), F.lit("unknown_patient")
@@ -60,6 +60,7 @@ def accept_bills_stream(
         write_batch(labelled.where(F.col("reason").isNull()).drop("reason"), run.path("accepted"), batch_id)
         write_batch(labelled.where(F.col("reason").isNotNull()), run.path("quarantine"), batch_id)
         labelled.unpersist()
+        first_time.unpersist()
 
     writer = (
         distinct_rows.writeStream.outputMode("update").foreachBatch(handle)

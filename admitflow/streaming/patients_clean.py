@@ -47,8 +47,9 @@ def clean_patients_stream(
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new_rows = batch.where(F.col("_first_seen") == F.col("_last_seen")).select(PATIENTS_RAW.fieldNames())
+        new_rows = batch.where(F.col("_first_seen") == F.col("_last_seen")).select(PATIENTS_RAW.fieldNames()).persist()
         write_batch(clean_patients_batch(new_rows), run.path("cleaned"), batch_id)
+        new_rows.unpersist()
 
     writer = (
         distinct_rows.writeStream.outputMode("update").foreachBatch(handle)

@@ -2,8 +2,8 @@
 
 Both are complete-mode streaming aggregates. Their state has one row per month or per status, so it
 is bounded by the calendar or the status list, not by the data; no watermark is set because a late,
-back-filled record must still count. After every batch the full current table is written, replacing
-the previous one, so readers always see counts over everything processed so far.
+back-filled record must still count. After every batch the full current table is written as one file
+beside the previous one, which stays until the next batch, so readers always find complete counts.
 """
 
 from __future__ import annotations
@@ -21,11 +21,19 @@ from admitflow.streaming.common import StreamRun, read_stream, start
 
 def _snapshot_writer(folder: str, finish):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        finish(batch).write.mode("overwrite").parquet(folder)
+        counts = finish(batch).withColumn("_batch", F.lit(batch_id)).coalesce(1)
+        counts.write.mode("overwrite").parquet(f"{folder}/slot={batch_id % 2}")
 
     return handle
 
 
+def _latest(spark: SparkSession, folder: str) -> DataFrame:
+    """The counts of the newest batch that was written."""
+    written = spark.read.parquet(folder)
+    newest = written.select(F.max("_batch")).scalar()
+    return written.where(F.col("_batch") == newest).drop("_batch", "slot")
+
+
 def monthly_admissions_stream(
     spark: SparkSession, patients_path: str, run: StreamRun,
     max_files_per_trigger: int | None = None, every: str | None = None,
@@ -44,7 +52,7 @@ def monthly_admissions_stream(
 
 
 def monthly_admissions(spark: SparkSession, run: StreamRun) -> DataFrame:
-    return spark.read.parquet(run.path("monthly")).orderBy(F.col("admission_month").asc_nulls_last())
+    return _latest(spark, run.path("monthly")).orderBy(F.col("admission_month").asc_nulls_last())
 
 
 def _with_percentage(batch: DataFrame) -> DataFrame:
@@ -72,6 +80,6 @@ def payment_status_stream(
 
 
 def payment_status_counts(spark: SparkSession, run: StreamRun) -> DataFrame:
-    return spark.read.parquet(run.path("status_counts")).orderBy(
+    return _latest(spark, run.path("status_counts")).orderBy(
         F.col("status_count").desc(), F.col("payment_status").asc_nulls_last()
     )

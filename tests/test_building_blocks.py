@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from admitflow.functions.dates import date_form, parse_mixed_date
 from admitflow.functions.rounding import round_ratio
 from admitflow.operators.joins import salted_join
-from admitflow.operators.order_stats import approx_quantiles, exact_quantiles, lowest_n, with_running_weight
+from admitflow.operators.order_stats import approx_quantiles, exact_quantiles, lowest_ranked, with_running_weight
 
 
 def test_running_weight_gives_every_position_once(spark):
@@ -24,14 +24,14 @@ def test_running_weight_gives_every_position_once(spark):
     assert [r["cum_weight"] for r in by_value] == list(range(1, 5001))
 
 
-@pytest.mark.parametrize("bracket_limit,accuracy", [(0, 10000), (10**9, 10000), (10**9, 50)])
-def test_exact_quantiles_match_numpy(spark, bracket_limit, accuracy):
+@pytest.mark.parametrize("few,accuracy", [(1, 10000), (10**9, 10000), (10**9, 50), (20, 50)])
+def test_exact_quantiles_match_numpy(spark, few, accuracy):
     rng = np.random.default_rng(7)
     values = np.concatenate([rng.integers(0, 50, 400).astype(float), [np.nan] * 5, [1000.0] * 3])
     rows = [(float(v) if not np.isnan(v) else float("nan"), None if i % 17 == 0 else float(v) * 2) for i, v in enumerate(values)]
     df = spark.createDataFrame(rows, "a double, b double")
     probs = [0.0, 0.25, 0.5, 0.75, 1.0]
-    got = exact_quantiles(df, ["a", "b"], probs, accuracy=accuracy, bracket_limit=bracket_limit)
+    got = exact_quantiles(df, ["a", "b"], probs, accuracy=accuracy, few=few)
     a = np.array([r[0] for r in rows if not np.isnan(r[0])])
     b = np.array([r[1] for r in rows if r[1] is not None and not np.isnan(r[1])])
     assert got["a"] == pytest.approx(list(np.quantile(a, probs)))
@@ -43,14 +43,14 @@ def test_exact_quantiles_heavy_value(spark):
     rows = [(7.0,)] * 3000 + [(float(i),) for i in range(200)]
     df = spark.createDataFrame(rows, "a double")
     values = np.array([r[0] for r in rows])
-    for limit in (0, 10**9):
-        got = exact_quantiles(df, ["a"], [0.1, 0.5, 0.99], accuracy=100, bracket_limit=limit)
+    for few in (10, 10**9):
+        got = exact_quantiles(df, ["a"], [0.1, 0.5, 0.99], accuracy=100, few=few)
         assert got["a"] == pytest.approx(list(np.quantile(values, [0.1, 0.5, 0.99])))
 
 
 def test_exact_quantiles_empty_column(spark):
     df = spark.createDataFrame([(None,), (float("nan"),)], "a double")
-    assert exact_quantiles(df, ["a"], [0.5], bracket_limit=0) == {"a": [None]}
+    assert exact_quantiles(df, ["a"], [0.5], few=1) == {"a": [None]}
     assert exact_quantiles(df, ["a"], [0.5]) == {"a": [None]}
 
 
@@ -61,12 +61,11 @@ def test_approx_quantile_rank_within_tolerance(spark):
     assert abs(below - 10000) <= 0.01 * 20000 + 2
 
 
-@pytest.mark.parametrize("limit", [0, 10**6])
-def test_lowest_n_both_paths(spark, limit):
+@pytest.mark.parametrize("n", [0, 1, 250, 3000, 4000])
+def test_lowest_ranked_matches_a_sort(spark, n):
     df = spark.range(0, 3000).select(F.xxhash64("id").alias("h"), "id")
-    got = sorted(r["id"] for r in lowest_n(df, ["h", "id"], 250, single_task_limit=limit).collect())
-    expected = sorted(r["id"] for r in df.orderBy("h", "id").limit(250).collect())
-    assert got == expected
+    got = [r["id"] for r in lowest_ranked(df, "h", "id", n).orderBy("rank").collect()]
+    assert got == [r["id"] for r in df.orderBy("h", "id").collect()][:n]
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -83,15 +82,12 @@ def test_salted_join_equals_plain_join(spark, how):
         assert sorted(map(tuple, salted.select(columns).collect()), key=repr) == plain
 
 
-def test_salted_join_with_many_hot_keys(spark, monkeypatch):
-    from admitflow.operators import joins
-
-    monkeypatch.setattr(joins, "MAX_LITERAL_HOT_KEYS", 2)
+def test_salted_join_with_many_hot_keys(spark):
     probe = spark.createDataFrame([(f"k{i % 5}", i) for i in range(200)] + [(None, -1)], "k string, v int")
     build = spark.createDataFrame([(f"k{i}", i) for i in range(4)], "k string, w int")
     for how in ("inner", "left_anti"):
         plain = sorted(map(tuple, probe.join(build, "k", how).collect()), key=repr)
-        salted = joins.salted_join(probe, build, "k", how, hot_rows=5, salt_buckets=4, sample_fraction=1.0)
+        salted = salted_join(probe, build, "k", how, hot_rows=5, salt_buckets=4, sample_fraction=1.0)
         assert sorted(map(tuple, salted.select(probe.join(build, "k", how).columns).collect()), key=repr) == plain
 
 
