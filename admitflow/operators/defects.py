@@ -3,7 +3,8 @@
 Every choice comes from a seeded hash of the row key (and column name), never from row order or a
 random generator, so the same seed picks the same rows and cells however the data is split, and a
 retried task repeats exactly what the failed one did. Exact counts ("the n lowest hashes") use global
-positions over range partitions, never a sort of the whole table in one task.
+positions over range partitions, never a sort of the whole table in one task. Where defects are chained,
+``keys`` names the original table: it has the same keys, and choosing from it spares the earlier steps.
 """
 
 from __future__ import annotations
@@ -42,10 +43,10 @@ def inject_mixed_dates(df: DataFrame, seed: int, date_columns=("admission_date",
 
 def inject_outliers(
     df: DataFrame, seed: int, n: int, columns=("treatment_cost", "medication_cost", "total_amount"),
-    factor: int = 10, key: str = "bill_id",
+    factor: int = 10, key: str = "bill_id", keys: DataFrame | None = None,
 ) -> DataFrame:
     """Multiply the amount columns by ``factor`` on exactly the n bills with the lowest seeded hashes."""
-    picked = ranked_lowest(df.select(key), key, seed, n).select(key, F.lit(True).alias("_picked"))
+    picked = ranked_lowest((df if keys is None else keys).select(key), key, seed, n).select(key, F.lit(True).alias("_picked"))
     marked = df.join(picked, key, "left")
     wide = T.DecimalType(12, 2)
     out = []
@@ -80,7 +81,7 @@ def inject_orphans(
     )
 
 
-def inject_nulls(df: DataFrame, seed: int, n: int, key: str, columns: list[str] | None = None) -> DataFrame:
+def inject_nulls(df: DataFrame, seed: int, n: int, key: str, columns: list[str] | None = None, keys: DataFrame | None = None) -> DataFrame:
     """Blank n seeded draws of (row, non-key column); the key never changes.
 
     Every draw picks a row by its place in seeded hash order and a column, both from hashes of the draw's
@@ -88,7 +89,8 @@ def inject_nulls(df: DataFrame, seed: int, n: int, key: str, columns: list[str]
     choice does not depend on how the data is split.
     """
     targets = [c for c in (columns or df.columns) if c != key]
-    rows = df.count()
+    keys = df if keys is None else keys
+    rows = keys.count()
     if n <= 0 or not targets or not rows:
         return df
     draws = df.sparkSession.range(n).select(
@@ -96,13 +98,13 @@ def inject_nulls(df: DataFrame, seed: int, n: int, key: str, columns: list[str]
         seeded_bucket(seed, len(targets), F.col("id"), F.lit("column")).alias("_col"),
     )
     drawn = draws.groupBy(_RANK).agg(F.collect_set("_col").alias("_cols"))
-    hit = ranked_lowest(df.select(key), key, seed, rows).join(drawn, _RANK).select(key, "_cols")
+    hit = ranked_lowest(keys.select(key), key, seed, rows).join(drawn, _RANK).select(key, "_cols")
     marked = df.join(hit, key, "left")
     blank = {c: F.coalesce(F.array_contains("_cols", k), F.lit(False)) for k, c in enumerate(targets)}
     return marked.select([F.when(~blank[c], F.col(c)).alias(c) if c in blank else F.col(c) for c in df.columns])
 
 
-def inject_duplicates(df: DataFrame, seed: int, n: int, key: str) -> DataFrame:
+def inject_duplicates(df: DataFrame, seed: int, n: int, key: str, keys: DataFrame | None = None) -> DataFrame:
     """Overwrite n target rows with full copies of n other (distinct) source rows; row count unchanged.
 
     By seeded hash order of the key, ranks 1..n are sources and n+1..2n targets; the output is every
@@ -110,9 +112,10 @@ def inject_duplicates(df: DataFrame, seed: int, n: int, key: str) -> DataFrame:
     """
     if n <= 0:
         return df
-    if 2 * n > (rows := df.count()):
+    keys = df if keys is None else keys
+    if 2 * n > (rows := keys.count()):
         raise ValueError(f"{n} copies need {2 * n} rows; there are {rows}")
-    chosen = ranked_lowest(df.select(key), key, seed, 2 * n)
+    chosen = ranked_lowest(keys.select(key), key, seed, 2 * n)
     sources = chosen.where(F.col(_RANK) <= n).select(key)
     targets = chosen.where(F.col(_RANK) > n).select(key)
     kept = df.join(targets, key, "left_anti")

@@ -29,17 +29,17 @@ def dirty_patients(patients: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Mixed date texts, then blanks, then copies (copies last, as in real extracts)."""
     n_rows = patients.count()
     out = defects.inject_mixed_dates(patients, step_seed(seed, 1))
-    out = defects.inject_nulls(out, step_seed(seed, 2), int(n_rows * NULL_RATE), "patient_id")
-    return defects.inject_duplicates(out, step_seed(seed, 3), int(n_rows * DUPLICATE_RATE), "patient_id")
+    out = defects.inject_nulls(out, step_seed(seed, 2), int(n_rows * NULL_RATE), "patient_id", keys=patients)
+    return defects.inject_duplicates(out, step_seed(seed, 3), int(n_rows * DUPLICATE_RATE), "patient_id", patients)
 
 
 def dirty_bills(bills: DataFrame, patients: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Orphans, outliers, blanks in any non-key column, then copies."""
     n_rows = bills.count()
     out = defects.inject_orphans(bills, patients, step_seed(seed, 4), int(n_rows * ORPHAN_RATE))
-    out = defects.inject_outliers(out, step_seed(seed, 5), int(n_rows * OUTLIER_RATE))
-    out = defects.inject_nulls(out, step_seed(seed, 6), int(n_rows * NULL_RATE), "bill_id")
-    return defects.inject_duplicates(out, step_seed(seed, 7), int(n_rows * DUPLICATE_RATE), "bill_id")
+    out = defects.inject_outliers(out, step_seed(seed, 5), int(n_rows * OUTLIER_RATE), keys=bills)
+    out = defects.inject_nulls(out, step_seed(seed, 6), int(n_rows * NULL_RATE), "bill_id", keys=bills)
+    return defects.inject_duplicates(out, step_seed(seed, 7), int(n_rows * DUPLICATE_RATE), "bill_id", bills)
 
 
 def build_raw_extracts(spark: SparkSession, patients: DataFrame, bills: DataFrame, out_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
