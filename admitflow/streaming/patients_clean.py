@@ -1,31 +1,37 @@
 """Clean raw admissions as they arrive: copies dropped, gaps filled, dates parsed, dateless rows dropped.
 
 Copies are dropped across the whole stream by a streaming aggregate over the whole row (combined
-map-side, state in the checkpoint). A median over everything ever seen cannot be kept incrementally,
-so a missing age takes the exact median of the ages in its own micro-batch (each batch is bounded by
-the trigger size); missing text becomes 'Unknown'; the three date forms are parsed and rows left with
-no date are dropped. Each batch is written to its own folder.
+map-side, state in the checkpoint). A missing age takes the exact median of all ages seen so far: each
+batch writes how often every age has occurred, a table as short as the list of ages, and the next one adds
+to it. Missing text becomes 'Unknown'; the three date forms are parsed and rows left with no date are
+dropped. Each batch is written to its own folder.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from admitflow.functions.missing import UNKNOWN, normalize_missing
 from admitflow.operators.cleaning import drop_dateless_rows, fill_values, standardize_dates
-from admitflow.operators.order_stats import exact_quantiles
 from admitflow.schemas import DATE_COLUMNS, PATIENT_TEXT_COLUMNS, PATIENTS_RAW
-from pyspark.sql.streaming import StreamingQuery
-
-from admitflow.streaming.common import StreamRun, read_batches, read_stream, start, write_batch
+from admitflow.streaming.common import BATCH_COLUMN, StreamRun, read_batches, read_stream, start, write_batch
 
 CLEAN_SCHEMA = "patient_id string, name string, age double, gender string, diagnosis string, admission_date date, discharge_date date, ward string"
 
 
-def clean_patients_batch(batch: DataFrame) -> DataFrame:
-    """Fill and parse one micro-batch of distinct raw admissions."""
-    median = exact_quantiles(batch, ["age"], [0.5])["age"][0]
+def count_ages(batch: DataFrame, folder: str, batch_id: int) -> DataFrame:
+    """Add the ages of a micro-batch to those of all before it; a replay of the batch counts it once."""
+    ages = batch.where(F.col("age").isNotNull()).groupBy("age").agg(F.count("*").alias("n"))
+    earlier = read_batches(batch.sparkSession, f"{folder}/{BATCH_COLUMN}={batch_id - 1}", "age double, n long")
+    write_batch(ages.unionByName(earlier).groupBy("age").agg(F.sum("n").alias("n")).coalesce(1), folder, batch_id)
+    return read_batches(batch.sparkSession, f"{folder}/{BATCH_COLUMN}={batch_id}", "age double, n long")
+
+
+def clean_patients_batch(batch: DataFrame, ages: DataFrame) -> DataFrame:
+    """Fill and parse one micro-batch of distinct raw admissions; ``ages`` counts all ages seen so far."""
+    median = ages.agg(F.percentile("age", 0.5, F.col("n"))).scalar()
     fills = {c: UNKNOWN for c in ("patient_id", *PATIENT_TEXT_COLUMNS)}
     if median is not None:
         fills["age"] = median
@@ -48,7 +54,8 @@ def clean_patients_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         new_rows = batch.where(F.col("_first_seen") == F.col("_last_seen")).select(PATIENTS_RAW.fieldNames()).persist()
-        write_batch(clean_patients_batch(new_rows), run.path("cleaned"), batch_id)
+        ages = count_ages(new_rows, run.path("ages"), batch_id)
+        write_batch(clean_patients_batch(new_rows, ages), run.path("cleaned"), batch_id)
         new_rows.unpersist()
 
     writer = (

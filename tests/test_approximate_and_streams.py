@@ -65,3 +65,14 @@ def test_stream_clean_in_one_batch_equals_batch_clean(spark, odd, workdir):
     streamed = patients_clean.cleaned_patients(spark, run)
     batch = clean_patients(patients_raw(spark, odd)).table
     assert sorted(map(tuple, streamed.collect()), key=repr) == sorted(map(tuple, batch.collect()), key=repr)
+
+
+def test_stream_clean_fills_ages_from_all_batches(spark, workdir):
+    schema = "patient_id string, name string, age double, gender string, diagnosis string, admission_date string, discharge_date string, ward string"
+    run = StreamRun(f"{workdir}/out", f"{workdir}/ck")
+    for ages in ([30.0, 40.0, 80.0], [None], [50.0, None]):
+        rows = [(f"P{len(ages)}{a}", "Made Up", a, "Male", "Flu", "2025-01-02", None, "ICU") for a in ages]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{workdir}/in")
+        patients_clean.clean_patients_stream(spark, f"{workdir}/in", run)
+    cleaned = {r["patient_id"]: r["age"] for r in patients_clean.cleaned_patients(spark, run).collect()}
+    assert cleaned["P1None"] == 40.0 and cleaned["P2None"] == 45.0

@@ -53,11 +53,11 @@ def test_csv_scan_maps_missing_texts(spark, odd, workdir):
 
 def test_jdbc_round_trip_exact(spark, small):
     bills = bill_records(spark, small)
-    back = jdbc_roundtrip(bills, "jdbc:derby:memory:admitflow_test;create=true", "BILLS", "treatment_cost", 4,
+    back = jdbc_roundtrip(bills, "jdbc:derby:memory:admitflow_test;create=true", "BILLS", "bill_id", 4,
                           "org.apache.derby.jdbc.EmbeddedDriver")
     assert back.schema == bills.schema
     assert _rows(back) == _rows(bills)
-    again = jdbc_roundtrip(bills, "jdbc:derby:memory:admitflow_test;create=true", "BILLS", "treatment_cost", 4,
+    again = jdbc_roundtrip(bills, "jdbc:derby:memory:admitflow_test;create=true", "BILLS", "bill_id", 4,
                            "org.apache.derby.jdbc.EmbeddedDriver")
     assert again.count() == bills.count()
 
