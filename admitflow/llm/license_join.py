@@ -1,9 +1,11 @@
 """Licence notices in documents: fixed phrases, and an exact set-similarity join with notice templates.
 
-A line of text matches a template when it contains at least ``CONTAINMENT`` of the template's distinct
-words. The join orders words by how many lines of the corpus hold them, rarest first. A matching line must
-hold one of a template's first few words in that order (prefix filter), must have enough words (length
-filter), and the places of the shared word in both must leave room for enough others (positional filter).
+A text matches a template when a run of its words, twice as long as the longest template, contains at least
+``CONTAINMENT`` of the template's distinct words; notices may be wrapped over lines. Texts are cut into
+overlapping blocks so that every run lies in one. The join orders words by how many texts hold them, rarest
+first. A matching block must hold one of a template's first few words in that order (prefix filter), must have
+enough words (length filter), and the places of the shared word in both must leave room for enough others
+(positional filter). The runs of the blocks that are left are then compared one by one.
 """
 
 from __future__ import annotations
@@ -65,12 +67,14 @@ def _places(words: Column, parts: list[str]) -> Column:
 
 
 def template_matches(docs: DataFrame, templates: list[tuple[str, str]], containment: float, text_col: str) -> DataFrame:
-    """Each row key with the templates' labels found in its lines and the highest containment."""
-    lines = docs.select("row", F.posexplode(F.split(F.col(text_col), "\n")).alias("line", "text"))
-    lines = lines.select("row", "line", F.array_distinct(_words(F.col("text"))).alias("words"))
+    """Each row key with the templates' labels found in its runs of words and the highest containment."""
+    texts = docs.select("row", _words(F.col(text_col)).alias("words"))
+    run = 2 * max(len(text.split()) for _, text in templates)
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - run, F.lit(0)) + 1, F.lit(run))
+    blocks = texts.select("row", F.explode(F.transform(starts, lambda i: F.slice("words", i, 2 * run - 1))).alias("words"))
     sets = [(label, set(text.split())) for label, text in templates]
     known = sorted(set().union(*[words for _, words in sets]))
-    counts = lines.select(F.explode(F.array_intersect("words", F.lit(known))).alias("word")).groupBy("word").count().collect()
+    counts = texts.select(F.explode(F.array_intersect("words", F.lit(known))).alias("word")).groupBy("word").count().collect()
     count = {r["word"]: r["count"] for r in counts}
     order = sorted(known, key=lambda w: (count.get(w, 0), w))
     ordered = [(label, sorted(words, key=order.index)) for label, words in sets]
@@ -84,11 +88,11 @@ def template_matches(docs: DataFrame, templates: list[tuple[str, str]], containm
     ]
     index = docs.sparkSession.range(1).select(F.explode(F.array(*prefixes)).alias("p")).select("p.*")
     first = sorted({words[i] for _, words in ordered for i in range(len(words) - ceil(containment * len(words) - 1e-9) + 1)})
-    # The templates' words in a line, rarest first: no other word can add to the overlap.
+    # The templates' words in a block, rarest first: no other word can add to the overlap.
     held = F.filter(F.lit(order), lambda word: F.array_contains("words", word))
     candidates = (
-        lines.where(F.arrays_overlap("words", F.lit(first))).select("row", "line", held.alias("held"))
-        .select("row", "line", "held", F.posexplode("held").alias("at", "word"))
+        blocks.where(F.arrays_overlap("words", F.lit(first))).select("row", "words", held.alias("held"))
+        .select("row", "words", "held", F.posexplode("held").alias("at", "word"))
         .join(F.broadcast(index), "word")
         .where(F.size("held") >= F.col("needed"))
         .where(
@@ -96,11 +100,15 @@ def template_matches(docs: DataFrame, templates: list[tuple[str, str]], containm
             >= F.col("needed")
         )
     )
-    shared = F.size(F.array_intersect("held", "template"))
+    near = candidates.where(F.size(F.array_intersect("held", "template")) >= F.col("needed"))
+    runs = F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size("words") - run, F.lit(0)) + 1),
+        lambda i: F.size(F.array_intersect("template", F.slice("words", i, run))),
+    )
     return (
-        candidates.where(shared >= F.col("needed"))
+        near.withColumn("shared", F.array_max(runs)).where(F.col("shared") >= F.col("needed"))
         .groupBy("row")
-        .agg(F.collect_set("label").alias("found"), F.max(shared / F.size("template")).alias("containment"))
+        .agg(F.collect_set("label").alias("found"), F.max(F.col("shared") / F.size("template")).alias("containment"))
     )
 
 
@@ -112,7 +120,7 @@ def find_licenses(
 
     Words are runs of letters and digits with A-Z lower-cased. ``n_base`` counts the phrases' places,
     ``first_word`` and ``last_word`` are the smallest and largest (null without any). ``labels`` also has
-    the templates found in a line; ``score`` is the highest share of a notice found, 1 for a whole phrase.
+    the templates found, also across lines; ``score`` is the highest share of a notice found, 1 for a whole phrase.
     Null and empty texts have no words and no labels; repeated rows get the same result each; an empty
     table gives an empty result; other columns are not read.
     """
