@@ -3,14 +3,19 @@
 Every source is cut into blocks of about equal size. With a target share ``w``, block ``i`` may not start
 before slot ``floor(i / w)`` and must be done by slot ``ceil((i + 1) / w)``. Giving each slot to the
 released block with the earliest deadline keeps every source within one block of its share after any
-number of slots, for as long as all sources last. Shares are whole slots of a period, so the schedule
-repeats: one period is worked out once, and every block's slot follows from its number.
+number of slots, for as long as it lasts. Shares are kept as exact fractions, so no rounding adds up. The
+schedule is worked out in one go by one task, which handles a few numbers per block and no rows.
 """
 
 from __future__ import annotations
 
-from heapq import heappop, heappush
+from collections.abc import Iterator
+from fractions import Fraction
+from heapq import heapify, heappop, heappush
+from itertools import islice
+from math import lcm
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -18,24 +23,38 @@ from pyspark.sql import functions as F
 from admitflow.llm.common import stage
 
 
+def fair_slots(weights: dict[str, float], blocks: dict[str, int] | None = None) -> Iterator[tuple[str, int, int]]:
+    """Source, block and slot of every block in the order of slots; without ``blocks`` the sources never end.
+
+    All weights must be above 0.
+    """
+    exact = {name: Fraction(w) for name, w in weights.items()}
+    scale = lcm(*[w.denominator for w in exact.values()])
+    parts = {name: int(w * scale) for name, w in exact.items()}
+    total = sum(parts.values())
+    # A source's next block waits for its release, then for its turn by deadline.
+    waiting = [(0, name, 0) for name in parts if blocks is None or blocks[name] > 0]
+    heapify(waiting)
+    ready: list[tuple[int, str, int]] = []
+    slot = 0
+    while waiting or ready:
+        if not ready:
+            slot = max(slot, waiting[0][0])
+        while waiting and waiting[0][0] <= slot:
+            _, name, i = heappop(waiting)
+            heappush(ready, (-(-(i + 1) * total // parts[name]), name, i))
+        _, name, i = heappop(ready)
+        yield name, i, slot
+        slot += 1
+        if blocks is None or i + 1 < blocks[name]:
+            heappush(waiting, ((i + 1) * total // parts[name], name, i + 1))
+
+
 def fair_period(weights: dict[str, float], period: int) -> dict[str, list[int]]:
-    """The slots of one period that each source gets, one at least, in proportion to the weights."""
-    period = max(period, 10 * len(weights))
-    total = sum(weights.values())
-    exact = {name: w / total * period if total else period / len(weights) for name, w in weights.items()}
-    shares = {name: max(1, int(x)) for name, x in exact.items()}
-    ranked = sorted(weights, key=lambda name: (shares[name] - exact[name], name))
-    while (left := period - sum(shares.values())) != 0:
-        for name in ranked[:left] if left > 0 else [max(shares, key=shares.get)]:
-            shares[name] += 1 if left > 0 else -1
-    release = sorted((i * period // n, name, i) for name, n in shares.items() for i in range(n))
+    """Each source's slots among the first ``period`` ones."""
     slots: dict[str, list[int]] = {name: [] for name in weights}
-    ready: list[tuple[int, str]] = []
-    for slot in range(period):
-        while release and release[0][0] <= slot:
-            _, name, i = release.pop(0)
-            heappush(ready, (-(-(i + 1) * period // shares[name]), name))
-        slots[heappop(ready)[1]].append(slot)
+    for name, _, slot in islice(fair_slots(weights), period):
+        slots[name].append(slot)
     return slots
 
 
@@ -47,7 +66,8 @@ def mix_sources(
 
     ``size`` is each row's size (the bytes of ``text`` if not given), ``block`` the size of a block. A
     row belongs to the block in which it starts. Without ``weights``, a source's target is the square root
-    of its size. A source without a weight, the missing source included, gets one slot per period.
+    of its size. A source without a weight, the missing source included, gets one slot in ``period`` (one in
+    ten times the number of sources, if that is more).
     Within a source, rows come in the order of a hash of their ids. Once a source is used up its slots
     stay empty and the others go on in proportion: no row is dropped or repeated. Null texts have size 0;
     an empty table gives an empty result. The number of sources must suit a table on the driver.
@@ -60,9 +80,18 @@ def mix_sources(
     if weights is None:
         targets = {name: max(1, n) ** 0.5 for name, n in sizes.items()}
     else:
-        targets = {name: weights.get(name[1:] if name else None, 0.0) for name in sizes}
-    slots = fair_period(targets, period) if sizes else {"": [0]}
-    span = sum(map(len, slots.values()))
+        given = {name: Fraction(weights.get(name[1:] if name else None, 0)) for name in sizes}
+        without = sum(w <= 0 for w in given.values())
+        least = sum(w for w in given.values() if w > 0) / Fraction(max(period, 10 * len(sizes)) - without) if sizes else 0
+        targets = {name: w if w > 0 else least or 1 for name, w in given.items()}
+    blocks = {name: n // block + 1 for name, n in sizes.items()}
+
+    def schedule(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slots = fair_slots(targets, blocks)
+        while some := list(islice(slots, 10000)):
+            yield pa.RecordBatch.from_pydict(dict(zip(("name", "source_block", "slot"), zip(*some, strict=True), strict=True)))
+
+    turns = docs.sparkSession.range(0, 1, 1, 1).mapInArrow(schedule, "name string, source_block long, slot long")
 
     # A source's running size in two steps, so that a large source is summed by many tasks.
     parts = max(1, sum(sizes.values()) // (16 * block))
@@ -75,10 +104,5 @@ def mix_sources(
     placed = rows.withColumn("ahead", F.coalesce(F.sum("size").over(within), F.lit(0))).join(starts, ["name", "part"])
     placed = placed.withColumn("at", F.col("start") + F.col("ahead")).withColumn("source_block", F.floor(F.col("at") / block))
 
-    table = F.create_map(*[x for name, own in slots.items() for x in (F.lit(name), F.lit(own))])
-    schedule = docs.sparkSession.range(1).select(F.explode(table).alias("name", "own"))
-    turn = F.floor(F.col("source_block") / F.size("own")) * span
-    slot = turn + F.get("own", (F.col("source_block") % F.size("own")).cast("int"))
-    # One row per source, ``period`` numbers in all.
-    mixed = placed.join(F.broadcast(schedule), "name").withColumn("slot", slot)
+    mixed = placed.join(stage(turns, "source-slots"), ["name", "source_block"])
     return mixed.orderBy("slot", "at", "order").select("doc", "source_block", "slot")
