@@ -3,9 +3,10 @@
 P(word | previous) = P(class | previous class) * P(word | class).
 
 Word counts cover the whole training part and stay a distributed table. The most frequent words are
-clustered one by one; all others are clustered in groups that share an ending, so every word, seen or not,
-has a class that any task can tell. What the clustering needs is a square table of counts between these
-units, whose size is a parameter and does not grow with the corpus.
+clustered one by one, together with groups of all others that share an ending. What this needs is a square
+table of counts between these units, whose size is a parameter and does not grow with the corpus. Then every
+other training word gets the class that makes its own neighbours likeliest; these classes are kept beside the
+word counts. Only words never seen in training are told by their ending.
 """
 
 from __future__ import annotations
@@ -159,6 +160,54 @@ def exchange_classes(pairs: np.ndarray, classes: int, rounds: int = 8) -> np.nda
     return of
 
 
+def _transitions(table: np.ndarray, n: int) -> np.ndarray:
+    """Log10 probability of each class after each class."""
+    share = (table.sum(0) + 0.5) / (n + 0.5 * len(table))
+    return np.log10((table + 5 * share) / (table.sum(1, keepdims=True) + 5))
+
+
+def class_words(docs: DataFrame, text_col: str, vocabulary: DataFrame, words: Words, of: np.ndarray, table: np.ndarray) -> DataFrame:
+    """The vocabulary with every word's ``class``: its own from the clustering, or the likeliest by its neighbours."""
+    classes = len(table)
+    end = int(of[words.find(pa.array([END]))[1][0]])
+    sizes = table.sum(0)
+    follow = _transitions(table, sizes.sum())
+    # Rows: the class before, then the class after. Classes without words take none.
+    fit = np.vstack([follow - np.log10(np.maximum(sizes, 1)), follow.T])
+    shared = docs.sparkSession.sparkContext.broadcast((words, of, fit, sizes > 0))
+
+    def neighbours(batch: pa.RecordBatch) -> dict:
+        words, of, _, _ = shared.value
+        tokens = _tokens(batch.column(0))[0]
+        unit = words.find(tokens)[1]
+        now = of[unit]
+        rest = np.flatnonzero((unit >= words.own) & pc.not_equal(tokens, END).to_numpy(zero_copy_only=False))
+        found = tokens.take(pa.array(rest)).dictionary_encode()
+        word = found.indices.to_numpy(zero_copy_only=False).astype(np.int64) * 2 * classes
+        before = np.append(end, now[:-1])[rest]
+        # A text's end is not among them, so a next token is always there.
+        cell, times = np.unique(np.append(word + before, word + classes + now[rest + 1]), return_counts=True)
+        return {"word": found.dictionary.take(pa.array(cell // (2 * classes))), "cell": cell % (2 * classes), "n": times}
+
+    def likeliest(batch: pa.RecordBatch) -> dict:
+        words, of, fit, used = shared.value
+        cells = batch.column("cells")
+        row = pc.list_parent_indices(cells).to_numpy(zero_copy_only=False)
+        cell, times = (x.to_numpy(zero_copy_only=False) for x in cells.flatten().flatten())
+        counts = np.zeros((len(batch), len(fit)))
+        counts[row, cell] = times
+        best = np.where(used, counts @ fit, -np.inf).argmax(1)
+        own = of[words.find(batch.column("word"))[1]]
+        return {"word": batch.column("word"), "n": batch.column("n"), "class": np.where(counts.any(1), best, own)}
+
+    counted = _per_batch(docs.select(F.col(text_col).cast("string")), neighbours, "word string, cell long, n long", 10000)
+    counted = counted.groupBy("word", "cell").agg(F.sum("n").alias("n"))
+    # At most two cells per class and word.
+    cells = counted.groupBy("word").agg(F.collect_list(F.struct("cell", "n")).alias("cells"))
+    known = vocabulary.join(cells, "word", "left").withColumn("cells", F.coalesce("cells", F.array().cast(cells.schema["cells"].dataType)))
+    return _per_batch(known, likeliest, "word string, n long, class long")
+
+
 def score_texts(
     docs: DataFrame, training: Column, classes: int = 64, frequent: int = 200_000, own: int = 1500, groups: int = 250,
     smoothing: float = 0.1, id_col: str = "doc_id", text_col: str = "text",
@@ -179,58 +228,99 @@ def score_texts(
     words = frequent_words(vocabulary, frequent, own, groups)
     pairs = count_neighbours(learn, text_col, words)
     of = exchange_classes(pairs, classes)
+    member = np.eye(classes)[of]
+    classed = stage(class_words(learn, text_col, vocabulary, words, of, member.T @ pairs @ member), "word-classes")
     shared_words = spark.sparkContext.broadcast(words)
 
-    def unit_sizes(batch: pa.RecordBatch) -> dict:
-        unit, sizes = np.unique(shared_words.value.find(batch.column("word"))[1], return_counts=True)
-        return {"unit": unit, "n": sizes}
+    def frequent_classes(batch: pa.RecordBatch) -> dict:
+        at = shared_words.value.find(batch.column("word"))[0].astype(np.int64)
+        return {"at": at[at >= 0], "class": batch.column("class").filter(pa.array(at >= 0))}
 
-    sizes = _per_batch(vocabulary, unit_sizes, "unit long, n long", 10000).groupBy("unit").agg(F.sum("n").alias("n")).toArrow()
-    kinds = np.bincount(of[sizes["unit"].to_numpy()], sizes["n"].to_numpy(), classes)
-    member = np.zeros((words.units, classes))
-    member[np.arange(words.units), of] = 1
-    table = member.T @ pairs @ member
-    share = (table.sum(0) + 0.5) / (n + 0.5 * classes)
-    follow = np.log10((table + 5 * share) / (table.sum(1, keepdims=True) + 5))
-    emit = np.log10(table.sum(0) + smoothing * (kinds + 1))
-    end = int(of[words.find(pa.array([END]))[1][0]])
-    model = spark.sparkContext.broadcast((of, follow, emit, np.log10(np.append(words.counts, 0) + smoothing)))
+    found = _per_batch(classed, frequent_classes, "at long, class long", 10000).toArrow()
+    class_at = np.zeros(len(words.words) + 1, np.int64)
+    class_at[found["at"].to_numpy()] = found["class"].to_numpy()
+    model = spark.sparkContext.broadcast((of, class_at, np.log10(np.append(words.counts, 0) + smoothing)))
 
-    def score(batch: pa.RecordBatch) -> dict:
-        classes_of, follow, emit, logs = model.value
+    def look_up(batch: pa.RecordBatch) -> dict:
+        of, class_at, logs = model.value
         tokens, lengths = _tokens(batch.column("text"))
         at, unit = shared_words.value.find(tokens)
-        now = classes_of[unit]
-        moves = follow[np.append(end, now[:-1])[: len(now)], now] - emit[now]
         known = at >= 0
         first = np.cumsum(lengths) - lengths
-        rare = tokens.filter(pa.array(~known))
-        edges = np.append(0, np.cumsum(np.add.reduceat(~known, first))).astype(np.int32)
+        rare = np.flatnonzero(~known)
+        edges = np.append(0, np.cumsum(np.add.reduceat(~known, first, dtype=np.int64))).astype(np.int32)
+        places = pa.array(rare - np.repeat(first, np.diff(edges)))
         return {
-            "id": batch.column("id"), "at": batch.column("at"), "n_tokens": lengths,
+            "id": batch.column("id"), "at": batch.column("at"), "learn": batch.column("learn"), "n_tokens": lengths,
             "known": np.add.reduceat(known, first, dtype=np.int64),
             "words": np.add.reduceat(np.where(known, logs[at], 0.0), first),
-            "moves": np.add.reduceat(moves, first),
-            "rare": pa.ListArray.from_arrays(pa.array(edges), rare),
+            "classes": pa.ListArray.from_arrays(
+                pa.array(np.append(first, len(tokens)).astype(np.int32)), pa.array(np.where(known, class_at[at], of[unit]).astype(np.int32))
+            ),
+            "rare": pa.ListArray.from_arrays(
+                pa.array(edges), pa.StructArray.from_arrays([tokens.take(pa.array(rare)), places], ["word", "place"])
+            ),
         }
 
     texts = docs.select(
-        F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), F.monotonically_increasing_id().alias("at")
+        F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), F.monotonically_increasing_id().alias("at"),
+        F.coalesce(training, F.lit(False)).alias("learn"),
     )
     kind = texts.schema["id"].dataType.simpleString()
-    scored = stage(
-        _per_batch(
-            texts, score,
-            f"id {kind}, at long, n_tokens long, known long, words double, moves double, rare array<string>",
-        ),
-        "text-scores",
-    )
+    columns = f"id {kind}, at long, learn boolean, n_tokens long, known long, words double, classes array<int>"
+    looked_up = stage(_per_batch(texts, look_up, f"{columns}, rare array<struct<word: string, place: long>>"), "text-classes")
     rare = (
-        scored.select("at", F.explode("rare").alias("word")).join(vocabulary, "word", "left").groupBy("at")
-        .agg(F.count("n").alias("more"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + smoothing)).alias("rest"))
+        looked_up.select("at", F.explode("rare").alias("r")).select("at", "r.*").join(classed, "word", "left").groupBy("at")
+        .agg(
+            F.count("n").alias("more"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + smoothing)).alias("rest"),
+            F.collect_list(F.when(F.col("n").isNotNull(), F.struct("place", "class"))).alias("told"),
+        )
+    )
+
+    def put_in(batch: pa.RecordBatch) -> dict:
+        classes, told = batch.column("classes"), batch.column("told")
+        lengths = pc.list_value_length(classes).to_numpy(zero_copy_only=False)
+        values = classes.flatten().to_numpy(zero_copy_only=False).copy()
+        row = pc.list_parent_indices(told).to_numpy(zero_copy_only=False)
+        place, own = (x.to_numpy(zero_copy_only=False) for x in told.flatten().flatten())
+        values[(np.cumsum(lengths) - lengths)[row] + place] = own
+        edges = pa.array(np.append(0, np.cumsum(lengths)).astype(np.int32))
+        kept = {name: batch.column(name) for name in batch.schema.names if name != "told"}
+        return kept | {"classes": pa.ListArray.from_arrays(edges, pa.array(values))}
+
+    told = F.coalesce("told", F.array().cast(rare.schema["told"].dataType)).alias("told")
+    looked_up = looked_up.drop("rare")
+    joined = looked_up.join(rare, "at", "left").select(*looked_up.columns, "more", "rest", told)
+    complete = stage(_per_batch(joined, put_in, f"{columns}, more long, rest double"), "text-classes")
+    end = int(of[words.find(pa.array([END]))[1][0]])
+
+    def count_moves(batch: pa.RecordBatch) -> dict:
+        now = batch.column("classes").flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+        pair, times = np.unique(np.append(end, now[:-1])[: len(now)] * classes + now, return_counts=True)
+        return {"pair": pair, "n": times}
+
+    moves = _per_batch(complete.where("learn").select("classes"), count_moves, "pair long, n long", 10000)
+    moves = moves.groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    table = np.bincount(moves["pair"].to_numpy(), moves["n"].to_numpy(), classes * classes).reshape(classes, classes)
+    sizes = classed.groupBy("class").count().toArrow()
+    kinds = np.bincount(sizes["class"].to_numpy(), sizes["count"].to_numpy(), classes)
+    emit = np.log10(table.sum(0) + smoothing * (kinds + 1))
+    transitions = spark.sparkContext.broadcast((_transitions(table, n), emit))
+
+    def score(batch: pa.RecordBatch) -> dict:
+        follow, emit = transitions.value
+        now = batch.column("classes").flatten().to_numpy(zero_copy_only=False)
+        lengths = batch.column("n_tokens").to_numpy(zero_copy_only=False)
+        moves = follow[np.append(end, now[:-1])[: len(now)], now] - emit[now]
+        kept = {name: batch.column(name) for name in batch.schema.names if name != "classes"}
+        return kept | {"moves": np.add.reduceat(moves, np.cumsum(lengths) - lengths)}
+
+    scored = _per_batch(
+        complete.drop("at", "learn"), score,
+        f"id {kind}, n_tokens long, known long, words double, more long, rest double, moves double",
     )
     total = F.col("words") + F.coalesce("rest", F.lit(0.0))
-    result = scored.drop("rare").join(rare, "at", "left").select(
+    result = scored.select(
         F.col("id").alias(id_col),
         "n_tokens",
         (F.col("known") + F.coalesce("more", F.lit(0))).alias("n_known"),
