@@ -10,8 +10,10 @@ from admitflow.llm.common import documents, fraction_of
 from admitflow.llm.decision_list import learn_decision_list
 from admitflow.llm.fair_mixing import mix_sources
 from admitflow.llm.hash_sharding import shard_documents
+from admitflow.llm.importance_resampling import resample
 from admitflow.llm.latent_search import find_benchmark_passages
 from admitflow.llm.license_join import find_licenses
+from admitflow.llm.merkle_manifest import check_witnesses, leaf_digest, merkle_manifest
 from admitflow.llm.phrase_parsing import remove_repeated_strings
 from admitflow.llm.reference_factors import remove_repeated_passages
 from admitflow.llm.rule_ensemble import fit_rules
@@ -109,3 +111,27 @@ def shards_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's shard, none larger than 64 MB."""
     sizes = documents(spark, tables_dir).select("doc_id", F.octet_length("text").alias("n_bytes"))
     return shard_documents(sizes, size=F.col("n_bytes")).select("doc.*", "shard")
+
+
+def importance_sample_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark, and its rank among the tenth drawn by it."""
+    return resample(documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+
+
+def manifest_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's digest, its proof of being in the manifest, and whether the proof holds for what is seen.
+
+    To show that the proofs tell changed rows from true ones, about every seventh document is checked with a
+    character count that is one too high.
+    """
+    docs = documents(spark, tables_dir)
+
+    def digest(n_chars: Column) -> Column:
+        return leaf_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+
+    changed = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    seen = F.when(changed, digest(F.col("n_chars") + 1)).otherwise(digest(F.col("n_chars")))
+    leaves = docs.select("doc_id", "lang", digest(F.col("n_chars")).alias("leaf"), seen.alias("seen"))
+    checked = check_witnesses(merkle_manifest(leaves, "leaf", "lang", "doc_id"), "seen")
+    verified = (F.col("folded_root") == F.col("root")).alias("verified")
+    return checked.select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", verified)
