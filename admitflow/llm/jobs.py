@@ -14,6 +14,7 @@ from admitflow.llm.importance_resampling import resample
 from admitflow.llm.latent_search import find_benchmark_passages
 from admitflow.llm.license_join import find_licenses
 from admitflow.llm.merkle_manifest import check_witnesses, leaf_digest, merkle_manifest
+from admitflow.llm.personal_data import PATTERN_KINDS, find_personal_data
 from admitflow.llm.phrase_parsing import remove_repeated_strings
 from admitflow.llm.reference_factors import remove_repeated_passages
 from admitflow.llm.rule_ensemble import fit_rules
@@ -135,3 +136,17 @@ def manifest_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     checked = check_witnesses(merkle_manifest(leaves, "leaf", "lang", "doc_id"), "seen")
     verified = (F.col("folded_root") == F.col("root")).alias("verified")
     return checked.select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", verified)
+
+
+def personal_data_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: personal data of fixed form, counted by kind, and all spans with those that the tagger adds."""
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("matched", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return find_personal_data(documents(spark, tables_dir)).select(
+        "doc_id", *[count(kind) for kind in PATTERN_KINDS], F.sha2(listed("matched"), 256).alias("base_sha256"), listed("spans").alias("spans")
+    )
