@@ -5,8 +5,8 @@ P(word | previous) = P(class | previous class) * P(word | class).
 Word counts cover the whole training part and stay a distributed table. The most frequent words are
 clustered one by one, together with groups of all others that share an ending. What this needs is a square
 table of counts between these units, whose size is a parameter and does not grow with the corpus. Then every
-other training word gets the class that makes its own neighbours likeliest; these classes are kept beside the
-word counts. Only words never seen in training are told by their ending.
+other training word gets the class that makes its own neighbours likeliest; the classes of the rarer words are kept in a distributed table with their counts. Only words never
+seen in training are told by their ending.
 """
 
 from __future__ import annotations
@@ -24,11 +24,13 @@ from pyspark.sql import functions as F
 from admitflow.llm.common import stage
 
 END = ""  # closes every text; no word is empty
+CHUNK = 4 << 20  # bytes of text or classes that a task works on at a time; a longer text is taken by itself
+MOST_KEYS = 500_000  # counts that a task holds before it sends them
 
 
 @dataclass
 class Words:
-    """The frequent words with their counts, and the unit of every word."""
+    """The frequent words with their counts, ``END`` first, and the unit of every word."""
 
     words: pa.Array
     counts: np.ndarray
@@ -64,26 +66,62 @@ def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return flat.filter(kept), np.bincount(text_of[kept.to_numpy(zero_copy_only=False)], minlength=len(texts))
 
 
-def _per_batch(docs: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: str, rows: int = 2000) -> DataFrame:
+def _chunks(batches: Iterator[pa.RecordBatch], column: str | None) -> Iterator[pa.RecordBatch]:
+    """The batches, cut into runs of rows in which ``column`` takes about ``CHUNK`` bytes."""
+    for batch in batches:
+        if column is None:
+            yield batch
+            continue
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        ends = np.cumsum(sizes, dtype=np.int64)
+        first = 0
+        while first < len(batch):
+            last = max(first + 1, int(np.searchsorted(ends, (ends[first - 1] if first else 0) + CHUNK, "right")))
+            yield batch.slice(first, last - first)
+            first = last
+
+
+def _per_chunk(rows: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: str, column: str | None = "text") -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first in range(0, len(batch), rows):
-                yield pa.RecordBatch.from_pydict(work(batch.slice(first, rows)))
+        for chunk in _chunks(batches, column):
+            yield pa.RecordBatch.from_pydict(work(chunk))
+
+    return rows.mapInArrow(run, schema)
 
-    return docs.mapInArrow(run, schema)
 
+def _counted(rows: DataFrame, work: Callable[[pa.RecordBatch], dict], keys: dict[str, str], column: str = "text") -> DataFrame:
+    """Rows of ``keys`` and ``n`` as ``work`` gives them; a task adds up equal keys before it sends them."""
+    names = list(keys)
 
-def count_words(docs: DataFrame, text_col: str) -> DataFrame:
+    def merged(held: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        table = pa.Table.from_batches(held).group_by(names, use_threads=False).aggregate([("n", "sum")])
+        return table.select([*names, "n_sum"]).rename_columns([*names, "n"]).to_batches()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for chunk in _chunks(batches, column):
+            held.append(pa.RecordBatch.from_pydict(work(chunk)))
+            if sum(map(len, held)) > MOST_KEYS:
+                held = merged(held)
+                if sum(map(len, held)) > MOST_KEYS // 2:
+                    yield from held
+                    held = []
+        if held:
+            yield from merged(held)
+
+    return rows.mapInArrow(run, ", ".join(f"{name} {kind}" for name, kind in keys.items()) + ", n long")
+
+
+def count_words(texts: DataFrame) -> DataFrame:
     def work(batch: pa.RecordBatch) -> dict:
-        found = pc.value_counts(_tokens(batch.column(0))[0])
+        found = pc.value_counts(_tokens(batch.column("text"))[0])
         return {"word": found.field("values"), "n": found.field("counts")}
 
-    counted = _per_batch(docs.select(F.col(text_col).cast("string")), work, "word string, n long", 10000)
-    return counted.groupBy("word").agg(F.sum("n").alias("n"))
+    return _counted(texts, work, {"word": "string"}).groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def frequent_words(vocabulary: DataFrame, most: int, own: int, groups: int) -> Words:
-    """At most ``most`` words: all those whose count reaches the lowest level at which they fit."""
+    """``END`` and at most ``most`` words: all those whose count reaches the lowest level at which they fit."""
     level = F.floor(F.log2("n") * 16)
     sizes = vocabulary.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect()
     total, cut = 0, None
@@ -92,25 +130,25 @@ def frequent_words(vocabulary: DataFrame, most: int, own: int, groups: int) -> W
         if total > most:
             break
         cut = size["level"]
-    found = vocabulary.where(level >= cut) if cut is not None else vocabulary.limit(0)
-    table = found.toArrow().sort_by([("n", "descending"), ("word", "ascending")]).combine_chunks()
-    words = pa.array(table["word"].to_pylist(), pa.string())
-    return Words(words, table["n"].to_numpy(), min(own, len(words)), groups)
+    is_end = F.col("word") == END
+    found = vocabulary.where(is_end | (level >= cut) if cut is not None else is_end)
+    table = found.toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+    counts = dict(zip(table["word"].to_pylist(), table["n"].to_pylist(), strict=True))
+    counts = {END: counts.get(END, 0)} | counts
+    return Words(pa.array(counts, pa.string()), np.array(list(counts.values()), np.int64), max(1, min(own, len(counts))), groups)
 
 
-def count_neighbours(docs: DataFrame, text_col: str, words: Words) -> np.ndarray:
+def count_neighbours(texts: DataFrame, words: Words) -> np.ndarray:
     """How often unit i is followed by unit j; a text's first word follows ``END``."""
     n = words.units
-    end = int(words.find(pa.array([END]))[1][0])
-    shared = docs.sparkSession.sparkContext.broadcast(words)
+    shared = texts.sparkSession.sparkContext.broadcast(words)
 
     def work(batch: pa.RecordBatch) -> dict:
-        unit = shared.value.find(_tokens(batch.column(0))[0])[1]
-        pair, times = np.unique(np.append(end, unit[:-1])[: len(unit)] * n + unit, return_counts=True)
+        unit = shared.value.find(_tokens(batch.column("text"))[0])[1]
+        pair, times = np.unique(np.append(0, unit[:-1])[: len(unit)] * n + unit, return_counts=True)
         return {"pair": pair, "n": times}
 
-    counted = _per_batch(docs.select(F.col(text_col).cast("string")), work, "pair long, n long", 10000)
-    found = counted.groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    found = _counted(texts, work, {"pair": "long"}).groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
     table = np.zeros(n * n)
     table[found["pair"].to_numpy()] = found["n"].to_numpy()
     return table.reshape(n, n)
@@ -166,46 +204,47 @@ def _transitions(table: np.ndarray, n: int) -> np.ndarray:
     return np.log10((table + 5 * share) / (table.sum(1, keepdims=True) + 5))
 
 
-def class_words(docs: DataFrame, text_col: str, vocabulary: DataFrame, words: Words, of: np.ndarray, table: np.ndarray) -> DataFrame:
-    """The vocabulary with every word's ``class``: its own from the clustering, or the likeliest by its neighbours."""
+def class_words(texts: DataFrame, words: Words, of: np.ndarray, table: np.ndarray) -> DataFrame:
+    """The class that makes its neighbours likeliest, for every word without a unit of its own.
+
+    Returns ``word`` and its count ``n`` for words that are not among the frequent ones, else their place ``at``.
+    """
     classes = len(table)
-    end = int(of[words.find(pa.array([END]))[1][0]])
     sizes = table.sum(0)
     follow = _transitions(table, sizes.sum())
     # Rows: the class before, then the class after. Classes without words take none.
     fit = np.vstack([follow - np.log10(np.maximum(sizes, 1)), follow.T])
-    shared = docs.sparkSession.sparkContext.broadcast((words, of, fit, sizes > 0))
+    shared = texts.sparkSession.sparkContext.broadcast((words, of, fit, sizes > 0))
 
     def neighbours(batch: pa.RecordBatch) -> dict:
+        """A cell is the class before a word and the class after it."""
         words, of, _, _ = shared.value
-        tokens = _tokens(batch.column(0))[0]
-        unit = words.find(tokens)[1]
+        tokens = _tokens(batch.column("text"))[0]
+        at, unit = words.find(tokens)
         now = of[unit]
-        rest = np.flatnonzero((unit >= words.own) & pc.not_equal(tokens, END).to_numpy(zero_copy_only=False))
-        found = tokens.take(pa.array(rest)).dictionary_encode()
-        word = found.indices.to_numpy(zero_copy_only=False).astype(np.int64) * 2 * classes
-        before = np.append(end, now[:-1])[rest]
+        rest = np.flatnonzero((at < 0) | (at >= words.own))
         # A text's end is not among them, so a next token is always there.
-        cell, times = np.unique(np.append(word + before, word + classes + now[rest + 1]), return_counts=True)
-        return {"word": found.dictionary.take(pa.array(cell // (2 * classes))), "cell": cell % (2 * classes), "n": times}
+        cell = np.append(of[0], now[:-1])[rest] * classes + now[np.minimum(rest + 1, len(now) - 1)]
+        rare = at[rest] < 0
+        word = pc.if_else(pa.array(rare), tokens.take(pa.array(rest)), pa.scalar(None, pa.string()))
+        return {"word": word, "at": at[rest].astype(np.int32), "cell": cell.astype(np.int32), "n": np.ones(len(rest), np.int64)}
 
     def likeliest(batch: pa.RecordBatch) -> dict:
-        words, of, fit, used = shared.value
+        _, _, fit, used = shared.value
         cells = batch.column("cells")
         row = pc.list_parent_indices(cells).to_numpy(zero_copy_only=False)
         cell, times = (x.to_numpy(zero_copy_only=False) for x in cells.flatten().flatten())
-        counts = np.zeros((len(batch), len(fit)))
-        counts[row, cell] = times
-        best = np.where(used, counts @ fit, -np.inf).argmax(1)
-        own = of[words.find(batch.column("word"))[1]]
-        return {"word": batch.column("word"), "n": batch.column("n"), "class": np.where(counts.any(1), best, own)}
+        width = len(batch) * classes
+        before = np.bincount(row * classes + cell // classes, times, width).reshape(-1, classes)
+        after = np.bincount(row * classes + cell % classes, times, width).reshape(-1, classes)
+        best = np.where(used, before @ fit[:classes] + after @ fit[classes:], -np.inf).argmax(1)
+        return {"word": batch.column("word"), "at": batch.column("at"), "n": before.sum(1).astype(np.int64), "class": best}
 
-    counted = _per_batch(docs.select(F.col(text_col).cast("string")), neighbours, "word string, cell long, n long", 10000)
-    counted = counted.groupBy("word", "cell").agg(F.sum("n").alias("n"))
-    # At most two cells per class and word.
-    cells = counted.groupBy("word").agg(F.collect_list(F.struct("cell", "n")).alias("cells"))
-    known = vocabulary.join(cells, "word", "left").withColumn("cells", F.coalesce("cells", F.array().cast(cells.schema["cells"].dataType)))
-    return _per_batch(known, likeliest, "word string, n long, class long")
+    counted = _counted(texts, neighbours, {"word": "string", "at": "int", "cell": "int"})
+    # One shuffle serves both steps. No word here is frequent enough to fill a partition, and tasks have summed theirs.
+    cells = counted.repartition("word", "at").groupBy("word", "at", "cell").agg(F.sum("n").alias("n"))
+    cells = cells.groupBy("word", "at").agg(F.collect_list(F.struct("cell", "n")).alias("cells"))
+    return _per_chunk(cells, likeliest, "word string, at int, n long, class long", None)
 
 
 def score_texts(
@@ -222,55 +261,57 @@ def score_texts(
     columns are read only by ``training``.
     """
     spark = docs.sparkSession
-    learn = docs.where(training)
-    vocabulary = stage(count_words(learn, text_col), "word-counts")
+    texts = docs.select(
+        F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), F.coalesce(training, F.lit(False)).alias("learn")
+    )
+    learn = texts.where("learn").select("text")
+    vocabulary = stage(count_words(learn), "word-counts")
     n, v = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     words = frequent_words(vocabulary, frequent, own, groups)
-    pairs = count_neighbours(learn, text_col, words)
+    pairs = count_neighbours(learn, words)
     of = exchange_classes(pairs, classes)
     member = np.eye(classes)[of]
-    classed = stage(class_words(learn, text_col, vocabulary, words, of, member.T @ pairs @ member), "word-classes")
-    shared_words = spark.sparkContext.broadcast(words)
-
-    def frequent_classes(batch: pa.RecordBatch) -> dict:
-        at = shared_words.value.find(batch.column("word"))[0].astype(np.int64)
-        return {"at": at[at >= 0], "class": batch.column("class").filter(pa.array(at >= 0))}
-
-    found = _per_batch(classed, frequent_classes, "at long, class long", 10000).toArrow()
-    class_at = np.zeros(len(words.words) + 1, np.int64)
-    class_at[found["at"].to_numpy()] = found["class"].to_numpy()
-    model = spark.sparkContext.broadcast((of, class_at, np.log10(np.append(words.counts, 0) + smoothing)))
+    classed = stage(class_words(learn, words, of, member.T @ pairs @ member), "word-classes")
+    class_at = np.append(of[: words.own], np.zeros(len(words.words) - words.own + 1, np.int64))
+    told = classed.where("at >= 0").select("at", "class").toArrow()
+    class_at[told["at"].to_numpy()] = told["class"].to_numpy()
+    rare_words = classed.where("at < 0").select("word", "n", "class")
+    model = spark.sparkContext.broadcast((words, of, class_at, np.log10(np.append(words.counts, 0) + smoothing)))
+    small = np.min_scalar_type(classes)
+
+    def packed(now: np.ndarray, lengths: np.ndarray) -> pa.Array:
+        """The classes of each text's tokens as bytes."""
+        edges = (np.append(0, np.cumsum(lengths)) * small.itemsize).astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(edges), pa.py_buffer(now.astype(small))])
+
+    def unpacked(batch: pa.RecordBatch) -> np.ndarray:
+        return np.frombuffer(b"".join(batch.column("classes").to_pylist()), small)
 
     def look_up(batch: pa.RecordBatch) -> dict:
-        of, class_at, logs = model.value
+        words, of, class_at, logs = model.value
         tokens, lengths = _tokens(batch.column("text"))
-        at, unit = shared_words.value.find(tokens)
-        known = at >= 0
+        at, unit = words.find(tokens)
+        found = at >= 0
         first = np.cumsum(lengths) - lengths
-        rare = np.flatnonzero(~known)
-        edges = np.append(0, np.cumsum(np.add.reduceat(~known, first, dtype=np.int64))).astype(np.int32)
+        rare = np.flatnonzero(~found)
+        edges = np.append(0, np.cumsum(np.add.reduceat(~found, first, dtype=np.int64))).astype(np.int32)
         places = pa.array(rare - np.repeat(first, np.diff(edges)))
         return {
             "id": batch.column("id"), "at": batch.column("at"), "learn": batch.column("learn"), "n_tokens": lengths,
-            "known": np.add.reduceat(known, first, dtype=np.int64),
-            "words": np.add.reduceat(np.where(known, logs[at], 0.0), first),
-            "classes": pa.ListArray.from_arrays(
-                pa.array(np.append(first, len(tokens)).astype(np.int32)), pa.array(np.where(known, class_at[at], of[unit]).astype(np.int32))
-            ),
+            "known": np.add.reduceat(found & (words.counts[at] > 0), first, dtype=np.int64),
+            "words": np.add.reduceat(np.where(found, logs[at], 0.0), first),
+            "classes": packed(np.where(found, class_at[at], of[unit]), lengths),
             "rare": pa.ListArray.from_arrays(
                 pa.array(edges), pa.StructArray.from_arrays([tokens.take(pa.array(rare)), places], ["word", "place"])
             ),
         }
 
-    texts = docs.select(
-        F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), F.monotonically_increasing_id().alias("at"),
-        F.coalesce(training, F.lit(False)).alias("learn"),
-    )
+    texts = texts.withColumn("at", F.monotonically_increasing_id())
     kind = texts.schema["id"].dataType.simpleString()
-    columns = f"id {kind}, at long, learn boolean, n_tokens long, known long, words double, classes array<int>"
-    looked_up = stage(_per_batch(texts, look_up, f"{columns}, rare array<struct<word: string, place: long>>"), "text-classes")
+    columns = f"id {kind}, at long, learn boolean, n_tokens long, known long, words double, classes binary"
+    looked_up = stage(_per_chunk(texts, look_up, f"{columns}, rare array<struct<word: string, place: long>>"), "text-classes")
     rare = (
-        looked_up.select("at", F.explode("rare").alias("r")).select("at", "r.*").join(classed, "word", "left").groupBy("at")
+        looked_up.select("at", F.explode("rare").alias("r")).select("at", "r.*").join(rare_words, "word", "left").groupBy("at")
         .agg(
             F.count("n").alias("more"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + smoothing)).alias("rest"),
             F.collect_list(F.when(F.col("n").isNotNull(), F.struct("place", "class"))).alias("told"),
@@ -278,46 +319,45 @@ def score_texts(
     )
 
     def put_in(batch: pa.RecordBatch) -> dict:
-        classes, told = batch.column("classes"), batch.column("told")
-        lengths = pc.list_value_length(classes).to_numpy(zero_copy_only=False)
-        values = classes.flatten().to_numpy(zero_copy_only=False).copy()
+        told, lengths = batch.column("told"), batch.column("n_tokens").to_numpy(zero_copy_only=False)
+        values = unpacked(batch).copy()
         row = pc.list_parent_indices(told).to_numpy(zero_copy_only=False)
         place, own = (x.to_numpy(zero_copy_only=False) for x in told.flatten().flatten())
         values[(np.cumsum(lengths) - lengths)[row] + place] = own
-        edges = pa.array(np.append(0, np.cumsum(lengths)).astype(np.int32))
         kept = {name: batch.column(name) for name in batch.schema.names if name != "told"}
-        return kept | {"classes": pa.ListArray.from_arrays(edges, pa.array(values))}
+        return kept | {"classes": packed(values, lengths)}
 
     told = F.coalesce("told", F.array().cast(rare.schema["told"].dataType)).alias("told")
     looked_up = looked_up.drop("rare")
     joined = looked_up.join(rare, "at", "left").select(*looked_up.columns, "more", "rest", told)
-    complete = stage(_per_batch(joined, put_in, f"{columns}, more long, rest double"), "text-classes")
-    end = int(of[words.find(pa.array([END]))[1][0]])
+    complete = stage(_per_chunk(joined, put_in, f"{columns}, more long, rest double", "classes"), "text-classes")
+    end = int(of[0])
 
     def count_moves(batch: pa.RecordBatch) -> dict:
-        now = batch.column("classes").flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+        now = unpacked(batch).astype(np.int64)
         pair, times = np.unique(np.append(end, now[:-1])[: len(now)] * classes + now, return_counts=True)
         return {"pair": pair, "n": times}
 
-    moves = _per_batch(complete.where("learn").select("classes"), count_moves, "pair long, n long", 10000)
+    moves = _counted(complete.where("learn").select("classes"), count_moves, {"pair": "long"}, "classes")
     moves = moves.groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
     table = np.bincount(moves["pair"].to_numpy(), moves["n"].to_numpy(), classes * classes).reshape(classes, classes)
-    sizes = classed.groupBy("class").count().toArrow()
+    sizes = rare_words.groupBy("class").count().toArrow()
     kinds = np.bincount(sizes["class"].to_numpy(), sizes["count"].to_numpy(), classes)
+    kinds += np.bincount(class_at[:-1][words.counts > 0], minlength=classes)
     emit = np.log10(table.sum(0) + smoothing * (kinds + 1))
     transitions = spark.sparkContext.broadcast((_transitions(table, n), emit))
 
     def score(batch: pa.RecordBatch) -> dict:
         follow, emit = transitions.value
-        now = batch.column("classes").flatten().to_numpy(zero_copy_only=False)
+        now = unpacked(batch)
         lengths = batch.column("n_tokens").to_numpy(zero_copy_only=False)
         moves = follow[np.append(end, now[:-1])[: len(now)], now] - emit[now]
         kept = {name: batch.column(name) for name in batch.schema.names if name != "classes"}
         return kept | {"moves": np.add.reduceat(moves, np.cumsum(lengths) - lengths)}
 
-    scored = _per_batch(
+    scored = _per_chunk(
         complete.drop("at", "learn"), score,
-        f"id {kind}, n_tokens long, known long, words double, more long, rest double, moves double",
+        f"id {kind}, n_tokens long, known long, words double, more long, rest double, moves double", "classes",
     )
     total = F.col("words") + F.coalesce("rest", F.lit(0.0))
     result = scored.select(
