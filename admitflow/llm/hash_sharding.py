@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from admitflow.llm.common import stage
+from admitflow.llm.ordering import with_places
 
 STEP = 12  # further bits looked at when a bucket is still too large
 
@@ -55,17 +56,18 @@ def shard_documents(
 
     ``size`` is each row's size in bytes (of ``text`` if not given); no shard exceeds ``limit``. A row
     larger than that has a shard of its own, named ``own-`` and its hash; all others are named ``b`` and the
-    leading bits of their hashes. Repeated rows get different hashes, so any number of them can be split.
-    Null texts have size 0; an empty table gives an empty result.
+    leading bits of their hashes. The hash comes from the id alone, so a document's shard does not depend on how
+    the table is split. Only an id that stands in more than one row also takes a number for each row, so any
+    number of them can be split. Null texts have size 0; an empty table gives an empty result.
     """
     size = F.coalesce((F.octet_length("text") if size is None else size).cast("long"), F.lit(0))
-    rows = stage(
-        docs.select(
-            F.struct(*docs.columns).alias("doc"), size.alias("size"),
-            F.xxhash64(F.col(id_col), F.monotonically_increasing_id()).alias("hash"),
-        ),
-        "shard-documents",
-    )
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), size.alias("size"), F.xxhash64(id_col).alias("hash"))
+    rows = stage(rows, "shard-documents")
+    repeated = stage(rows.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"), "shard-repeated-ids")
+    if not repeated.isEmpty():
+        again = with_places(rows.join(repeated, "hash", "left_semi"), [F.col("size")], "hash")
+        again = again.select("doc", "size", F.xxhash64("hash", "place").alias("hash"))
+        rows = stage(rows.join(repeated, "hash", "left_anti").select("doc", "size", "hash").unionByName(again), "shard-documents")
     fits = F.col("size") <= limit
     cells = stage(directory(rows.where(fits), limit), "shard-directory")
     placed = None
@@ -78,6 +80,9 @@ def shard_documents(
 
 
 def write_shards(docs: DataFrame, path: str, limit: int = 64 << 20, id_col: str = "doc_id") -> None:
-    """Write every shard as one Parquet file in a folder of its own under ``path``, which must not exist yet."""
-    placed = shard_documents(docs, limit, id_col=id_col).select("doc.*", F.col("shard").alias("shard"))
+    """Write every shard as one Parquet file in a folder of its own under ``path``, which must not exist yet.
+
+    A column named ``shard`` in ``docs`` gives way to the new one.
+    """
+    placed = shard_documents(docs.drop("shard"), limit, id_col=id_col).select("doc.*", "shard")
     placed.repartition("shard").write.partitionBy("shard").parquet(path)

@@ -5,7 +5,8 @@ A text matches a template when a run of its words, twice as long as the longest
 overlapping blocks so that every run lies in one. The join orders words by how many texts hold them, rarest
 first. A matching block must hold one of a template's first few words in that order (prefix filter), must have
 enough words (length filter), and the places of the shared word in both must leave room for enough others
-(positional filter). The runs of the blocks that are left are then compared one by one.
+(positional filter). The runs of the blocks that are left are then compared one by one. Licences of one family
+differ in a word or two, so a run must also hold the words that a template cannot do without.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ PHRASES = {
 TEMPLATES = [
     ("apache", "licensed under the apache license version 2 0"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
+    ("cc-by", "creative commons attribution 4 0 international license"),
     ("cc-by-nc", "licensed under cc by nc 4 0"),
     ("cc-by-sa", "licensed under a creative commons attribution sharealike 4 0 international license"),
     ("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license"),
@@ -42,6 +44,18 @@ TEMPLATES = [
     ("unlicense", "this is free and unencumbered software released into the public domain"),
 ]
 
+# What a run of words must hold to be the notice and not that of a related licence.
+ESSENTIAL = {
+    "apache": r"\bapache license\b",
+    "cc-by": r"\bcommons attribution( [0-9]+ [0-9]+)?( international| unported)?( public)? licen[cs]e\b",
+    "cc-by-nc": r"\bcc by nc\b(?! (sa|nd)\b)",
+    "cc-by-sa": r"\battribution share ?alike\b",
+    "gpl": r"\bgnu general public license\b",
+    "gpl-3": r"\bgeneral public license (version |v ?)3\b",
+    "mpl": r"\bmozilla public license\b",
+    "unlicense": r"\bpublic domain\b",
+}
+
 
 def _words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), NOT_WORD), "")
@@ -66,7 +80,9 @@ def _places(words: Column, parts: list[str]) -> Column:
     )
 
 
-def template_matches(docs: DataFrame, templates: list[tuple[str, str]], containment: float, text_col: str) -> DataFrame:
+def template_matches(
+    docs: DataFrame, templates: list[tuple[str, str]], essential: dict[str, str], containment: float, text_col: str
+) -> DataFrame:
     """Each row key with the templates' labels found in its runs of words and the highest containment."""
     texts = docs.select("row", _words(F.col(text_col)).alias("words"))
     run = 2 * max(len(text.split()) for _, text in templates)
@@ -81,7 +97,7 @@ def template_matches(docs: DataFrame, templates: list[tuple[str, str]], containm
     prefixes = [
         F.struct(
             F.lit(words[i]).alias("word"), F.lit(i).alias("place"), F.lit(label).alias("label"), F.lit(words).alias("template"),
-            F.lit(ceil(containment * len(words) - 1e-9)).alias("needed"),
+            F.lit(ceil(containment * len(words) - 1e-9)).alias("needed"), F.lit(essential.get(label, "")).alias("essential"),
         )
         for label, words in ordered
         for i in range(len(words) - ceil(containment * len(words) - 1e-9) + 1)
@@ -103,7 +119,10 @@ def template_matches(docs: DataFrame, templates: list[tuple[str, str]], containm
     near = candidates.where(F.size(F.array_intersect("held", "template")) >= F.col("needed"))
     runs = F.transform(
         F.sequence(F.lit(1), F.greatest(F.size("words") - run, F.lit(0)) + 1),
-        lambda i: F.size(F.array_intersect("template", F.slice("words", i, run))),
+        lambda i: F.when(
+            F.regexp_like(F.array_join(F.slice("words", i, run), " "), F.col("essential")),
+            F.size(F.array_intersect("template", F.slice("words", i, run))),
+        ),
     )
     return (
         near.withColumn("shared", F.array_max(runs)).where(F.col("shared") >= F.col("needed"))
@@ -114,13 +133,13 @@ def template_matches(docs: DataFrame, templates: list[tuple[str, str]], containm
 
 def find_licenses(
     docs: DataFrame, templates: list[tuple[str, str]] | None = None, containment: float = CONTAINMENT,
-    id_col: str = "doc_id", text_col: str = "text",
+    essential: dict[str, str] | None = None, id_col: str = "doc_id", text_col: str = "text",
 ) -> DataFrame:
     """Per row the id, word count, places and labels of licence phrases, and labels of matching templates.
 
     Words are runs of letters and digits with A-Z lower-cased. ``n_base`` counts the phrases' places,
     ``first_word`` and ``last_word`` are the smallest and largest (null without any). ``labels`` also has
-    the templates found, also across lines; ``score`` is the highest share of a notice found, 1 for a whole phrase.
+    the templates found, also across lines, where the label's pattern in ``essential`` holds too; ``score`` is the highest share of a notice found, 1 for a whole phrase.
     Null and empty texts have no words and no labels; repeated rows get the same result each; an empty
     table gives an empty result; other columns are not read.
     """
@@ -128,7 +147,7 @@ def find_licenses(
         F.col(id_col).alias("id"), row_key(id_col, text_col).alias("row"),
         F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"),
     )
-    found = template_matches(texts, templates or TEMPLATES, containment, "text")
+    found = template_matches(texts, templates or TEMPLATES, ESSENTIAL if essential is None else essential, containment, "text")
     counted = let(
         _words(F.col("text")),
         lambda words: F.struct(F.size(words).cast("long").alias("n"), _phrase_places(words).alias("phrases")),
