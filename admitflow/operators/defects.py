@@ -2,28 +2,27 @@
 
 Every choice comes from a seeded hash of the row key (and column name), never from row order or a
 random generator, so the same seed picks the same rows and cells however the data is split, and a
-retried task repeats exactly what the failed one did. Exact counts ("the n lowest hashes") use global
-positions over range partitions, never a sort of the whole table in one task. Where defects are chained,
-``keys`` names the original table: it has the same keys, and choosing from it spares the earlier steps.
+retried task repeats exactly what the failed one did. Exact counts ("the n lowest hashes") need the n-th lowest
+hash, which is found by counting; every row then tells by itself whether it is hit, so no step joins or sorts
+the table. Where defects are chained, ``keys`` names the original table: it has the same keys, and choosing from
+it spares the earlier steps.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from admitflow.functions.dates import render_date
 from admitflow.functions.hashing import seeded_bucket, seeded_hash
-from admitflow.operators.order_stats import lowest_ranked
+from admitflow.operators.order_stats import lowest_values
 
-_H = "_seed_hash"
-_RANK = "_rank"
 
-
-def ranked_lowest(df: DataFrame, key: str, seed: int, m: int) -> DataFrame:
-    """The m rows with the lowest seeded hash of ``key``, each with its 1-based ``_rank``."""
-    return lowest_ranked(df.withColumn(_H, seeded_hash(seed, F.col(key))), _H, key, m, _RANK).drop(_H)
+def lowest_hashed(keys: DataFrame, hashed: Column, n: int) -> Column:
+    """Whether a row's hash ``hashed`` is among the n lowest of the rows of ``keys``."""
+    cutoff = lowest_values(keys, hashed, [min(n, keys.count())])[0]
+    return F.lit(False) if cutoff is None else hashed <= cutoff
 
 
 def default_count(df: DataFrame, rate: float) -> int:
@@ -46,17 +45,16 @@ def inject_outliers(
     factor: int = 10, key: str = "bill_id", keys: DataFrame | None = None,
 ) -> DataFrame:
     """Multiply the amount columns by ``factor`` on exactly the n bills with the lowest seeded hashes."""
-    picked = ranked_lowest((df if keys is None else keys).select(key), key, seed, n).select(key, F.lit(True).alias("_picked"))
-    marked = df.join(picked, key, "left")
+    picked = lowest_hashed(df if keys is None else keys, seeded_hash(seed, F.col(key)), n)
     wide = T.DecimalType(12, 2)
     out = []
     for c in df.columns:
         if c in columns:
             value = F.col(c).cast(wide)
-            out.append(F.when(F.col("_picked"), (value * F.lit(factor)).cast(wide)).otherwise(value).alias(c))
+            out.append(F.when(picked, (value * F.lit(factor)).cast(wide)).otherwise(value).alias(c))
         else:
             out.append(F.col(c))
-    return marked.select(out)
+    return df.select(out)
 
 
 def inject_orphans(
@@ -66,7 +64,7 @@ def inject_orphans(
     """Point exactly the n bills with the lowest seeded hashes at patient ids (P + 11 digits) that exist
     nowhere in ``patients``. Candidate ids come from hashes; candidates that happen to exist are
     removed by an anti-join and the next attempt is used; a bill without any free candidate raises."""
-    picked = ranked_lowest(bills.select(key), key, seed, n).select(key)
+    picked = bills.select(key).where(lowest_hashed(bills, seeded_hash(seed, F.col(key)), n))
     candidates = picked.select(key, F.explode(F.sequence(F.lit(0), F.lit(attempts - 1))).alias("_try")).withColumn(
         "_new_ref",
         F.concat(F.lit("P"), F.lpad(F.pmod(seeded_hash(seed, F.col(key), F.col("_try")), F.lit(10**11)).cast("string"), 11, "0")),
@@ -82,26 +80,19 @@ def inject_orphans(
 
 
 def inject_nulls(df: DataFrame, seed: int, n: int, key: str, columns: list[str] | None = None, keys: DataFrame | None = None) -> DataFrame:
-    """Blank n seeded draws of (row, non-key column); the key never changes.
+    """Blank n (row, non-key column) cells; the key never changes.
 
-    Every draw picks a row by its place in seeded hash order and a column, both from hashes of the draw's
-    number. A row, and even a cell, may be drawn more than once, so at most n cells change, and the
-    choice does not depend on how the data is split.
+    The cells drawn are those with the n lowest seeded hashes of key and column name, so the choice does not
+    depend on how the data is split. A cell that is null already may be drawn, so at most n cells change.
     """
     targets = [c for c in (columns or df.columns) if c != key]
-    keys = df if keys is None else keys
-    rows = keys.count()
-    if n <= 0 or not targets or not rows:
+    hashed = {c: seeded_hash(seed, F.col(key), F.lit(c)) for c in targets}
+    if n <= 0 or not targets:
         return df
-    draws = df.sparkSession.range(n).select(
-        (F.pmod(seeded_hash(seed, F.col("id"), F.lit("row")), F.lit(rows)) + 1).alias(_RANK),
-        seeded_bucket(seed, len(targets), F.col("id"), F.lit("column")).alias("_col"),
-    )
-    drawn = draws.groupBy(_RANK).agg(F.collect_set("_col").alias("_cols"))
-    hit = ranked_lowest(keys.select(key), key, seed, rows).join(drawn, _RANK).select(key, "_cols")
-    marked = df.join(hit, key, "left")
-    blank = {c: F.coalesce(F.array_contains("_cols", k), F.lit(False)) for k, c in enumerate(targets)}
-    return marked.select([F.when(~blank[c], F.col(c)).alias(c) if c in blank else F.col(c) for c in df.columns])
+    cells = (df if keys is None else keys).select(F.explode(F.array(*hashed.values())).alias("cell"))
+    cutoff = lowest_values(cells, F.col("cell"), [n])[0]
+    drawn = {c: F.lit(True) if cutoff is None else h <= cutoff for c, h in hashed.items()}
+    return df.select([F.when(~drawn[c], F.col(c)).alias(c) if c in drawn else F.col(c) for c in df.columns])
 
 
 def inject_duplicates(df: DataFrame, seed: int, n: int, key: str, keys: DataFrame | None = None) -> DataFrame:
@@ -115,9 +106,7 @@ def inject_duplicates(df: DataFrame, seed: int, n: int, key: str, keys: DataFram
     keys = df if keys is None else keys
     if 2 * n > (rows := keys.count()):
         raise ValueError(f"{n} copies need {2 * n} rows; there are {rows}")
-    chosen = ranked_lowest(keys.select(key), key, seed, 2 * n)
-    sources = chosen.where(F.col(_RANK) <= n).select(key)
-    targets = chosen.where(F.col(_RANK) > n).select(key)
-    kept = df.join(targets, key, "left_anti")
-    copies = df.join(sources, key, "left_semi")
-    return kept.unionByName(copies)
+    hashed = seeded_hash(seed, F.col(key))
+    last_source, last_target = lowest_values(keys, hashed, [n, 2 * n])
+    copies = F.when(hashed <= last_source, 2).when(hashed <= last_target, 0).otherwise(1)
+    return df.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies))).drop("_copy")

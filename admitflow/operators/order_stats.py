@@ -11,11 +11,14 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from admitflow.session import checkpoint_root, shuffle_partitions
 
+# So many values may be brought to the driver to read off the wanted ones.
+FEW_VALUES = 100_000
+
 _PART = "_range_part"
 _LOCAL = "_local_cum"
 _OFFSET = "_part_offset"
@@ -256,14 +259,37 @@ def approx_quantiles(
     return {c: (list(row[c]) if row[c] is not None else [None] * len(probabilities)) for c in columns}
 
 
-def lowest_ranked(df: DataFrame, hash_col: str, key: str, n: int, out_col: str = "rank") -> DataFrame:
-    """The n rows that come first in order of a hash and then a key, each with its position from 1 on.
+def lowest_values(df: DataFrame, value: Column, places: list[int]) -> list[int | None]:
+    """For each place n (from 1 on) the n-th lowest of the 64-bit whole numbers ``value``; null values are left out.
 
-    A sketch of the hashes gives a cutoff slightly above the n-th one; only rows up to it are ordered,
-    over range partitions, so no task holds the n rows alone.
+    Found by counting: numbers are counted by their leading bits, and only those that share them with a wanted
+    one are looked at again, so nothing is sorted or shuffled but counts. None for a place that does not exist.
     """
-    steps = [i / _GRID for i in range(_GRID + 1)]
-    row = df.agg(F.count(F.lit(1)).alias("n"), F.percentile_approx(hash_col, steps, BRACKET_ACCURACY).alias("grid")).first()
-    at = math.ceil(max(n, 0) / max(row["n"], 1) * _GRID) + 1
-    near = df.where(F.col(hash_col) <= row["grid"][at]) if at <= _GRID and row["n"] else df
-    return with_running_weight(near, [hash_col, key], None, out_col).where(F.col(out_col) <= n)
+    found: dict[int, int] = {}
+    # Each open place: the leading bits known so far, and its place among the numbers that have them.
+    open_places = [(n, None, n) for n in places if n > 0]
+    rows, bits = df.select(value.alias("v")).where("v IS NOT NULL"), 64
+    while open_places:
+        bits -= 16
+        near = rows if bits == 48 else rows.where(F.shiftright("v", bits + 16).isin(*{lead for _, lead, _ in open_places}))
+        counts = near.groupBy(F.shiftright("v", bits).alias("lead")).count().orderBy("lead").collect()
+        narrowed = []
+        for n, lead, left in open_places:
+            for row in counts:
+                if lead is not None and row["lead"] >> 16 != lead:
+                    continue
+                if left <= row["count"]:
+                    narrowed.append((n, row["lead"], left, row["count"]))
+                    break
+                left -= row["count"]
+        if bits == 0:
+            found |= {n: lead for n, lead, _, _ in narrowed}
+            break
+        if sum(count for *_, count in narrowed) <= FEW_VALUES:
+            leads = {lead for _, lead, _, _ in narrowed}
+            values = sorted(r["v"] for r in rows.where(F.shiftright("v", bits).isin(*leads)).collect()) if leads else []
+            for n, lead, left, _ in narrowed:
+                found[n] = [v for v in values if v >> bits == lead][left - 1]
+            break
+        open_places = [(n, lead, left) for n, lead, left, _ in narrowed]
+    return [found.get(n) for n in places]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from admitflow.operators.constraints import REASON, RECORD_KEY, bill_checks, key_reasons, patient_checks, split_accepted
+from admitflow.operators.joins import salted_join
 
 
 def change_log(stored: DataFrame, batch: DataFrame, key: str = "patient_id") -> DataFrame:
@@ -31,7 +32,8 @@ def _merge(spark: SparkSession, checked: DataFrame, stored: DataFrame, table: st
     checked.where(F.col("reason").isNotNull()).drop(REASON).write.mode("overwrite").parquet(f"{out}/rejected_{table}")
     held = stored.select(F.col(key), F.lit(True).alias("_held"))
     outcome = F.when(F.col("reason").isNotNull(), "rejected").when(F.col("_held"), "replaced").otherwise("inserted")
-    return checked.join(held, key, "left").select(
+    # Rows without an id share one text as their key.
+    return salted_join(checked, held, key, "left").select(
         F.lit(table).alias("table_name"), F.col(RECORD_KEY).alias("record_key"), outcome.alias("outcome"), "reason"
     )
 

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from admitflow.sources.tables import bill_records, patient_records
 
-# An example question asked in SQL: bills and billed amount per ward, largest first.
+# An example question asked in SQL: bills and billed amount per ward, largest first. Bills are summed per
+# patient before the join, so a patient with very many bills is one row in it.
 WARD_BILLING_SQL = """
-SELECT p.ward, count(*) AS bills, sum(b.total_amount) AS billed
-FROM patients p JOIN billing b ON p.patient_id = b.patient_id
+SELECT p.ward, sum(b.bills) AS bills, CAST(sum(b.billed) AS decimal(20, 2)) AS billed
+FROM patients p JOIN (
+  SELECT patient_id, count(*) AS bills, sum(total_amount) AS billed FROM billing GROUP BY patient_id
+) b ON p.patient_id = b.patient_id
 GROUP BY p.ward
 ORDER BY billed DESC, p.ward
 """

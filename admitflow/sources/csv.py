@@ -3,12 +3,15 @@
 Reading takes a declared schema (no type inference pass over the data): every column is first read as
 text, placeholder texts become null, then each column is cast to its declared type with ``try_cast``.
 Writing keeps text exact (no trimming), renders null as an empty field and dates as yyyy-MM-dd, and
-quotes a field only when it needs it, doubling embedded quotes.
+quotes a field only when it needs it, doubling embedded quotes. Spark's own CSV writer never quotes padded text,
+so lines are put together here and written as plain text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,15 +43,41 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType, multiline: bo
     return raw.select(cols)
 
 
+def _quoted(text: Column) -> Column:
+    return F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+
+
+def csv_lines(df: DataFrame) -> DataFrame:
+    """Every row as one CSV line; the first row of each partition follows the header."""
+    names = [name.replace('"', '""') for name in df.columns]
+    header = ",".join(f'"{name}"' if re.search(r'[",\r\n]|^\s|\s$', name) else name for name in names)
+    # A line must not be empty, or readers pass over it.
+    null = '""' if len(names) == 1 else ""
+    cells = []
+    for name in df.columns:
+        text = F.col(f"`{name}`").cast("string")
+        needs_quotes = (text == "") | text.rlike(r'[",\r\n]|^\s|\s$')
+        cells.append(F.when(text.isNull(), null).when(needs_quotes, _quoted(text)).otherwise(text))
+    line = F.concat_ws(",", *cells)
+    # The id's lower 33 bits count the rows of a partition.
+    first = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) == 0
+    return df.select(F.when(first, F.concat(F.lit(f"{header}\n"), line)).otherwise(line).alias("line")).unionByName(
+        df.sparkSession.range(0, 1, 1, 1).select(F.lit(header).alias("line"))
+    )
+
+
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write header CSV at ``path``, replacing what was there; an empty table still gets its header."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    """Write header CSV at ``path``, replacing what was there.
+
+    Every part file starts with the header, and one holds nothing else, so an empty table has its header too.
+    """
+    csv_lines(df).write.mode("overwrite").option("lineSep", "\n").text(path)
 
 
 def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Read header CSV back with every column as text; empty fields come back as null."""
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    return spark.read.options(**CSV_OPTIONS).option("multiLine", "true").schema(schema).csv(path)
+    return spark.read.options(**CSV_OPTIONS, multiLine="true", lineSep="\n").schema(schema).csv(path)
 
 
 def csv_sink(df: DataFrame, path: str) -> DataFrame:

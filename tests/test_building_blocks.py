@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from admitflow.functions.dates import date_form, parse_mixed_date
 from admitflow.functions.rounding import round_ratio
 from admitflow.operators.joins import salted_join
-from admitflow.operators.order_stats import approx_quantiles, exact_quantiles, lowest_ranked, with_running_weight
+from admitflow.operators import order_stats
+from admitflow.operators.order_stats import approx_quantiles, exact_quantiles, with_running_weight
 
 
 def test_running_weight_gives_every_position_once(spark):
@@ -61,11 +62,13 @@ def test_approx_quantile_rank_within_tolerance(spark):
     assert abs(below - 10000) <= 0.01 * 20000 + 2
 
 
-@pytest.mark.parametrize("n", [0, 1, 250, 3000, 4000])
-def test_lowest_ranked_matches_a_sort(spark, n):
-    df = spark.range(0, 3000).select(F.xxhash64("id").alias("h"), "id")
-    got = [r["id"] for r in lowest_ranked(df, "h", "id", n).orderBy("rank").collect()]
-    assert got == [r["id"] for r in df.orderBy("h", "id").collect()][:n]
+@pytest.mark.parametrize("few", [1, 100_000])
+def test_lowest_values_match_a_sort(spark, monkeypatch, few):
+    monkeypatch.setattr(order_stats, "FEW_VALUES", few)
+    df = spark.range(3000).select(F.when(F.col("id") % 7 > 0, F.xxhash64(F.col("id") % 2500)).alias("h"))
+    values = sorted(r["h"] for r in df.collect() if r["h"] is not None)
+    places = [1, 2, 900, len(values), len(values) + 1, 0]
+    assert order_stats.lowest_values(df, F.col("h"), places) == [*[values[n - 1] for n in places[:4]], None, None]
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

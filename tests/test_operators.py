@@ -107,6 +107,11 @@ def test_defect_laws(spark, small):
     out = defects.inject_outliers(bills, 5, n)
     changed = out.join(bills.select("bill_id", F.col("total_amount").alias("orig")), "bill_id").where(F.col("total_amount") != F.col("orig"))
     assert changed.count() == n
+    orphaned = defects.inject_orphans(bills, patients, 5, n)
+    moved = orphaned.join(bills.select("bill_id", F.col("patient_id").alias("was")), "bill_id").where(~F.col("patient_id").eqNullSafe(F.col("was")))
+    assert moved.count() == n
+    assert moved.join(patients, "patient_id", "left_anti").count() == n
+    assert orphaned.drop("patient_id").exceptAll(bills.drop("patient_id")).count() == 0
     blanks = defects.inject_nulls(patients, 5, n, "patient_id")
 
     def null_cells(df):
@@ -133,4 +138,4 @@ def test_raw_extract_build_laws(spark, small, workdir):
     assert dirty.count() - dirty.distinct().count() == n_copies
     again = build_raw_extracts(spark, patients.repartition(3), bills.repartition(5), f"{workdir}/raw2", seed=7)
     assert _rows(again) == _rows(dirty)
-    assert glob.glob(f"{workdir}/raw/patients_raw/part-*.csv") and glob.glob(f"{workdir}/raw/billing_raw/part-*.csv")
+    assert glob.glob(f"{workdir}/raw/patients_raw/part-*") and glob.glob(f"{workdir}/raw/billing_raw/part-*")

@@ -31,10 +31,24 @@ def test_csv_sink_round_trips_awkward_text(spark, workdir):
     assert back["P1"]["name"] == "Zoë  " and back["P1"]["ward"] == "a\tb"
     assert back["P2"]["name"] == ' "Quoted", name' and back["P2"]["ward"] == "x\ny"
     assert back["P3"]["name"] is None
-    header = open(sorted(glob.glob(f"{workdir}/out/part-*.csv"))[0], encoding="utf-8").readline().strip()
+    header = open(sorted(glob.glob(f"{workdir}/out/part-*"))[0], encoding="utf-8").readline().strip()
     assert header == "patient_id,name,ward"
 
 
+def test_csv_quotes_padded_text_only_where_needed(spark, workdir):
+    # Made-up cells; every one must come back as it is.
+    cells = [" a", "a ", "a\t", "\u00a0a", "a b", 'say "x"', "a,b", "a\nb", "a\rb", "a\r\nb", "\r", "\\", "'", "é", None, "12"]
+    df = spark.createDataFrame([(i, cell, i % 2 == 0) for i, cell in enumerate(cells)], "n int, cell string, `even, or not` boolean")
+    back = csv_sink(df.repartition(3), f"{workdir}/cells")
+    assert sorted((int(r[0]), r[1], r[2]) for r in back.collect()) == [(i, c, str(i % 2 == 0).lower()) for i, c in enumerate(cells)]
+    text = "".join(open(p, encoding="utf-8", newline="").read() for p in glob.glob(f"{workdir}/cells/part-*"))
+    for line in ('0," a",true', '1,"a ",false', '2,"a\t",true', "4,a b,true", '5,"say ""x""",false', "13,é,false", "14,,true", "15,12,false"):
+        assert f"\n{line}\n" in text
+    assert text.startswith('n,cell,"even, or not"\n')
+    alone = spark.createDataFrame([(None,), ("x",)], "c string")
+    assert csv_sink(alone, f"{workdir}/alone").count() == 2
+
+
 def test_csv_sink_empty_table_keeps_header(spark, workdir):
     df = spark.createDataFrame([], "patient_id string, age int")
     assert csv_sink(df, f"{workdir}/empty").count() == 0
@@ -62,6 +76,15 @@ def test_jdbc_round_trip_exact(spark, small):
     assert again.count() == bills.count()
 
 
+def test_jdbc_reads_keys_once_where_the_database_orders_letters_otherwise(spark):
+    # This database puts a before B, unlike Spark. Keys are made up.
+    keys = [f"{letter}{i}'" for i in range(20) for letter in "aBcDzZ"] + ["é", "A b"]
+    df = spark.createDataFrame([(key, i) for i, key in enumerate(keys)], "k_id string, n int")
+    url = "jdbc:derby:memory:admitflow_letters;create=true;territory=en_US;collation=TERRITORY_BASED"
+    back = jdbc_roundtrip(df, url, "LETTERS", "k_id", 6, "org.apache.derby.jdbc.EmbeddedDriver")
+    assert _rows(back) == _rows(df)
+
+
 def test_store_modes(spark, small, workdir):
     store = TableStore(spark, f"{workdir}/store", database="modes_store")
     store.create_tables()
