@@ -1,10 +1,10 @@
-"""Removal of long byte strings that a corpus holds more than once, found by parsing it into phrases.
+"""Removal of long byte strings that a corpus holds more than once, by prefix-free parsing.
 
-A rolling hash picks trigger strings, the triggers cut every text into overlapping phrases, and equal
-phrases are kept once in a dictionary with their counts. Each phrase also holds the ``length`` bytes that
-follow, so the dictionary alone decides whether a string of that length repeats, and the order of the
-parse beyond it is never needed. Strings that start in phrases with differing surroundings are grouped by
-a 64-bit hash of their ``length`` bytes instead of being sorted by their letters.
+A rolling hash picks trigger strings, and the triggers cut every text into overlapping phrases. Equal phrases are
+kept once in a dictionary with their counts; the text is then the sequence of its phrases. Each phrase holds all
+bytes of the strings that start in it, so the suffixes of the dictionary, sorted by their first ``length``
+bytes, give the order of all such strings in the corpus, and the order of the phrases after them never matters.
+A string repeats if its phrase does, or if its neighbour in that order starts alike.
 """
 
 from __future__ import annotations
@@ -12,7 +12,18 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame
 
-from admitflow.llm.repeats import byte_symbols, without_repeats
+from admitflow.llm.repeats import byte_numbers, byte_symbols, without_repeats
+
+
+def in_suffix_order(symbols: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """Which suffixes from ``starts`` on have the first ``length`` symbols of a neighbour in sorted order."""
+    suffixes = np.lib.stride_tricks.sliding_window_view(symbols, length)[starts]
+    order = np.argsort(suffixes.view(f"S{suffixes.itemsize * length}").ravel(), kind="stable")
+    ranked = suffixes[order]
+    alike = (ranked[1:] == ranked[:-1]).all(1)
+    hit = np.zeros(len(starts), bool)
+    hit[order[1:][alike]] = hit[order[:-1][alike]] = True
+    return hit
 
 
 def remove_repeated_strings(
@@ -31,5 +42,5 @@ def remove_repeated_strings(
         return data[keep].tobytes()
 
     return without_repeats(
-        docs, byte_symbols, lambda raw: np.frombuffer(raw, np.uint8), join, length, trigger, id_col, text_col
+        docs, byte_symbols, lambda raw: np.frombuffer(raw, np.uint8), join, byte_numbers, in_suffix_order, length, trigger, id_col, text_col
     )

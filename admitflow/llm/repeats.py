@@ -1,17 +1,18 @@
 """Exact search for strings of a fixed number of symbols that occur at two or more places of a corpus.
 
-A symbol is a byte or a word. The search never compares documents in pairs and never ships every
-window of the corpus:
-
-1. Every window elects an anchor: the run of ``seed`` symbols inside it with the lowest rolling hash.
-   Equal windows elect equal anchors. Neighbouring windows that elect the same anchor form a block.
-2. Anchors are counted over the whole corpus. Windows of an anchor seen once are unique. Where all
-   occurrences of an anchor stand in equal blocks, every window of those blocks repeats.
-3. Only where an anchor stands in differing blocks (the edges of copied passages) are the windows
-   themselves counted, and again only for blocks whose whole content is not found elsewhere.
-
-Strings are compared by 64-bit rolling hashes. Counting is combined before the shuffle, so a passage in
-a third of all documents adds one row per task.
+A symbol is a byte or a word. The corpus is parsed into phrases and only what the dictionary of distinct
+phrases leaves open is looked at by its letters:
+
+1. Every window elects a trigger: the run of ``seed`` symbols inside it with the lowest rolling hash.
+   Equal windows elect equal triggers. Neighbouring windows that elect the same one form a phrase, which so
+   holds all that its windows cover, and follows from their content alone.
+2. Equal phrases are counted. All windows of a phrase that occurs twice are repeated, and those of a phrase
+   whose trigger stands in no other one are not.
+3. Of the phrases that share a trigger but differ (the edges of copied passages), one copy each is sent to the
+   task of that trigger, which sorts their suffixes and compares neighbours (see ``SuffixSearch``).
+
+Where very many different phrases share a trigger, as around a passage in a third of all texts, their windows are
+counted by a 128-bit hash instead, so that no task gets them all. No step sends every window of the corpus.
 """
 
 from __future__ import annotations
@@ -20,18 +21,27 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from admitflow.llm.common import filtered, may_contain, membership_filter, row_key, stage, text_chunks
+from admitflow.llm.common import filtered, membership_filter, row_key, stage, text_chunks
 
 Symbols = tuple[np.ndarray, np.ndarray, np.ndarray]
+# Marks the repeated windows of phrases: given the symbols of all phrases one after another, where every window
+# starts, and the windows' length.
+SuffixSearch = Callable[[np.ndarray, np.ndarray, int], np.ndarray]
+
+PHRASE = {"row": pa.int64(), "first": pa.int32(), "size": pa.int32(), "trigger": pa.int64(), "kinds": pa.int64(), "phrase": pa.binary()}
+
+# A trigger with more different phrases than this is not given to one task.
+MOST_PHRASES = 1000
+_WINDOWS = 200_000  # sorted at a time
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _CODES = np.random.default_rng(7).integers(1, 1 << 63, 512, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SPACE = np.isin(np.arange(256), np.frombuffer(b" \t\n\x0b\f\r", np.uint8))
-_ONE = np.uint64(1)
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -77,8 +87,12 @@ def _lowest_in_window(x: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(right[: n - width + 1], left[width - 1 : n])
 
 
-class Blocks:
-    """The blocks of one run of rows: row, first window, number of windows, anchor hash, content hash."""
+class Phrases:
+    """The phrases of one run of rows: row, first window, number of windows, trigger hash and content hash.
+
+    A phrase that follows itself, as in repetitive texts, is listed once with its number of ``times``; ``span``
+    then counts the windows of all of them.
+    """
 
     def __init__(self, symbols: Symbols, window: int, seed: int):
         codes, self.edges, self.rows = symbols
@@ -87,55 +101,122 @@ class Blocks:
         np.cumsum(codes * _powers_of(_BASE, len(codes)), out=self.prefix[1:])
         self.back = _powers_of(_INVERSE, len(codes) + 1)
         if n < window:
-            self.row = self.first = self.size = np.zeros(0, np.int64)
-            self.anchor = self.content = np.zeros(0, np.uint64)
+            self.row = self.first = self.size = self.span = self.times = np.zeros(0, np.int64)
+            self.trigger = self.content = np.zeros(0, np.uint64)
             return
         seeds = self._hash(self.edges[: n - seed + 1], self.edges[seed:])
-        low = np.uint64(n.bit_length())
+        # 32 bits of hash, then the place: among equal ones the first is elected, wherever the window stands.
+        low = np.uint64(32)
         at = np.arange(len(seeds), dtype=np.uint64)
         lowest = _lowest_in_window((_mix(seeds) >> low << low) | at, window - seed + 1)
-        chosen = (lowest & ((np.uint64(1) << low) - np.uint64(1))).astype(np.int64)
+        chosen = (lowest & np.uint64((1 << 32) - 1)).astype(np.int64)
         lengths = np.diff(self.rows)
         inside = np.flatnonzero(np.arange(len(chosen)) + window <= np.repeat(self.rows[1:], lengths)[: len(chosen)])
         chosen = chosen[inside]
         new = np.ones(len(inside), bool)
         new[1:] = (chosen[1:] != chosen[:-1]) | (inside[1:] != inside[:-1] + 1)
         heads = np.flatnonzero(new)
-        self.first = inside[heads]
-        self.size = np.diff(np.append(heads, len(inside)))
+        first, size = inside[heads], np.diff(np.append(heads, len(inside)))
+        trigger = seeds[chosen[heads]]
+        content = self._hash(self.edges[first], self.edges[first + size - 1 + window])
+        fresh = np.ones(len(first), bool)
+        fresh[1:] = (trigger[1:] != trigger[:-1]) | (content[1:] != content[:-1]) | (first[1:] != first[:-1] + size[:-1])
+        kept = np.flatnonzero(fresh)
+        self.times = np.diff(np.append(kept, len(first)))
+        self.span = np.add.reduceat(size, kept) if len(kept) else size
+        self.first, self.size, self.trigger, self.content = first[kept], size[kept], trigger[kept], content[kept]
         self.row = np.searchsorted(self.rows, self.first, "right") - 1
-        self.anchor = seeds[chosen[heads]]
-        self.content = self._hash(self.edges[self.first], self.edges[self.first + self.size - 1 + window])
 
     def _hash(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return _mix((self.prefix[end] - self.prefix[start]) * self.back[start])
 
-    def windows(self, which: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Row, first symbol and hash of every window of the blocks in ``which``."""
-        size = self.size[which]
-        total = int(size.sum())
-        at = np.arange(total) - np.repeat(np.cumsum(size) - size, size) + np.repeat(self.first[which], size)
-        return np.repeat(self.row[which], size), at, self._hash(self.edges[at], self.edges[at + self.window])
 
-
-def _scan(
-    docs: DataFrame, read: Callable[[np.ndarray, np.ndarray], Symbols], window: int, seed: int,
-    emit: Callable[[Blocks, np.ndarray], dict[str, np.ndarray]], schema: str,
-) -> DataFrame:
-    """Run ``emit`` over the blocks of every run of rows of ``docs`` (columns ``row`` and ``text``)."""
+def parse(docs: DataFrame, read: Callable[[np.ndarray, np.ndarray], Symbols], window: int, seed: int) -> DataFrame:
+    """The phrases of every text (columns ``row`` and ``text``); ``first`` is the place in the text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.column("row").to_numpy(zero_copy_only=False)
-            for first, data, rows in text_chunks(batch.column("text")):
-                found = emit(Blocks(read(data, rows), window, seed), keys[first : first + len(rows) - 1])
-                yield pa.RecordBatch.from_pydict({k: pa.array(v) for k, v in found.items()})
+            for start, data, rows in text_chunks(batch.column("text")):
+                p = Phrases(read(data, rows), window, seed)
+                found = {
+                    "row": keys[start + p.row], "first": (p.first - p.rows[p.row]).astype(np.int32), "size": p.size.astype(np.int32),
+                    "span": p.span.astype(np.int32), "times": p.times.astype(np.int32),
+                    "trigger": p.trigger.view(np.int64), "content": p.content.view(np.int64),
+                }
+                yield pa.RecordBatch.from_pydict(found)
+
+    return docs.mapInArrow(run, "row long, first int, size int, span int, times int, trigger long, content long")
+
+
+def _sorted_search(phrases: DataFrame, numbers: Callable[[list[bytes]], list[np.ndarray]], search: SuffixSearch, window: int) -> DataFrame:
+    """The repeated windows of phrases, each trigger's ones compared by ``search`` in one task."""
+
+    def settle(held: list[dict]) -> pa.RecordBatch:
+        symbols = numbers([r["phrase"] for r in held])
+        begins = np.cumsum([0] + [len(s) for s in symbols[:-1]])
+        sizes = np.array([len(s) - window + 1 for s in symbols])
+        phrase = np.repeat(np.arange(len(held)), sizes)
+        within = np.arange(len(phrase)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        hit = search(np.concatenate(symbols), begins[phrase] + within, window)
+        rows = np.array([r["row"] for r in held], np.int64)
+        first = np.array([r["first"] for r in held], np.int64)
+        # Neighbouring hits of one phrase are one run.
+        edge = np.flatnonzero(hit & ~(np.append(False, hit[:-1]) & np.append(False, phrase[1:] == phrase[:-1])))
+        last = np.flatnonzero(hit & ~(np.append(hit[1:], False) & np.append(phrase[1:] == phrase[:-1], False)))
+        return pa.RecordBatch.from_pydict({
+            "row": rows[phrase[edge]], "first": (first[phrase[edge]] + within[edge]).astype(np.int32), "size": (last - edge + 1).astype(np.int32),
+        })
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[dict] = []
+        size = 0
+        for batch in batches:
+            for r in batch.to_pylist():
+                if size > _WINDOWS and r["trigger"] != held[-1]["trigger"]:
+                    yield settle(held)
+                    held, size = [], 0
+                held.append(r)
+                size += r["size"]
+        if held:
+            yield settle(held)
+
+    together = phrases.repartition("trigger").sortWithinPartitions("trigger")
+    return together.mapInArrow(run, "row long, first int, size int")
 
-    return docs.mapInArrow(run, schema)
+
+def _hashed_search(phrases: DataFrame, numbers: Callable[[list[bytes]], list[np.ndarray]], window: int) -> DataFrame:
+    """The repeated windows of phrases, found by counting the windows' hashes."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for r in batch.select(["row", "first", "phrase"]).to_pylist():
+                words = r["phrase"].split() if numbers is word_numbers else r["phrase"]
+                join = b" ".join if numbers is word_numbers else bytes
+                keys = [xxhash.xxh3_128_digest(join(words[k : k + window])) for k in range(len(words) - window + 1)]
+                yield pa.RecordBatch.from_pydict({
+                    "key": pa.array(keys, pa.binary()), "row": np.full(len(keys), r["row"], np.int64),
+                    "first": np.arange(r["first"], r["first"] + len(keys), dtype=np.int32),
+                })
+
+    windows = stage(phrases.mapInArrow(run, "key binary, row long, first int"), "repeat-windows")
+    again = windows.groupBy("key").count().where("count > 1").select("key")
+    return windows.join(again, "key", "left_semi").select("row", "first", F.lit(1).alias("size"))
+
+
+def byte_numbers(phrases: list[bytes]) -> list[np.ndarray]:
+    return [np.frombuffer(phrase, np.uint8) for phrase in phrases]
+
+
+def word_numbers(phrases: list[bytes]) -> list[np.ndarray]:
+    """Each phrase's words as numbers that are equal for equal words, written so that they sort as bytes."""
+    known: dict[bytes, int] = {}
+    return [np.array([known.setdefault(word, len(known)) for word in phrase.split()], ">u4") for phrase in phrases]
 
 
 def repeated_spans(
-    docs: DataFrame, read: Callable[[np.ndarray, np.ndarray], Symbols], window: int, seed: int,
+    docs: DataFrame, read: Callable[[np.ndarray, np.ndarray], Symbols], split: Callable[[bytes], np.ndarray | list],
+    numbers: Callable[[list[bytes]], list[np.ndarray]], search: SuffixSearch, window: int, seed: int,
     id_col: str = "doc_id", text_col: str = "text",
 ) -> DataFrame:
     """For each row key, the windows of ``window`` symbols that also start elsewhere, the same text included.
@@ -143,67 +224,34 @@ def repeated_spans(
     Returns ``row`` (see ``row_key``) and ``starts``: an array of (first, size), each a run of ``size``
     windows from symbol ``first`` on. Rows without such a window are left out.
     """
-    spark = docs.sparkSession
     docs = docs.select(row_key(id_col, text_col).alias("row"), F.col(text_col).cast("string").alias("text"))
+    parsed = stage(parse(docs, read, window, seed), "phrases")
+    place = [F.first(name).alias(name) for name in ("row", "first", "size")]
+    dictionary = stage(parsed.groupBy("trigger", "content").agg(F.sum("times").alias("n"), *place), "phrase-dictionary")
+    again = dictionary.where("n > 1").select("trigger", "content")
+    whole = parsed.join(again, ["trigger", "content"], "left_semi").select("row", "first", F.col("span").alias("size"))
 
-    def signed(x: np.ndarray) -> np.ndarray:
-        return x.view(np.int64)
+    differing = dictionary.groupBy("trigger").agg(F.count("*").alias("kinds")).where("kinds > 1")
+    wanted = dictionary.join(differing, "trigger").select("row", F.struct("first", "size", "trigger", "kinds").alias("p"))
+    wanted = stage(wanted.groupBy("row").agg(F.collect_list("p").alias("wanted")), "phrases-to-compare")
 
-    blocks = _scan(
-        docs, read, window, seed, lambda b, keys: {"anchor": signed(b.anchor), "content": signed(b.content)},
-        "anchor long, content long",
-    )
-    shared = stage(
-        blocks.groupBy("anchor")
-        .agg(F.count("*").alias("n"), F.min("content").alias("low"), F.max("content").alias("high"))
-        .where("n > 1")
-        .select("anchor", (F.col("low") != F.col("high")).alias("mixed")),
-        "repeat-anchors",
-    )
-    mixed = spark.sparkContext.broadcast(membership_filter(shared.where("mixed"), "anchor"))
-    equal = spark.sparkContext.broadcast(membership_filter(shared.where("not mixed"), "anchor"))
-
-    def parts(b: Blocks, keys: np.ndarray) -> dict[str, np.ndarray]:
-        which = np.flatnonzero(may_contain(mixed.value, b.anchor))
-        return {"hash": signed(np.concatenate([b.content[which] | _ONE, b.windows(which)[2] & ~_ONE]))}
-
-    # Whole blocks have odd hashes, single windows even ones.
-    counted = _scan(docs, read, window, seed, parts, "hash long").groupBy("hash").count()
-    odd = F.col("hash").bitwiseAND(1) == 1
-    kept = stage(counted.where((F.col("count") > 1) != odd).select("hash"), "repeat-windows")
-    repeated = kept.where(~odd)
-    single_blocks = spark.sparkContext.broadcast(membership_filter(kept.where(odd), "hash"))
-    known = spark.sparkContext.broadcast(membership_filter(repeated, "hash"))
-
-    def marks(b: Blocks, keys: np.ndarray) -> dict[str, np.ndarray]:
-        equal_blocks = np.flatnonzero(may_contain(equal.value, b.anchor))
-        which = may_contain(mixed.value, b.anchor)
-        single = may_contain(single_blocks.value, b.content | _ONE)
-        # The filter never misses a block seen once, so a block outside it is found elsewhere for certain.
-        sure = np.flatnonzero(which & ~single)
-        row, at, hashes = b.windows(np.flatnonzero(which & single))
-        hit = may_contain(known.value, hashes & ~_ONE)
-        whole = np.concatenate([equal_blocks, sure])
-        rows = np.concatenate([b.row[whole], row[hit]])
-        sizes = [len(equal_blocks), len(sure), int(hit.sum())]
-        return {
-            "hash": signed(np.concatenate([b.anchor[equal_blocks], b.content[sure], hashes[hit] & ~_ONE])),
-            "kind": np.repeat(np.arange(3, dtype=np.int32), sizes),
-            "row": keys[rows],
-            "first": (np.concatenate([b.first[whole], at[hit]]) - b.rows[rows]).astype(np.int32),
-            "size": np.concatenate([b.size[whole], np.ones(sizes[2], np.int64)]).astype(np.int32),
-        }
-
-    found = _scan(docs, read, window, seed, marks, "hash long, kind int, row long, first int, size int")
-    proofs = shared.where("not mixed").select(F.col("anchor").alias("hash"), F.lit(0).alias("kind")).unionByName(
-        repeated.select("hash", F.lit(2).alias("kind"))
-    )
-    return (
-        found.join(proofs.withColumn("proved", F.lit(True)), ["hash", "kind"], "left")
-        .where("proved or kind = 1")
-        .groupBy("row")
-        .agg(F.collect_set(F.struct("first", "size")).alias("starts"))
-    )
+    def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(len(batch)):
+                symbols = split((batch.column("text")[k].as_py() or "").encode())
+                places = batch.column("wanted")[k].as_py()
+                parts = [symbols[p["first"] : p["first"] + p["size"] - 1 + window] for p in places]
+                found = {name: [p[name] for p in places] for name in ("first", "size", "trigger", "kinds")}
+                found["row"] = [batch.column("row")[k].as_py()] * len(places)
+                found["phrase"] = [b" ".join(part) if isinstance(part, list) else part.tobytes() for part in parts]
+                yield pa.RecordBatch.from_pydict({name: pa.array(found[name], kind) for name, kind in PHRASE.items()})
+
+    touched = filtered(docs, "row", membership_filter(wanted, "row"), True).join(wanted, "row")
+    phrases = stage(touched.mapInArrow(cut_out, "row long, first int, size int, trigger long, kinds long, phrase binary"), "differing-phrases")
+    few = F.col("kinds") <= MOST_PHRASES
+    found = whole.unionByName(_sorted_search(phrases.where(few), numbers, search, window))
+    found = found.unionByName(_hashed_search(phrases.where(~few), numbers, window))
+    return found.groupBy("row").agg(F.collect_set(F.struct("first", "size")).alias("starts"))
 
 
 def covered(starts: list[dict] | None, window: int, n: int) -> np.ndarray:
@@ -217,14 +265,15 @@ def covered(starts: list[dict] | None, window: int, n: int) -> np.ndarray:
 
 def without_repeats(
     docs: DataFrame, read: Callable[[np.ndarray, np.ndarray], Symbols], split: Callable[[bytes], np.ndarray | list],
-    join: Callable[[np.ndarray | list, np.ndarray], bytes], window: int, seed: int, id_col: str, text_col: str,
+    join: Callable[[np.ndarray | list, np.ndarray], bytes], numbers: Callable[[list[bytes]], list[np.ndarray]],
+    search: SuffixSearch, window: int, seed: int, id_col: str, text_col: str,
 ) -> DataFrame:
     """Cut every symbol covered by a repeated window out of every text.
 
     ``split`` gives a text's symbols and ``join`` puts the kept ones together. Returns the id, ``n_symbols``,
     ``removed`` (maximal runs as [start, end) in symbols) and ``kept`` (binary).
     """
-    starts = stage(repeated_spans(docs, read, window, seed, id_col, text_col), "repeat-spans")
+    starts = stage(repeated_spans(docs, read, split, numbers, search, window, seed, id_col, text_col), "repeat-spans")
     touched = membership_filter(starts, "row")
     texts = docs.select(
         F.col(id_col).alias("id"), row_key(id_col, text_col).alias("row"), F.col(text_col).cast("string").alias("text")

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
+from admitflow.llm import repeats
 from admitflow.llm.components import connected_components
-from admitflow.llm.phrase_parsing import remove_repeated_strings
-from admitflow.llm.reference_factors import remove_repeated_passages
+from admitflow.llm.phrase_parsing import in_suffix_order, remove_repeated_strings
+from admitflow.llm.reference_factors import factored, remove_repeated_passages
 from admitflow.llm.simhash import drop_near_duplicates, fingerprint, near_duplicate_groups, pigeonhole_plan
 
 SCHEMA = "doc_id long, text string, row long, starts string"
@@ -57,6 +59,36 @@ def test_removes_exactly_the_repeated_windows(spark, texts, remove, window, seed
     assert got == want
 
 
+@pytest.mark.parametrize("most", [1, 1000])
+def test_common_triggers_give_the_same_result(spark, monkeypatch, most):
+    # Made-up texts around one passage, so its triggers stand in many different phrases.
+    monkeypatch.setattr(repeats, "MOST_PHRASES", most)
+    pick = random.Random(5)
+    rows = [(i, " ".join([*pick.choices("abcdefgh", k=i % 23), *"mnopqrstuvwx", *pick.choices("abcdefgh", k=i % 17)])) for i in range(60)]
+    docs = spark.createDataFrame([(i, t, 0, "x") for i, t in rows], SCHEMA)
+    for remove, window, seed, split, join in ((remove_repeated_passages, 8, 3, bytes.split, b" ".join), (remove_repeated_strings, 20, 6, list, bytes)):
+        got = sorted((r.doc_id, bytes(r.kept)) for r in remove(docs, window, seed).collect())
+        assert got == sorted((i, k) for (i, _), k in zip(rows, _left(rows, window, split, join), strict=True))
+
+
+@pytest.mark.parametrize("search", [in_suffix_order, factored])
+def test_searches_mark_exactly_the_repeated_windows(search):
+    pick = np.random.default_rng(6)
+    for _ in range(200):
+        phrases = [pick.integers(0, 3, pick.integers(5, 16)).astype(np.uint8) for _ in range(6)]
+        begins = np.cumsum([0] + [len(p) for p in phrases[:-1]])
+        starts = np.concatenate([b + np.arange(len(p) - 4) for b, p in zip(begins, phrases, strict=True)])
+        windows = [bytes(p[k : k + 5]) for p in phrases for k in range(len(p) - 4)]
+        assert search(np.concatenate(phrases), starts, 5).tolist() == [windows.count(w) > 1 for w in windows]
+
+
+def test_a_repetitive_text_makes_few_phrases(spark):
+    docs = spark.createDataFrame([(1, "x" * 100_000), (2, "abc " * 20_000), (3, "y" * 300)], "row long, text string")
+    phrases = repeats.parse(docs, repeats.byte_symbols, 200, 64)
+    assert phrases.count() < 20
+    assert phrases.groupBy("row").agg({"span": "sum"}).orderBy("row").collect() == [(1, 99_801), (2, 79_801), (3, 101)]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert remove_repeated_passages(docs).count() == 0
