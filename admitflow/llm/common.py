@@ -60,8 +60,8 @@ def text_chunks(texts: pa.Array, limit: int = 1 << 18) -> Iterator[tuple[int, np
 def membership_filter(keys: DataFrame, key: str) -> np.ndarray:
     """A Bloom filter of a column of 64-bit hashes, 8 MB at any input size.
 
-    It only spares work: what passes is joined with the exact keys afterwards, so a fuller filter lets
-    more rows through to that join and changes no result.
+    It only spares moving texts: what passes is joined with the exact keys afterwards, so a fuller filter lets
+    more texts through to that join, all of them at most, and changes no result.
     """
     word = F.shiftrightunsigned(F.col(key), 44).alias("word")
     one = F.lit(1).cast("long")

@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 from admitflow.llm.common import filtered, membership_filter, row_key, stage
 from admitflow.llm.components import connected_components
+from admitflow.operators.joins import salted_join
+from admitflow.session import shuffle_partitions
 
 BITS = 64
 HASH_SEED = 42
@@ -142,8 +144,9 @@ def linked_prints(prints: DataFrame, distance: int) -> DataFrame:
     plan = pigeonhole_plan(_bit_pairs(prints), distance)
     probes = [(sum(1 << b for b in bits), _flips(bits, t)) for bits, t in plan]
     met = _at_flips(prints, probes).groupBy("key").count().where("count > 1")
-    keys = membership_filter(met, "key")
-    candidates = stage(filtered(_at_flips(prints, probes), "key", keys, True).select("print").distinct(), "simhash-candidates")
+    near = _at_flips(prints, probes).join(met, "key", "left_semi").select("print").distinct()
+    # Every candidate becomes 65 rows or more, so even few of them are dealt to all tasks.
+    candidates = stage(near, "simhash-candidates").repartition(shuffle_partitions(prints.sparkSession), "print")
     # At most 65 fingerprints lie within one bit of a value, so these groups stay small.
     around = _at_flips(candidates, [((1 << BITS) - 1, _flips(list(range(BITS)), distance // 2))])
     groups = around.groupBy("value").agg(F.collect_set("print").alias("prints")).where("size(prints) > 1")
@@ -169,21 +172,25 @@ def near_duplicate_groups(
     named = prints.join(labels.withColumnRenamed("a", "print"), "print", "left").select("print", "lowest", root.alias("root"))
     ids = named.groupBy("root").agg(F.min("lowest").alias("component_id"))
     groups = named.join(ids, "root").select("print", "root", "component_id")
-    return rows.join(groups, "print").select(F.col("id").alias(id_col), "row", "print", "root", "component_id")
+    # Very many texts can share a fingerprint, as all empty ones do.
+    return salted_join(rows, groups, "print").select(F.col("id").alias(id_col), "row", "print", "root", "component_id")
 
 
 def drop_near_duplicates(
     docs: DataFrame, shingle: int = 3, distance: int = 2, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Keep one document of each near-duplicate group: the one with the smallest id; columns stay as they are."""
+    """Keep one document of each near-duplicate group: the one with the smallest id; columns stay as they are.
+
+    Null texts and texts without words are one group, so one of them stays.
+    """
     groups = stage(near_duplicate_groups(docs, shingle, distance, id_col, text_col), "simhash-groups")
     rank = F.struct(F.col(id_col).isNull(), F.col(id_col), F.col("row"))
-    size = groups.groupBy("root").agg(F.min(rank)["row"].alias("row"), F.count("*").alias("n")).where("n > 1")
-    # Only the rows of groups of two or more are shuffled; all others are kept as they are read.
-    touched = membership_filter(groups.join(size.select("root"), "root", "left_semi"), "row")
+    first = stage(groups.groupBy("root").agg(F.min(rank)["row"].alias("row")).select("row"), "simhash-first")
+    # Only rows that may have to go are shuffled with their texts; all others are kept as they are read.
+    repeated = groups.groupBy("row").count().where("count > 1").select("row")
+    touched = membership_filter(groups.select("row").join(first, "row", "left_anti").unionByName(repeated), "row")
     keyed = docs.select(F.struct(*docs.columns).alias("doc"), row_key(id_col, text_col).alias("row"))
-    single = groups.join(size, "root", "left_anti").select("row")
-    kept = filtered(keyed, "row", touched, True).join(single.unionByName(size.select("row")).distinct(), "row", "left_semi")
+    kept = filtered(keyed, "row", touched, True).join(first, "row", "left_semi")
     return (
         kept.dropDuplicates(["row"]).select("doc.*")
         .unionByName(filtered(keyed, "row", touched, False).select("doc.*"))

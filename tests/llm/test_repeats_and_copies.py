@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from admitflow.llm import repeats
+from admitflow.llm import common, repeats, simhash
 from admitflow.llm.components import connected_components
 from admitflow.llm.phrase_parsing import in_suffix_order, remove_repeated_strings
 from admitflow.llm.reference_factors import factored, remove_repeated_passages
@@ -116,6 +116,20 @@ def test_near_duplicates_match_all_pairs(spark, texts):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(ids.values()))
 
 
+def test_a_full_filter_changes_no_result(spark, texts, monkeypatch):
+    docs = spark.createDataFrame([(i, t, 0, "x") for i, t in texts], SCHEMA)
+
+    def results():
+        found = remove_repeated_passages(docs, 12, 4).select("doc_id", "kept"), drop_near_duplicates(docs).select("doc_id", "text")
+        return [sorted(map(str, df.collect())) for df in found]
+
+    want = results()
+    full = np.full(common.FILTER_WORDS, np.iinfo(np.uint64).max, np.uint64)
+    for module in (repeats, simhash):
+        monkeypatch.setattr(module, "membership_filter", lambda keys, key: full)
+    assert results() == want
+
+
 def test_pigeonhole_thresholds_cover_the_distance():
     import numpy as np
 
