@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-HOSPITAL_TABLES = ("patients_raw", "billing_raw", "patient_records", "bill_records", "purge_requests", "admission_records")
+HOSPITAL_TABLES = ("patients_raw", "billing_raw", "patient_records", "bill_records", "purge_requests", "admission_records", "bill_dates")
 
 
 def table_path(tables_dir: str, name: str) -> str:
