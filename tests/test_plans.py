@@ -25,8 +25,9 @@ def test_filters_and_columns_reach_the_scan(spark, small):
 def test_bills_are_aggregated_before_the_join(spark, small):
     plan = _plan(analysis_jobs.avg_cost_by_diagnosis_job(spark, small))
     join_at = plan.find("Join")
-    first_partial = plan.find("partial_sum")
-    assert join_at != -1 and first_partial != -1
+    # Plans are printed from the result down to the scans.
+    assert join_at != -1
+    assert "partial_sum" in plan[join_at:]
 
 
 def test_no_job_plans_python_code(spark, small):

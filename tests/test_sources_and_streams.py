@@ -221,6 +221,32 @@ def test_payment_status_stream_runs_continuously(spark, small, workdir):
     assert _rows(running_counts.payment_status_counts(spark, run)) == _rows(payment_status_breakdown(bills))
 
 
+def test_payment_status_stream_restart_matches_batch(spark, small, workdir):
+    from admitflow.operators.analytics import payment_status_breakdown
+
+    bills = bill_records(spark, small)
+    pieces = _split_into_files(bills, f"{workdir}/pieces", 3)
+    inbox, run = f"{workdir}/inbox", StreamRun(f"{workdir}/out", f"{workdir}/ck")
+    for arrived in (1, 3, 3):
+        _arrive(pieces, inbox, arrived)
+        running_counts.payment_status_stream(spark, inbox, run)
+    assert _rows(running_counts.payment_status_counts(spark, run)) == _rows(payment_status_breakdown(bills))
+
+
+def test_a_load_that_must_not_reject_leaves_the_store_alone(spark, small, workdir):
+    from admitflow.plans.loading import run_load
+
+    patients, bills = patient_records(spark, small), bill_records(spark, small)
+    store = TableStore(spark, f"{workdir}/store", database="strict_store")
+    store.create_tables()
+    store.load(patients, "patients", "replace")
+    # Every patient comes twice, so all of them break the key.
+    with pytest.raises(ValueError, match="rejected"):
+        run_load(spark, patients.unionByName(patients), bills, store, f"{workdir}/rejects", on_violation="fail")
+    assert _rows(store.read("patients")) == _rows(patients)
+    assert spark.read.parquet(f"{workdir}/rejects").count() > 0
+
+
 def test_cleaning_run_from_csv_extracts_matches_parquet(spark, small, workdir):
     from admitflow.sources.tables import patients_raw
 
