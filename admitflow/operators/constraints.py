@@ -99,12 +99,16 @@ def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
     )
 
 
-def key_reasons(conformed: DataFrame, key: str, extra: list[tuple[str, Column]] | None = None) -> DataFrame:
+def key_reasons(
+    conformed: DataFrame, key: str, extra: list[tuple[str, Column]] | None = None, keys_from: DataFrame | None = None
+) -> DataFrame:
     """Add the first failing load rule as ``reason``: type, null_key, duplicate_key, then ``extra`` rules.
 
-    A key counts as duplicate when more than one row carries it, failing rows included.
+    A key counts as duplicate when more than one row carries it, failing rows included. Where ``conformed``
+    is a join that keeps each row of its input once, give that input as ``keys_from`` to count keys there.
     """
-    marked = salted_join(conformed, duplicate_keys(conformed, key), key, "left")
+    keys = conformed if keys_from is None else keys_from
+    marked = salted_join(conformed, duplicate_keys(keys, key), key, "left", keys_from=keys)
     checks = [
         ("type", F.col(REASON).isNotNull()),
         ("null_key", F.col(key).isNull()),
@@ -141,7 +145,7 @@ def bill_checks(cleaned_bills: DataFrame, accepted_patients: DataFrame) -> DataF
         conformed.withColumn("_parent", F.col("patient_id")), parents, "_parent", "left"
     ).drop("_parent")
     missing_parent = F.col("patient_id").isNotNull() & F.col("_known").isNull()
-    return key_reasons(with_parent, "bill_id", [("missing_parent", missing_parent)]).drop("_known")
+    return key_reasons(with_parent, "bill_id", [("missing_parent", missing_parent)], conformed).drop("_known")
 
 
 def check_patients(cleaned_patients: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -204,7 +208,7 @@ def append_batch(stored: DataFrame, batch_conformed: DataFrame, key: str = "pati
     """
     stored_keys = stored.select(F.col(key).alias("_stored_key")).distinct().withColumn("_stored", F.lit(True))
     marked = salted_join(batch_conformed.withColumn("_stored_key", F.col(key)), stored_keys, "_stored_key", "left").drop("_stored_key")
-    with_reason = key_reasons(marked, key, [("already_stored", F.coalesce(F.col("_stored"), F.lit(False)))]).drop("_stored")
+    with_reason = key_reasons(marked, key, [("already_stored", F.coalesce(F.col("_stored"), F.lit(False)))], batch_conformed).drop("_stored")
     return split_accepted(with_reason)
 
 

@@ -50,17 +50,19 @@ def salted_join(
     hot_rows: int = DEFAULT_HOT_ROWS,
     salt_buckets: int = DEFAULT_SALT_BUCKETS,
     sample_fraction: float = DEFAULT_SAMPLE_FRACTION,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """``probe.join(build, key, how)`` for how in inner, left, left_semi, left_anti, with hot keys salted.
 
-    ``build`` must carry each key at most once. Rows with a null key never match, as in SQL, and are
+    Hot keys are looked up in ``keys_from`` (default: ``probe``); where ``probe`` is itself a join, give its
+    input, so that the lookup doesn't run that join. ``build`` must carry each key at most once. Rows with a null key never match, as in SQL, and are
     spread over all tasks, since outer and anti joins keep them. The plan has the same shape whether
     there are many hot keys or none.
     """
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type for salting: {how}")
     checkpoint_root(probe.sparkSession)
-    hot = F.broadcast(hot_keys(probe, key, hot_rows, sample_fraction).checkpoint())
+    hot = F.broadcast(hot_keys(probe if keys_from is None else keys_from, key, hot_rows, sample_fraction).checkpoint())
     spread = F.sequence(F.lit(0), F.lit(salt_buckets - 1))
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in probe.columns]), F.lit(salt_buckets))
     salted_probe = probe.join(hot, key, "left").withColumn(

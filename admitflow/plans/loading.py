@@ -23,8 +23,13 @@ from admitflow.operators.constraints import (
     patient_checks,
     reject_listing,
 )
+from admitflow.operators.joins import salted_join
+from admitflow.schemas import BILLING_STORED
 from admitflow.sources.catalog import TableStore
 
+# The quarantine as a table: every rejected row, and for bills the whole row, so that it can be loaded later.
+QUARANTINE_DDL = {"rejects": f"table_name STRING, record_key STRING, reason STRING, bill {BILLING_STORED.simpleString()}"}
+
 
 @dataclass
 class LoadChecks:
@@ -56,7 +61,8 @@ def run_load(
     Each table's checks run once: every row, in stored types and with its reason (null when
     accepted), is staged next to the quarantine; accepted rows, rejects and the bills' parent set are
     all read from the staged tables. With ``on_violation="fail"`` any reject raises before the stored
-    tables are touched. The stored tables are never read by the plans that overwrite them.
+    tables are touched. The stored tables are never read by the plans that overwrite them. The quarantine
+    holds rejected bills whole (column ``bill``), see ``load_late_patients``.
     """
     store.create_tables()
     staging = f"{quarantine_path.rstrip('/')}_checked"
@@ -66,8 +72,11 @@ def run_load(
     bill_checks(cleaned_bills, accepted_patients).write.mode("overwrite").parquet(f"{staging}/billing")
     checked_bills = spark.read.parquet(f"{staging}/billing")
     accepted_bills = checked_bills.where(F.col("reason").isNull()).drop("reason", REASON, RECORD_KEY)
+    rejected_bills = checked_bills.where(F.col("reason").isNotNull()).select(
+        F.lit("billing").alias("table_name"), F.col(RECORD_KEY).alias("record_key"), "reason", F.struct(*BILLING_STORED.names).alias("bill")
+    )
     rejects = reject_listing(checked_patients.where(F.col("reason").isNotNull()), "patients", "patient_id").unionByName(
-        reject_listing(checked_bills.where(F.col("reason").isNotNull()), "billing", "bill_id")
+        rejected_bills, allowMissingColumns=True
     )
     rejects.write.mode("overwrite").parquet(quarantine_path)
     if on_violation == "fail" and spark.read.parquet(quarantine_path).limit(1).count() > 0:
@@ -107,20 +116,50 @@ def upsert_into_store(spark: SparkSession, store: TableStore, batch: DataFrame,
     return spark.read.parquet(f"{staging_path}/rejected")
 
 
+def load_late_patients(spark: SparkSession, late: DataFrame, store: TableStore, quarantine: TableStore, staging_path: str) -> DataFrame:
+    """Insert late patients, then load the quarantined bills that were waiting for them.
+
+    ``late`` holds patients in stored types; those with a new, unrepeated id are inserted and stored
+    patients never change. Every bill quarantined as ``missing_parent`` is tried again: it is ``loaded`` if
+    its patient is stored by now, else it stays ``waiting`` in quarantine, as do rows rejected for other
+    reasons. Returns one row per bill tried again (bill_id, patient_id, outcome).
+
+    Patients are written before bills, and loaded bills leave the quarantine last. A run after a stop
+    therefore tries the same bills again, and skips those that the stopped run had stored already.
+    """
+    append_to_store(spark, store, late.withColumn(REASON, F.lit(None).cast("string")), f"{staging_path}/patients")
+    waiting = quarantine.read("rejects").where("reason = 'missing_parent'").withColumn("patient_id", F.col("bill.patient_id"))
+    arrived = store.read("patients").select("patient_id", F.lit(True).alias("arrived"))
+    outcome = F.when(F.col("arrived"), "loaded").otherwise("waiting")
+    # Many waiting bills may name the same placeholder patient.
+    retried = salted_join(waiting, arrived, "patient_id", "left").withColumn("outcome", outcome).drop("arrived")
+    retried.write.mode("overwrite").parquet(f"{staging_path}/retried")
+    retried = spark.read.parquet(f"{staging_path}/retried")
+
+    due = retried.where("outcome = 'loaded'").select("bill.*").join(store.read("billing").select("bill_id"), "bill_id", "left_anti")
+    due.write.mode("overwrite").parquet(f"{staging_path}/due")
+    store.load(spark.read.parquet(f"{staging_path}/due"), "billing", "append")
+
+    rejects = quarantine.read("rejects")
+    still_waiting = retried.where("outcome = 'waiting'").select(rejects.columns)
+    quarantine.publish(rejects.where("reason <> 'missing_parent'").unionByName(still_waiting), "rejects")
+    return retried.select("bill.bill_id", "patient_id", "outcome")
+
+
 def cascade_delete_in_store(spark: SparkSession, store: TableStore, requests: DataFrame, staging_path: str) -> DataFrame:
     """Delete the requested patients and all their bills from the store; return the removed rows.
 
     The surviving bills are switched to first, then the surviving patients, so no stored bill names a
-    deleted patient at any point. A rerun after a stop finds the same survivors and ends with the same
-    tables.
+    deleted patient at any point. A rerun after a stop ends with the same tables. Given the same
+    ``staging_path`` it also returns every row that the stopped run removed; give each delete a new path.
     """
     from admitflow.operators.constraints import cascade_delete
 
     removed, kept_patients, kept_bills = cascade_delete(requests, store.read("patients"), store.read("billing"))
-    removed.write.mode("overwrite").parquet(f"{staging_path}/removed")
+    removed.write.mode("append").parquet(f"{staging_path}/removed")
     store.publish(kept_bills, "billing")
     store.publish(kept_patients, "patients")
-    return spark.read.parquet(f"{staging_path}/removed")
+    return spark.read.parquet(f"{staging_path}/removed").distinct()
 
 
 def _load_checks_sql() -> str:
@@ -170,6 +209,14 @@ LOAD_RUN_SQL = (
     "UNION ALL SELECT 'billing' AS table_name, count(*) FILTER (WHERE reason IS NULL) AS row_count FROM br"
 )
 
+# Reference SQL (DuckDB): the bills that wait for a patient after the load, once patient_records arrive late.
+LATE_PATIENTS_RUN_SQL = (
+    "WITH " + _load_checks_sql().strip() + "\n"
+    "SELECT record_key AS bill_id, ref AS patient_id,\n"
+    "       CASE WHEN ref IN (SELECT patient_id FROM patient_records) THEN 'loaded' ELSE 'waiting' END AS outcome\n"
+    "FROM br WHERE reason = 'missing_parent'"
+)
+
 
 def _batch_sql() -> str:
     """Reference SQL (DuckDB) CTEs: the cleaned, conformed patient batch with its batch-level reason."""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from admitflow.operators import constraints
 from admitflow.plans.cleaning import clean_and_write_both, clean_patients
-from admitflow.plans.loading import check_load, run_load
+from admitflow.plans.loading import QUARANTINE_DDL, check_load, load_late_patients, run_load
 from admitflow.plans.merging import change_log, merge_extracts
 from admitflow.session import new_run_dir
 from admitflow.sources.catalog import TableStore
@@ -41,6 +41,22 @@ def load_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_load(spark, patients, bills, store, f"{run_dir}/quarantine")
 
 
+def load_then_late_patients(spark: SparkSession, tables_dir: str, run_dir: str) -> tuple[DataFrame, TableStore, TableStore]:
+    """Load the raw extracts, then patient_records as late arrivals: (bills tried again, store, quarantine)."""
+    patients, bills = _cleaned_inputs(spark, tables_dir, run_dir)
+    database = f"hospital_{run_dir.rsplit('-', 1)[-1]}"
+    store = TableStore(spark, f"{run_dir}/store", database=database)
+    quarantine = TableStore(spark, f"{run_dir}/quarantine", f"{database}_quarantine", QUARANTINE_DDL, {})
+    run_load(spark, patients, bills, store, quarantine.location("rejects"))
+    quarantine.create_tables()
+    return load_late_patients(spark, patient_records(spark, tables_dir), store, quarantine, f"{run_dir}/late"), store, quarantine
+
+
+def late_patients_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every quarantined bill whose patient was missing, and whether a late patient let it be loaded."""
+    return load_then_late_patients(spark, tables_dir, new_run_dir(spark, "late-patients"))[0]
+
+
 def load_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every cleaned row the load would reject, with its table, key and first failing rule."""
     run_dir = new_run_dir(spark, "load-rejects")

@@ -62,9 +62,10 @@ def test_a_stopped_delete_can_run_again(spark, small, workdir, monkeypatch, stop
 
     monkeypatch.setattr(TableStore, "publish", stopping)
     with pytest.raises(KeyboardInterrupt):
-        cascade_delete_in_store(spark, store, purge_requests(spark, small), f"{workdir}/first")
+        cascade_delete_in_store(spark, store, purge_requests(spark, small), f"{workdir}/delete")
     monkeypatch.setattr(TableStore, "publish", publish)
-    cascade_delete_in_store(spark, store, purge_requests(spark, small), f"{workdir}/second")
+    removed = cascade_delete_in_store(spark, store, purge_requests(spark, small), f"{workdir}/delete")
+    assert sorted(removed.collect()) == sorted(loading_jobs.cascade_delete_job(spark, small).collect())
     gone = purge_requests(spark, small).select("patient_id").distinct()
     for name, table in (("patients", patient_records(spark, small)), ("billing", bill_records(spark, small))):
         assert store.read(name).exceptAll(table.join(gone, "patient_id", "left_anti").select(table.columns)).count() == 0
