@@ -7,11 +7,11 @@ from __future__ import annotations
 
 import argparse
 
-from admitflow.plans import analysis_jobs, bill_timing_jobs, cleaning_jobs, defect_jobs, io_jobs, loading_jobs, reporting, sql
+from admitflow.plans import analysis_jobs, bill_timing_jobs, cleaning_jobs, defect_jobs, io_jobs, loading_jobs, reporting, sharing, sql
 from admitflow.session import build_session
 from admitflow.streaming import jobs as streaming_jobs
 
-JOB_MODULES = (analysis_jobs, bill_timing_jobs, cleaning_jobs, loading_jobs, reporting, defect_jobs, io_jobs, streaming_jobs)
+JOB_MODULES = (analysis_jobs, bill_timing_jobs, cleaning_jobs, loading_jobs, reporting, defect_jobs, io_jobs, sharing, streaming_jobs)
 
 
 def available_jobs() -> dict:
