@@ -21,7 +21,8 @@ from admitflow.streaming.common import StreamRun, read_stream, start
 
 def _snapshot_writer(folder: str, finish):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        counts = finish(batch).withColumn("_batch", F.lit(batch_id)).coalesce(1)
+        # The counts are shuffled into one file: merging partitions would make one task hold the state of all.
+        counts = finish(batch).withColumn("_batch", F.lit(batch_id)).repartition(1)
         counts.write.mode("overwrite").parquet(f"{folder}/slot={batch_id % 2}")
 
     return handle

@@ -176,6 +176,17 @@ def test_monthly_stream_restart_matches_batch(spark, small, workdir):
     assert _rows(running_counts.monthly_admissions(spark, run)) == _rows(monthly_admission_trends(patients))
 
 
+def test_counts_are_computed_by_many_tasks_and_written_as_one_file(spark, workdir):
+    from pyspark import TaskContext
+
+    task = F.udf(lambda _: TaskContext.get().taskAttemptId(), "long")
+    write = running_counts._snapshot_writer(workdir, lambda batch: batch.withColumn("task", task("id")))
+    write(spark.range(0, 8, 1, 4), 0)
+    written = spark.read.parquet(workdir)
+    assert written.select("task").distinct().count() == 4
+    assert len(written.inputFiles()) == 1
+
+
 def test_store_append_upsert_and_cascade(spark, small, workdir):
     from admitflow.functions.missing import normalize_missing
     from admitflow.operators.cleaning import standardize_dates
