@@ -87,13 +87,19 @@ def _lerp(a: float, b: float, t: float) -> float:
     return b - diff * (1 - t) if t >= 0.5 else a + diff * t
 
 
-# Accuracy of the sketch that brackets each wanted position, and how many values all brackets together
-# may hold before they are read off.
-BRACKET_ACCURACY = 10_000
+# Size of the sketch that brackets each wanted position, and how many values all brackets together
+# may hold before they are read off. One task merges the sketches of all others, so they are kept small.
+BRACKET_ACCURACY = 4000
 FEW_VALUES = 100_000
 _GRID = 1000
 
 
+def _sketched(value: Column, probes: Column, accuracy: int) -> Column:
+    """Values near the given relative ranks, misplaced by at most about 3 / ``accuracy``; null without values."""
+    sketch = F.kll_sketch_agg_double(value, accuracy)
+    return F.when(F.count(value) > 0, F.kll_sketch_get_quantile_double(sketch, probes))
+
+
 def _wanted_ranks(p: float, n: int) -> tuple[int, int, float]:
     pos = float(p) * float(n - 1)
     lo = math.floor(pos)
@@ -127,15 +133,15 @@ def _narrowed(
     One pass with fixed-size state: per bracket the exact number of values up to its low end and inside
     it, and a sketch of those inside. Copies of an end are never inside, so a frequent value cannot stall it.
     """
-    aggs = []
+    aggs, every = [], F.array(*[F.lit(i / _GRID) for i in range(_GRID + 1)])
     for k, ((c, _), (low, high)) in enumerate(brackets.items()):
         value = F.col(c).cast("double")
         inside = (value > low) & (value < high)
-        grid = F.percentile_approx(F.when(inside, value), [i / _GRID for i in range(_GRID + 1)], accuracy)
+        grid = _sketched(F.when(inside, value), every, accuracy)
         aggs += [F.count_if(value <= low).alias(f"upto{k}"), F.count_if(inside).alias(f"inside{k}"), grid.alias(f"grid{k}")]
     row = df.agg(*aggs).first()
     found, left = {}, 0.0
-    margin = 1 + math.ceil(2 * _GRID / accuracy)
+    margin = 1 + math.ceil(3 * _GRID / accuracy)
     for k, ((c, p), (low, high)) in enumerate(brackets.items()):
         first, last, _ = _wanted_ranks(p, counts[c])
         inside, grid = row[f"inside{k}"], row[f"grid{k}"]
@@ -149,7 +155,7 @@ def _narrowed(
             above = math.ceil((last + 1) / inside * _GRID) + margin
             low, high = grid[below] if below >= 0 else low, grid[above] if above <= _GRID else high
         found[c, p] = (low, high)
-        left += inside * ((2 * margin + 3) / _GRID + 2 / accuracy)
+        left += inside * ((2 * margin + 3) / _GRID + 6 / accuracy)
     return found, left
 
 
@@ -214,24 +220,24 @@ def exact_quantiles(
     """Exact, linearly interpolated quantiles of each column at sorted position p * (n - 1).
 
     Null and NaN are left out; a column without values gives None. The first pass counts each column's
-    values and brackets every wanted position with Spark's quantile sketch, which misplaces a rank by at
-    most n / ``accuracy``. Further passes narrow the brackets a hundredfold each until at most ``few``
+    values and brackets every wanted position with a quantile sketch, which misplaces a rank by at most about
+    3 n / ``accuracy``. Further passes narrow the brackets a hundredfold each until at most ``few``
     values can be inside all of them together; the last pass counts those and reads the positions off.
     A position outside its bracket is looked for again with a wider ``margin``.
     """
     if not columns:
         return {}
-    eps = margin / accuracy
-    probes = [q for p in probabilities for q in (max(0.0, p - eps), min(1.0, p + eps))]
+    eps = 3 * margin / accuracy
+    probes = F.array(*[F.lit(q) for p in probabilities for q in (max(0.0, p - eps), min(1.0, p + eps))])
     aggs = []
     for c in columns:
         value = F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double"))
-        aggs += [F.count(value).alias(f"n_{c}"), F.percentile_approx(value, probes, accuracy).alias(f"s_{c}")]
+        aggs += [F.count(value).alias(f"n_{c}"), _sketched(value, probes, accuracy).alias(f"s_{c}")]
     row = df.agg(*aggs).first()
     counts = {c: int(row[f"n_{c}"]) for c in columns}
     filled = [c for c in columns if counts[c]]
     brackets = {(c, p): tuple(row[f"s_{c}"][2 * j : 2 * j + 2]) for c in filled for j, p in enumerate(probabilities)}
-    inside = sum(counts[c] * (2 * eps + 2 / accuracy) for c, _ in brackets)
+    inside = sum(counts[c] * (2 * eps + 6 / accuracy) for c, _ in brackets)
     while inside > few:
         brackets, inside = _narrowed(df, brackets, counts, accuracy)
     found = _bracketed_quantiles(df, filled, probabilities, counts, brackets) if filled else {}

@@ -55,6 +55,14 @@ def test_exact_quantiles_empty_column(spark):
     assert exact_quantiles(df, ["a"], [0.5]) == {"a": [None]}
 
 
+def test_exact_quantiles_do_without_slowly_merged_sketches(spark, monkeypatch):
+    # One task merges the sketches of all others; those of percentile_approx keep it busy while the rest wait.
+    monkeypatch.setattr(order_stats.F, "percentile_approx", None)
+    df = spark.range(1000).select(F.col("id").cast("double").alias("a"))
+    for few in (1, 10**9):
+        assert exact_quantiles(df, ["a"], [0.25, 0.5], few=few) == {"a": [249.75, 499.5]}
+
+
 def test_approx_quantile_rank_within_tolerance(spark):
     df = spark.range(0, 20000).select((F.col("id") % 9973).cast("double").alias("v"))
     median = approx_quantiles(df, ["v"], [0.5])["v"][0]
