@@ -17,6 +17,7 @@ from admitflow.functions.dates import DEFAULT_CENTURY_PIVOT, parse_mixed_date
 from admitflow.functions.missing import normalize_missing
 from admitflow.operators.joins import salted_join
 from admitflow.schemas import BILL_TEXT_LIMITS, MONEY, PATIENT_TEXT_LIMITS
+from admitflow.session import new_run_dir
 
 REASON = "reject_reason"
 
@@ -99,6 +100,16 @@ def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
     )
 
 
+def _written_once(keys: DataFrame) -> DataFrame:
+    """The same keys, read back from files, so that their true size is known before a join with them moves any rows.
+
+    A short list can then be broadcast, and the rows it marks stay where they are.
+    """
+    path = new_run_dir(keys.sparkSession, "keys")
+    keys.write.parquet(path)
+    return keys.sparkSession.read.schema(keys.schema).parquet(path)
+
+
 def key_reasons(
     conformed: DataFrame, key: str, extra: list[tuple[str, Column]] | None = None, keys_from: DataFrame | None = None
 ) -> DataFrame:
@@ -108,7 +119,7 @@ def key_reasons(
     is a join that keeps each row of its input once, give that input as ``keys_from`` to count keys there.
     """
     keys = conformed if keys_from is None else keys_from
-    marked = salted_join(conformed, duplicate_keys(keys, key), key, "left", keys_from=keys)
+    marked = salted_join(conformed, _written_once(duplicate_keys(keys, key)), key, "left", keys_from=keys)
     checks = [
         ("type", F.col(REASON).isNotNull()),
         ("null_key", F.col(key).isNull()),

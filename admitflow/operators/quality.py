@@ -102,10 +102,10 @@ def orphan_key_counts(flagged: DataFrame) -> DataFrame:
 
 
 def integrity_counts(flagged: DataFrame, approximate: bool = False, rsd: float = 0.01) -> DataFrame:
-    """The three integrity counts from references marked by ``flag_orphans``."""
+    """The three integrity counts from references marked by ``flag_orphans``, which lists each reference once."""
     orphan = ~F.col(_MATCHED)
     orphan_key = F.when(orphan, F.col(_KEY))
-    distinct = F.approx_count_distinct(orphan_key, rsd) if approximate else F.count_distinct(orphan_key)
+    distinct = F.approx_count_distinct(orphan_key, rsd) if approximate else F.count(orphan_key)
     any_missing = F.max(F.when(orphan & F.col(_KEY).isNull(), 1).otherwise(0))
     return flagged.agg(
         F.coalesce(F.sum(_ROWS), F.lit(0)).alias("total_billing_records"),

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from admitflow.operators.constraints import REASON, key_reasons
+from admitflow.operators.quality import flag_orphans, integrity_counts
 from admitflow.plans import analysis_jobs, cleaning_jobs
 
 
@@ -39,3 +43,19 @@ def test_no_job_plans_python_code(spark, small):
         plan = _plan(df)
         for node in ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
             assert node not in plan, f"{name} runs Python code: {node}"
+
+
+def test_repeated_keys_are_counted_before_the_join_with_the_rows_is_planned(spark):
+    rows = spark.createDataFrame([("P1", None), ("P1", None), ("P2", None), (None, None)], f"patient_id string, {REASON} string")
+    checked = key_reasons(rows, "patient_id")
+    assert "HashAggregate" not in _plan(checked)
+    found = sorted((r["patient_id"] or "", r["reason"]) for r in checked.where("reason IS NOT NULL").collect())
+    assert found == [("", "null_key"), ("P1", "duplicate_key"), ("P1", "duplicate_key")]
+
+
+def test_invalid_references_are_counted_without_moving_them(spark):
+    bills = spark.createDataFrame([("P1",), ("P2",), ("P2",), ("P3",), (None,), ("NA",)], "patient_id string")
+    flagged = flag_orphans(bills, spark.createDataFrame([("P1",)], "patient_id string")).localCheckpoint()
+    counts = integrity_counts(flagged)
+    assert "hashpartitioning" not in _plan(counts)
+    assert tuple(counts.first()) == (6, 5, 3)
